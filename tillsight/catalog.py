@@ -1,0 +1,12 @@
+"""All jobs by name, for the command line and for anything else that picks a job at run time."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tillsight import streaming
+from tillsight.plans import estimates, intake, journeys, learning, profiles, publishing, quality, rollups
+
+AREAS = (intake, quality, profiles, rollups, publishing, journeys, estimates, learning, streaming)
+
+JOBS: dict[str, Callable[..., DataFrame]] = {name: getattr(area, name) for area in AREAS for name in area.__all__}

@@ -1,0 +1,43 @@
+"""Small text files and listings on whatever file system Spark is configured for."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder addressed by a Hadoop path. It can be listed, read and added to; nothing is ever replaced."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._file_system = self._hadoop_path(self.path).getFileSystem(settings)
+
+    def _resolve(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def list(self, subfolder: str) -> list[str]:
+        """The sorted names in ``subfolder``; none if it does not exist."""
+        path = self._resolve(subfolder)
+        if not self._file_system.exists(path):
+            return []
+        return sorted(status.getPath().getName() for status in self._file_system.listStatus(path))
+
+    def read_text(self, name: str) -> str:
+        stream = self._file_system.open(self._resolve(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file that appears complete or not at all. Raises ``FileExistsError`` if it is taken."""
+        draft, final = self._resolve(f"{name}.{uuid.uuid4().hex}.draft"), self._resolve(name)
+        stream = self._file_system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._file_system.exists(final) or not self._file_system.rename(draft, final):
+            raise FileExistsError(f"{self.path}/{name}")
