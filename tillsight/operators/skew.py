@@ -4,16 +4,17 @@ Adaptive execution splits a skewed partition only when both sides of a join come
 Most joins here have an aggregate on one side, so the hot keys are found up front and salted instead.
 """
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# Sketches of the input partitions are merged in this many tasks before the final merge.
-MERGE_TASKS = 64
 # Below this share of the rows a key is never salted, which also bounds the number of hot keys.
 MIN_HOT_SHARE = 0.001
+# A hot key is cut into pieces that are this many times smaller than an average shuffle partition.
+SALTS_PER_PARTITION = 16
 
 
 def frequent_values(rows: DataFrame, value: Column | str, min_share: float) -> DataFrame:
@@ -22,16 +23,14 @@ def frequent_values(rows: DataFrame, value: Column | str, min_share: float) -> D
     Returns ``value``, ``rows_estimate`` and ``table_rows``; nulls are left out of all three. An estimate is
     off by at most a quarter of ``min_share`` of the rows.
     """
-    counters = int(16 / min_share)
-    sketches = (
+    # There is one sketch to merge per task, so their number is tied to the cluster and not to the data.
+    tasks = max(_shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    top = F.expr(f"approx_top_k(value, {int(2 / min_share)}, {int(12 / min_share)})")
+    return (
         rows.select((F.col(value) if isinstance(value, str) else value).alias("value"))
         .dropna()
-        .groupBy((F.spark_partition_id() % MERGE_TASKS).alias("merge_task"))
-        .agg(F.expr(f"approx_top_k_accumulate(value, {counters})").alias("sketch"), F.count("*").alias("n"))
-    )
-    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {int(2 / min_share)})"
-    return (
-        sketches.agg(F.expr(top).alias("top"), F.sum("n").alias("table_rows"))
+        .coalesce(tasks)
+        .agg(top.alias("top"), F.count("*").alias("table_rows"))
         .select(F.inline("top").alias("value", "rows_estimate"), "table_rows")
         .where(F.col("rows_estimate") > F.col("table_rows") * min_share)
     )
@@ -40,8 +39,8 @@ def frequent_values(rows: DataFrame, value: Column | str, min_share: float) -> D
 class HotKeys:
     """The values of a key that would overload a shuffle partition, found when they are first needed.
 
-    Look for them in a plain scan of the table that the key comes from; the answer then serves every join
-    on that key further down the plan. It decides only how rows are spread, never which rows come out.
+    Look for them in a plain scan of the table that the key comes from; the answer then serves every join on that key
+    further down the plan. It decides only how rows are spread, never which rows come out.
     """
 
     def __init__(self, table: DataFrame, *columns: str) -> None:
@@ -49,12 +48,10 @@ class HotKeys:
         self.columns = columns
 
     @cached_property
-    def hashes(self) -> list[int]:
+    def found(self) -> list[Row]:
+        """The :func:`frequent_values` of the key's hash; never more than ``1 / MIN_HOT_SHARE``."""
         share = min(0.05, max(MIN_HOT_SHARE, 0.25 / _shuffle_partitions(self.table)))
-        return [row.value for row in frequent_values(self.table, F.xxhash64(*self.columns), share).collect()]
-
-    def is_hot(self) -> Column:
-        return F.xxhash64(*self.columns).isin(self.hashes)
+        return frequent_values(self.table, F.xxhash64(*self.columns), share).collect()
 
 
 def skew_join(
@@ -66,10 +63,10 @@ def skew_join(
     left_hot: HotKeys,
     right_hot: HotKeys | None = None,
 ) -> DataFrame:
-    """The same rows as ``left.join(right, on, how)``, with the rows of each hot key spread over all tasks.
+    """The same rows as ``left.join(right, on, how)``, with the rows of each hot key spread over many tasks.
 
-    Without ``right_hot``, ``right`` is taken to have few rows per key. A side that is small enough is left
-    for Spark to broadcast, which needs no salt.
+    Without ``right_hot``, ``right`` is taken to have few rows per key. A side that is small enough is left for Spark
+    to broadcast, which needs no salt.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "semi", "anti") or (right_hot and how != "inner"):
@@ -77,21 +74,31 @@ def skew_join(
     if _is_broadcast(right) or (how == "inner" and _is_broadcast(left)):
         return left.join(right, keys, how)
 
-    hot_sides = [(hot, side) for hot, side in ((left_hot, "left"), (right_hot, "right")) if hot and hot.hashes]
-    if not hot_sides:
+    # A key that is hot on both sides is spread on the side where it has more rows.
+    sightings = [(key, "left") for key in left_hot.found]
+    sightings += [(key, "right") for key in right_hot.found] if right_hot else []
+    hot = {key.value: (key, side) for key, side in sorted(sightings, key=lambda each: each[0].rows_estimate)}
+    if not hot:
         return left.join(right, keys, how)
     if left.select(keys).dtypes != right.select(keys).dtypes:
         raise TypeError(f"The sides of the join hold {', '.join(keys)} in different types")
 
-    salts = _shuffle_partitions(left)
+    salts_per_table = SALTS_PER_PARTITION * _shuffle_partitions(left)
+    key_hash = f"xxhash64({', '.join(left_hot.columns)})"
 
     def salted(rows: DataFrame, own_side: str) -> DataFrame:
-        # A retried task has to salt its rows as before, so the salt is a hash and not a random number.
-        # The partition number in it separates exact copies of a row.
-        spread = F.array(F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
-        everywhere = F.sequence(F.lit(0), F.lit(salts - 1))
-        choices = [F.when(hot.is_hot(), spread if side == own_side else everywhere) for hot, side in hot_sides]
-        return rows.withColumn("_salt", F.explode(F.coalesce(*choices, F.array(F.lit(0)))))
+        # A retried task has to salt its rows as before, so the salt is a hash and not a random number. The partition
+        # number in it separates exact copies of a row.
+        cases = []
+        for key, side in hot.values():
+            salts = math.ceil(salts_per_table * key.rows_estimate / key.table_rows)
+            spread, everywhere = f"array(pmod(_row_hash, {salts}))", f"sequence(0, {salts - 1})"
+            cases.append(f"WHEN {key.value}L THEN {spread if side == own_side else everywhere}")
+        return (
+            rows.selectExpr("*", f"{key_hash} AS _key_hash", "hash(spark_partition_id(), *) AS _row_hash")
+            .withColumn("_salt", F.explode(F.expr(f"CASE _key_hash {' '.join(cases)} ELSE array(0) END")))
+            .drop("_key_hash", "_row_hash")
+        )
 
     return salted(left, "left").join(salted(right, "right"), [*keys, "_salt"], how).drop("_salt")
 
