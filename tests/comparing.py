@@ -1,6 +1,7 @@
-"""Comparison of Spark results with plain SQL over the same files."""
+"""Assertions on Spark's results and plans, and plain SQL over the same files to compare them with."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -45,3 +46,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(sorted_rows(actual), sorted_rows(expected), strict=True):
         assert found == wanted or all(map(_agree, found, wanted)), f"{found} != {wanted}"
+
+
+def assert_scalable_plans(executions: list[dict]) -> None:
+    """No plan has a join without keys, row-by-row Python, or a window over a whole table."""
+    assert executions
+    for execution in executions:
+        plan = execution["physicalPlanDescription"]
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+        assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan)

@@ -1,3 +1,4 @@
+import json
 import os
 from contextlib import contextmanager
 from pathlib import Path
@@ -18,6 +19,10 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
         "spark.sql.warehouse.dir": str(scratch),
         "spark.ui.showConsoleProgress": "false",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
         # A zone whose clocks jump at midnight shows any place where local times are treated as instants.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
@@ -27,6 +32,23 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def spark_events(spark):
+    """A function that returns the events of one kind that Spark has logged since the test began."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
+    flush = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
+    flush()
+    start = log.stat().st_size
+
+    def events(kind):
+        flush()
+        with log.open("rb") as lines:
+            lines.seek(start)
+            return [json.loads(line) for line in lines if f'{kind}"'.encode() in line[:120]]
+
+    return events
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for the length of one test."""

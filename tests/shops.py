@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillsight.config import DEFAULT_SCOPE
-from tillsight.sources.schemas import ID_COLUMNS, SCHEMAS
+from tillsight.sources.schemas import ID_COLUMNS, SCHEMAS, TEXT
 
 INPUT_TABLES = [name for name in SCHEMAS if name not in ("customer_profiles", "published_segments")]
 PROJECT, WIDGET, CHART = DEFAULT_SCOPE.chart.values()
@@ -85,7 +85,7 @@ def line(order_id, product_id, amount, discount=None, loaded_at=None) -> tuple:
 
 
 def published_profile(project_id, published_at, sno, customer_id, active, trait="Core", micro="Failed") -> dict:
-    filler = {field.name: "x" if field.dataType.typeName() == "string" else 1 for field in SCHEMAS["published_profiles"]}
+    filler = {field.name: "x" if field.dataType == TEXT else 1 for field in SCHEMAS["published_profiles"]}
     return filler | {
         "project_id": project_id,
         "widget_id": WIDGET,
@@ -147,11 +147,10 @@ def messy_rows(seed: int) -> dict[str, list]:
         date = pick([placed[order_id]] * 3 + [moment()])
         channel = pick(["Retail", "Website"] * 4 + ["Phone", "retail", " Website", None])
         headers.append((order_id, customer(), channel, money(), or_null(date), delayed(placed[order_id])))
-    lines = [
-        line(order_id, or_null(pick([1, draw.randint(1, 9), draw.randint(1, 150)])), money(), pick([None, 0, money()]))[:-1]
-        + (delayed(placed[order_id]),)
-        for order_id in (order() for _ in range(700))
-    ]
+    lines = []
+    for order_id in (order() for _ in range(700)):
+        product_id = or_null(pick([1, draw.randint(1, 9), draw.randint(1, 150)]))
+        lines.append(line(order_id, product_id, money(), pick([None, 0, money()]), delayed(placed[order_id])))
 
     profiles, rollups = [], []
     for project_id, runs, size in ((PROJECT, 5, 40), ("other", 3, 6), ("OTHER", 1, 3)):

@@ -29,7 +29,8 @@ CASES = {
     bands.frequency_band: ("long", {None: None, 0: None, 1: "Oneoff", 2: "Occasional", 4: "Occasional", 5: "Regular"}),
     bands.range_band: (
         "long",
-        {None: "Singleton", 1: "Singleton", 2: "Assortment", 4: "Assortment", 5: "Collector", 15: "Collector", 16: "Medley"},
+        {None: "Singleton", 1: "Singleton", 2: "Assortment", 4: "Assortment"}
+        | {5: "Collector", 15: "Collector", 16: "Medley"},
     ),
     bands.recency_band: ("long", {None: None, 0: "Active", 201: "Active", 202: "Dormant", 658: "Dormant", 659: "Lost"}),
     bands.channel_band: (
@@ -42,11 +43,18 @@ CASES = {
     ),
     bands.income_band: (
         "long",
-        {None: "", 0: "", 49: "<$50K", 50: "$50k-$100K", 100: "$50k-$100K", 101: "$100k-$150K", 150: "$100k-$150K", 151: ">150K"},
+        {None: "", 0: "", 49: "<$50K", 50: "$50k-$100K", 100: "$50k-$100K"}
+        | {101: "$100k-$150K", 150: "$100k-$150K", 151: ">150K"},
     ),
     bands.age_band: ("string", {"<35": "<35", "55-64": "55-65", "55-65": "55-65", " 65+": None, "": None, None: None}),
-    segments.segment_order: ("string", {"Enthusiasts": 1, "Potential Enthusiasts": 2, "Thrifty": 3, "Core": 4, "core": 2}),
-    text.normalize_code: ("string", {" N.Y. ": "ny", "n_y": "n_y", "É\xa0": "é", "J-V\t\n": "jv", "..": "", None: None}),
+    segments.segment_order: (
+        "string",
+        {"Enthusiasts": 1, "Potential Enthusiasts": 2, "Thrifty": 3, "Core": 4, "core": 2},
+    ),
+    text.normalize_code: (
+        "string",
+        {" N.Y. ": "ny", "n_y": "n_y", "É\xa0": "é", "J-V\t\n": "jv", "..": "", None: None},
+    ),
     text.first_number: ("string", {"<$50K": 50, "$120,000": 120, "062.5": 62, "８０K": None, "9" * 19: None, "": None}),
     text.parse_money: (
         "string",
@@ -79,7 +87,8 @@ def test_spend_limits_are_inclusive_to_the_cent(evaluate):
 
 def test_all_64_score_triples(evaluate):
     codes = defaultdict(list)
-    for scores, name in evaluate(segments.micro_segment, "int, int, int", list(product((1, 2, 3, 4), repeat=3))).items():
+    triples = list(product((1, 2, 3, 4), repeat=3))
+    for scores, name in evaluate(segments.micro_segment, "int, int, int", triples).items():
         codes[name].append("".join(map(str, scores)))
     assert {name: " ".join(found) for name, found in codes.items()} == {
         "Best Customer": "111",

@@ -22,7 +22,8 @@ def ids(rows):
 
 
 def test_every_missing_and_mistyped_column_is_named(spark, tmp_path):
-    pq.write_table(pa.table({"order_id": [1], "customer_id": [1.5], "total": ["1"]}), tmp_path / "order_headers.parquet")
+    columns = {"order_id": [1], "customer_id": [1.5], "total": ["1"]}
+    pq.write_table(pa.table(columns), tmp_path / "order_headers.parquet")
     with pytest.raises(SchemaError, match="customer_id is double, not bigint; channel is missing; total is string"):
         ParquetSource(spark, str(tmp_path)).read("order_headers")
 
@@ -46,7 +47,8 @@ def test_layout_renames_converts_and_fills_in(spark, tmp_path):
     def read(name, dates):
         columns = {"Order No.": [1, 2], "customer_id": [7, 7], "total": [9.99, float("nan")], "order_date": dates}
         pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
-        stored = StoredAs(name, {"order_id": "Order No.", "loaded_at": None}, ["total", "order_date"], {"channel": "Retail"})
+        names, fixed = {"order_id": "Order No."}, {"channel": "Retail"}
+        stored = StoredAs(name, names, absent=["loaded_at"], convert=["total", "order_date"], fixed=fixed)
         return ParquetSource(spark, str(tmp_path), Layout({"order_headers": [stored]})).read("order_headers").collect()
 
     assert read("good", ["2019-01-02", None]) == [

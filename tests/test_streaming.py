@@ -76,7 +76,8 @@ def test_a_header_in_a_later_file_lifts_the_flag_from_its_line(spark, tmp_path):
 
     shop = write_tables(tmp_path / "shop", order_details=[line(each, 1, 5, loaded_at="2019-01-02") for each in (1, 2)])
     assert matches() == [(1, False), (2, False)]
-    add_file(shop, "order_headers", [(1, 1, None, 1, None, "2019-01-03"), (2, 1, None, 1, None, "2019-01-03 00:00:00.000001")])
+    in_time, too_late = "2019-01-03", "2019-01-03 00:00:00.000001"
+    add_file(shop, "order_headers", [(1, 1, None, 1, None, in_time), (2, 1, None, 1, None, too_late)])
     assert matches() == [(1, True), (2, False)]
 
 

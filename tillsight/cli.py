@@ -57,7 +57,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         default, flag = parameter.default, _flag(name)
         if name == "target":
-            command.add_argument(flag, required=True, help="folder for the stored tables; refreshes take a JDBC URL too")
+            command.add_argument(flag, required=True, help="folder for the stored tables, or for a refresh a JDBC URL")
         elif name == "scope":
             for part, value in DEFAULT_SCOPE.chart.items():
                 command.add_argument(_flag(part), default=value, help="default: %(default)s")
@@ -93,6 +93,7 @@ def _open_source(spark: SparkSession, location: str, overlay: str | None, settin
 
 def _open_database(spark: SparkSession, url: str, settings: dict) -> Database:
     """Connection properties may name environment variables as ``${NAME}``, to keep secrets out of the file."""
-    properties = {name: Template(value).substitute(os.environ) for name, value in settings.get("properties", {}).items()}
+    templates = settings.get("properties", {})
+    properties = {name: Template(value).substitute(os.environ) for name, value in templates.items()}
     layout = Layout.from_dict(settings.get("layout", {}))
     return Database(spark, url, **settings | {"properties": properties, "layout": layout})

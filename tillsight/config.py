@@ -18,7 +18,7 @@ class Rules:
     stagnant_growth_pct: int = 5
     # Rollups cover the years after this one; profiles always use all history.
     report_after_year: int = 2014
-    # Judge discount habits by discount over revenue. The established reports use the inverse.
+    # Label discount habits by discount over revenue. The established reports use the inverse.
     upright_discount: bool = False
 
     def __post_init__(self) -> None:

@@ -18,6 +18,10 @@ from tillsight.session import checkpointed, concurrently
 DAYS_PER_YEAR = 365.25
 PERIODS_PER_YEAR = 4
 
+# What each half of the model needs to know; customers who agree in it are fitted as one weighted row.
+TIMING_COLUMNS = ["repeats", "active_days", "tenure_days"]
+SPEND_COLUMNS = ["repeats", "mean_spend"]
+
 
 @dataclass(frozen=True)
 class LifetimeModel:
@@ -51,8 +55,8 @@ class LifetimeModel:
 
         timing, spend = concurrently(
             histories.sparkSession,
-            lambda: fit_on(["repeats", "active_days", "tenure_days"], _timing_likelihood(), r=1, alpha=typical_gap, a=1, b=2),
-            lambda: fit_on(["repeats", "mean_spend"], _spend_likelihood(), p=1, q_above_one=1, gamma=2 * typical_spend),
+            lambda: fit_on(TIMING_COLUMNS, _timing_likelihood(), r=1, alpha=typical_gap, a=1, b=2),
+            lambda: fit_on(SPEND_COLUMNS, _spend_likelihood(), p=1, q_above_one=1, gamma=2 * typical_spend),
         )
         return cls(**timing, p=spend["p"], q=1 + spend["q_above_one"], gamma=spend["gamma"])
 

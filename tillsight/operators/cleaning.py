@@ -1,6 +1,6 @@
 """The order book, and the rules for which of its headers and lines count."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tillsight.config import Rules
 from tillsight.functions.dates import local_time
 from tillsight.functions.labels import label_where
-from tillsight.operators.skew import HotKeys, skew_join
+from tillsight.operators.skew import HotKeys, fits_broadcast, skew_join
+from tillsight.session import measured
 
 ORDER_COLUMNS = ("order_id", "customer_id", "channel", "total", "order_date")
 CLEAN = "clean"
@@ -49,6 +50,19 @@ class OrderBook:
         return HotKeys(self.lines.dropna(subset="order_id"), "order_id")
 
 
+def narrowed_to(book: OrderBook, order_ids: DataFrame) -> OrderBook:
+    """A book that still has all rows of the given orders, for work that concerns only those.
+
+    If the ids are few enough to broadcast, all other rows are dropped as they are scanned, so that a small load does
+    not shuffle the whole history. Otherwise the book stays as it is, and the joins that follow do the dropping.
+    """
+    wanted = measured(order_ids.select("order_id").distinct())
+    if not fits_broadcast(wanted):
+        return book
+    headers, lines = (rows.join(F.broadcast(wanted), "order_id", "semi") for rows in (book.headers, book.lines))
+    return replace(book, headers=headers, lines=lines)
+
+
 def exclude_employees(rows: DataFrame, book: OrderBook) -> DataFrame:
     return rows.join(book.staff_ids, "customer_id", "anti")
 
@@ -84,7 +98,7 @@ def reportable_orders(headers: DataFrame, rules: Rules) -> DataFrame:
     return positive_orders(headers).where(F.col("order_date") >= local_time(rules.report_start))
 
 
-def clean_orders(book: OrderBook, *columns: str) -> DataFrame:
+def clean_orders(book: OrderBook, *columns: Column | str) -> DataFrame:
     """The valid headers of shoppers, repeats included, with ``customer_id`` and the given columns."""
     return shopper_rows(valid_orders(book.headers).select("customer_id", *columns), book)
 
@@ -104,8 +118,8 @@ def order_verdicts(book: OrderBook) -> DataFrame:
     accounts = book.customers.join(book.staff_ids.withColumn("is_staff", F.lit(True)), "customer_id", "left")
     accounts = accounts.select("customer_id", F.col("is_staff").isNotNull().alias("is_staff"))
     headers = book.headers.select(*ORDER_COLUMNS)
-    judged = skew_join(headers, accounts, "customer_id", "left", left_hot=book.hot_customers)
-    return judged.select(*ORDER_COLUMNS, _verdict().alias("verdict"))
+    matched = skew_join(headers, accounts, "customer_id", "left", left_hot=book.hot_customers)
+    return matched.select(*ORDER_COLUMNS, _verdict().alias("verdict"))
 
 
 def _verdict() -> Column:

@@ -38,17 +38,17 @@ def order_facts(book: OrderBook) -> DataFrame:
     )
 
 
-def product_facts(headers: DataFrame, book: OrderBook) -> DataFrame:
-    """A row per product line and distinct row of ``headers``, whose copies are folded into ``amount``."""
+def folded_facts(headers: DataFrame, lines: DataFrame, book: OrderBook) -> DataFrame:
+    """A row per line and distinct row of ``headers``, whose copies are folded into ``amount``."""
     distinct = headers.groupBy(*headers.columns).agg(F.count("*").alias("copies"))
-    lines = product_lines(book.lines).select("order_id", "product_id", "amount")
     facts = line_facts(distinct, lines, book)
     return facts.withColumn("amount", money_total(F.col("amount") * F.col("copies"))).drop("copies")
 
 
 def customer_products(book: OrderBook) -> DataFrame:
     """What each account has spent on each product: ``customer_id``, ``product_id`` and ``amount``."""
-    facts = product_facts(valid_orders(book.headers).select("order_id", "customer_id"), book)
+    headers = valid_orders(book.headers).select("order_id", "customer_id")
+    facts = folded_facts(headers, product_lines(book.lines).select("order_id", "product_id", "amount"), book)
     return facts.groupBy("customer_id", "product_id").agg(F.sum("amount").alias("amount"))
 
 

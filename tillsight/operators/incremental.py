@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.labels import all_of
+from tillsight.session import measured
 from tillsight.sources.versioned import VersionedTable
 
 BATCH_MARK = "batch"
@@ -48,15 +48,26 @@ class KeyedTable:
     def as_of(self, batch_no: int) -> DataFrame:
         return KeyedTable(self.table.as_of(BATCH_MARK, batch_no), self.keys).read()
 
-    def merge(self, changes: DataFrame, batch_no: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of every key in ``changes`` by ``combine`` of its stored rows and its changes."""
+    def merge(
+        self,
+        changes: DataFrame,
+        batch_no: int,
+        combine: Callable[[DataFrame], DataFrame],
+        touched: DataFrame | None = None,
+    ) -> None:
+        """Replace the rows of every key in ``changes`` by ``combine`` of its stored rows and its changes.
+
+        ``touched`` is a stored table with the same keys as ``changes``, if the caller has one.
+        """
         if has_batch(self.table, batch_no):
             return
-        compact = len(self.table.paths()) >= MAX_CHANGE_FOLDERS
+        rewrite_all = not 0 < len(self.table.paths()) < MAX_CHANGE_FOLDERS
+        if not rewrite_all and touched is None:
+            changes = touched = measured(changes)
         if self.table.exists:
-            changes = changes.unionByName(self.read(None if compact else changes).select(changes.columns))
+            changes = changes.unionByName(self.read(None if rewrite_all else touched).select(changes.columns))
         rows = combine(changes).withColumn("batch_no", F.lit(batch_no).cast("long"))
-        self.table.write(rows, keep=() if compact else self.table.parts, marks={BATCH_MARK: batch_no})
+        self.table.write(rows, keep=() if rewrite_all else self.table.parts, marks={BATCH_MARK: batch_no})
 
 
 class RunningTotals:
@@ -82,27 +93,29 @@ class RunningTotals:
         self._distinct = distinct
 
     def add(self, batch: DataFrame, batch_no: int) -> None:
-        entries = append_batch(self._ledger, self._ledger_entries(batch), batch_no)
+        counted = list(self._distinct.values())
+        sets = batch.groupingSets([[*self._keys, column] for column in counted], *self._keys, *counted)
+        entries = append_batch(self._ledger, sets.agg(*self._merged()), batch_no)
+
         # The entries of any one counted column cover the whole batch, so the measures come from the first.
-        carries_measures = F.col(next(iter(self._distinct.values()))).isNotNull()
-        changes = entries.select(
+        changes = self._mark_repeats(entries, batch_no).selectExpr(
             *self._keys,
-            *(F.when(carries_measures, F.col(name)).alias(name) for name in self._measures),
-            *(F.expr(f"bigint(is_new AND {column} IS NOT NULL) AS {name}") for name, column in self._distinct.items()),
+            *(f"if({counted[0]} IS NULL, NULL, {name}) AS {name}" for name in self._measures),
+            *(f"if(is_repeat OR {column} IS NULL, 0L, 1L) AS {name}" for name, column in self._distinct.items()),
         )
-        counts = [F.sum(name).alias(name) for name in self._distinct]
-        self.totals.merge(changes, batch_no, lambda rows: rows.groupBy(self._keys).agg(*self._merged(), *counts))
+        totals = [*self._merged(), *(F.sum(name).alias(name) for name in self._distinct)]
+        self.totals.merge(changes, batch_no, lambda rows: rows.groupBy(self._keys).agg(*totals), touched=entries)
 
     def _merged(self) -> list[Column]:
         return [aggregate(F.col(name)).alias(name) for name, aggregate in self._measures.items()]
 
-    def _ledger_entries(self, batch: DataFrame) -> DataFrame:
-        """A row per key and value of each counted column, with its measures and whether it ``is_new``."""
-        counted = list(self._distinct.values())
-        columns = [*self._keys, *counted]
-        entries = batch.groupingSets([[*self._keys, column] for column in counted], *columns).agg(*self._merged())
-        if not self._ledger.exists:
-            return entries.withColumn("is_new", F.lit(True))
-        seen = self._ledger.read().where("is_new").selectExpr("is_new", *(f"{name} AS seen_{name}" for name in columns))
-        matched = entries.join(seen, all_of(F.col(name).eqNullSafe(F.col(f"seen_{name}")) for name in columns), "left")
-        return matched.select(*entries.columns, F.isnull("is_new").alias("is_new"))
+    def _mark_repeats(self, entries: DataFrame, batch_no: int) -> DataFrame:
+        """Add ``is_repeat`` to a batch's ledger entries: whether an earlier batch had the same key and value."""
+        earlier = self._ledger.parts - {str(batch_no)}
+        if not earlier:
+            return entries.withColumn("is_repeat", F.lit(False))
+        entry = F.struct(*self._keys, *self._distinct.values()).alias("entry")
+        # The semi join filters the ledger as it is scanned when the batch is small enough to broadcast.
+        repeats = self._ledger.read(earlier).select(entry).join(entries.select(entry), "entry", "semi").distinct()
+        marked = entries.select("*", entry).join(repeats.withColumn("is_repeat", F.lit(True)), "entry", "left")
+        return marked.drop("entry").fillna({"is_repeat": False})

@@ -18,12 +18,14 @@ Ordering = Sequence[Column | str]
 
 def _sorted_slices(rows: DataFrame, order_by: Ordering) -> DataFrame:
     """``rows`` with a ``_slice`` that rises with the order and a gapless ``_position`` within the slice."""
+    # With a row id as the last key, even a huge run of equal rows is cut into slices. Handing the ids out in the
+    # order of a hash makes them come out the same when a task is run again.
     return checkpointed(
-        # With the source partition as the last key, even a huge run of equal rows is cut into slices.
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order_by, "_origin")
+        rows.sortWithinPartitions(F.xxhash64(*rows.columns))
+        .withColumn("_row_id", F.monotonically_increasing_id())
+        .repartitionByRange(*order_by, "_row_id")
         .sortWithinPartitions(*order_by)
-        .drop("_origin")
+        .drop("_row_id")
         .withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
     )
 

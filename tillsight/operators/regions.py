@@ -1,6 +1,7 @@
 """Lookup of sales regions by the state codes that customers typed in."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillsight.functions.labels import fill_missing
 from tillsight.functions.text import normalize_code
@@ -10,9 +11,14 @@ OTHER_REGION = "others"
 
 
 def region_lookup(regions: DataFrame) -> DataFrame:
-    """Every usable lookup row as ``state_key`` and ``region``, repeats included."""
-    return regions.dropna(subset="state_code").select(
-        normalize_code("state_code").alias("state_key"), fill_missing("region", OTHER_REGION).alias("region")
+    """A row per ``state_key`` that lists the ``regions`` of all its lookup rows, repeats included.
+
+    The lookup has about a row per state and does not grow with the business.
+    """
+    return (
+        regions.dropna(subset="state_code")
+        .groupBy(normalize_code("state_code").alias("state_key"))
+        .agg(F.collect_list(fill_missing("region", OTHER_REGION)).alias("regions"))
     )
 
 
@@ -20,4 +26,4 @@ def attach_region(customers: DataFrame, regions: DataFrame) -> DataFrame:
     """``customer_id`` and ``region``, once per matching lookup row, or once with ``others``."""
     keyed = customers.select("customer_id", normalize_code("state").alias("state_key"))
     matched = skew_join(keyed, region_lookup(regions), "state_key", "left", left_hot=HotKeys(keyed, "state_key"))
-    return matched.select("customer_id", fill_missing("region", OTHER_REGION).alias("region"))
+    return matched.select("customer_id", F.explode_outer("regions").alias("region")).fillna({"region": OTHER_REGION})

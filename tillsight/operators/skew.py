@@ -5,7 +5,7 @@ Most joins here have an aggregate on one side, so the hot keys are found up fron
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence, Set
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
@@ -17,6 +17,14 @@ MIN_HOT_SHARE = 0.001
 SALTS_PER_PARTITION = 16
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the estimated size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    if rows.isStreaming:
+        return False
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
 def frequent_values(rows: DataFrame, value: Column | str, min_share: float) -> DataFrame:
     """The values that fill more than about ``min_share`` of the rows, from one pass in bounded memory.
 
@@ -71,47 +79,43 @@ def skew_join(
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "semi", "anti") or (right_hot and how != "inner"):
         raise ValueError(f"Cannot salt this side of a join of type {how}")
-    if _is_broadcast(right) or (how == "inner" and _is_broadcast(left)):
+    if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return left.join(right, keys, how)
 
     # A key that is hot on both sides is spread on the side where it has more rows.
-    sightings = [(key, "left") for key in left_hot.found]
-    sightings += [(key, "right") for key in right_hot.found] if right_hot else []
-    hot = {key.value: (key, side) for key, side in sorted(sightings, key=lambda each: each[0].rows_estimate)}
+    on_left, on_right = left_hot.found, right_hot.found if right_hot else []
+    hot = {key.value: key for key in sorted(on_left + on_right, key=lambda key: key.rows_estimate)}
     if not hot:
         return left.join(right, keys, how)
     if left.select(keys).dtypes != right.select(keys).dtypes:
         raise TypeError(f"The sides of the join hold {', '.join(keys)} in different types")
 
-    salts_per_table = SALTS_PER_PARTITION * _shuffle_partitions(left)
-    key_hash = f"xxhash64({', '.join(left_hot.columns)})"
+    pieces = SALTS_PER_PARTITION * _shuffle_partitions(left)
+    salts = {value: math.ceil(pieces * key.rows_estimate / key.table_rows) for value, key in hot.items()}
+    spread_left = {value for value, key in hot.items() if key in on_left}
+    left = _salted(left, left_hot.columns, salts, repeated=salts.keys() - spread_left)
+    right = _salted(right, left_hot.columns, salts, repeated=spread_left)
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
 
-    def salted(rows: DataFrame, own_side: str) -> DataFrame:
-        # A retried task has to salt its rows as before, so the salt is a hash and not a random number. The partition
-        # number in it separates exact copies of a row.
-        cases = []
-        for key, side in hot.values():
-            salts = math.ceil(salts_per_table * key.rows_estimate / key.table_rows)
-            spread, everywhere = f"array(pmod(_row_hash, {salts}))", f"sequence(0, {salts - 1})"
-            cases.append(f"WHEN {key.value}L THEN {spread if side == own_side else everywhere}")
-        return (
-            rows.selectExpr("*", f"{key_hash} AS _key_hash", "hash(spark_partition_id(), *) AS _row_hash")
-            .withColumn("_salt", F.explode(F.expr(f"CASE _key_hash {' '.join(cases)} ELSE array(0) END")))
-            .drop("_key_hash", "_row_hash")
-        )
+def _salted(rows: DataFrame, columns: Sequence[str], salts: Mapping[int, int], repeated: Set[int]) -> DataFrame:
+    """Add ``_salt``. A row of a hot key gets one of that key's salts, or every one if the key is ``repeated``."""
+    key = f"xxhash64({', '.join(columns)})"
 
-    return salted(left, "left").join(salted(right, "right"), [*keys, "_salt"], how).drop("_salt")
+    def is_among(hashes: Iterable[int]) -> str:
+        return f"{key} IN ({', '.join(f'{value}L' for value in hashes)})"
+
+    count = f"map({', '.join(f'{value}L, {number}' for value, number in salts.items())})[{key}]"
+    # A retried task has to salt its rows as before, so the salt is a hash and not a random number. The partition
+    # number in it separates exact copies of a row.
+    rows = rows.selectExpr("*", f"if({is_among(salts)}, pmod(hash(spark_partition_id(), *), {count}), 0) AS _salt")
+    if not repeated:
+        return rows
+    own_salts = F.expr(f"if({is_among(repeated)}, sequence(0, {count} - 1), array(_salt))")
+    return rows.withColumn("_salt", F.explode(own_salts))
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
     settings = rows.sparkSession.conf
     initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or settings.get("spark.sql.shuffle.partitions"))
-
-
-def _is_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    if rows.isStreaming:
-        return False
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold

@@ -52,6 +52,21 @@ def join_snapshots(rows: DataFrame, snapshots: DataFrame, history: DataFrame) ->
     return skew_join(rows, measured(snapshots), SNAPSHOT_KEYS, left_hot=HotKeys(history, *SNAPSHOT_KEYS))
 
 
+def on_both_sides(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Line ``rows`` of ``history`` up for comparing each snapshot with the one before it.
+
+    Every row appears as the later side (``is_later``) under its own ``published_at``, except in a scope's first
+    snapshot, and as the earlier side under the time of the next snapshot, which is null after the newest.
+    """
+    return (
+        join_snapshots(rows, snapshot_sequence(history), history)
+        .withColumn("is_later", F.explode(F.lit([True, False])))
+        .where("NOT is_later OR snapshot_no > 1")
+        .withColumn("published_at", F.expr("if(is_later, published_at, next_at)"))
+        .drop("snapshot_no", "next_at")
+    )
+
+
 def segment_moves(history: DataFrame) -> DataFrame:
     """How many ``customers`` went ``from_segment`` ``to_segment`` when a scope's snapshot was ``published_at``.
 
@@ -59,18 +74,13 @@ def segment_moves(history: DataFrame) -> DataFrame:
     its newest snapshot appear as leaving it, at a null time. Of several micro-segments that a snapshot gives a
     customer, the least counts.
     """
-    rows = join_snapshots(
-        history.select(*SNAPSHOT_KEYS, "customer_id", "micro_segment"), snapshot_sequence(history), history
-    )
-    # Every row is the end of the move into its snapshot and the start of the move into the next.
-    is_arrival = F.col("is_arrival")
-    sides = rows.withColumn("is_arrival", F.explode(F.lit([True, False]))).where("NOT is_arrival OR snapshot_no > 1")
-    moved_at = F.when(is_arrival, F.col("published_at")).otherwise(F.col("next_at"))
+    is_later, segment = F.col("is_later"), F.col("micro_segment")
     return (
-        sides.groupBy(*SCOPE_KEYS, moved_at.alias("published_at"), "customer_id")
+        on_both_sides(history.select(*SNAPSHOT_KEYS, "customer_id", segment), history)
+        .groupBy(*SNAPSHOT_KEYS, "customer_id")
         .agg(
-            F.min(F.when(~is_arrival, F.col("micro_segment"))).alias("from_segment"),
-            F.min(F.when(is_arrival, F.col("micro_segment"))).alias("to_segment"),
+            F.min(F.when(~is_later, segment)).alias("from_segment"),
+            F.min(F.when(is_later, segment)).alias("to_segment"),
         )
         .groupBy(*SNAPSHOT_KEYS, "from_segment", "to_segment")
         .agg(F.count("*").alias("customers"))

@@ -98,5 +98,6 @@ def approx_heavy_keys(spark: SparkSession, source: str | Source, min_share: floa
         for kind, rows in (("customer", headers), ("product", lines))
     )
     if customers.dtypes != products.dtypes:
-        customers, products = (each.withColumn("key_value", F.col("key_value").cast("string")) for each in (customers, products))
+        as_text = {"key_value": F.col("key_value").cast("string")}
+        customers, products = customers.withColumns(as_text), products.withColumns(as_text)
     return customers.unionByName(products)

@@ -12,9 +12,16 @@ from tillsight.config import DEFAULT_RULES, Rules
 from tillsight.functions.dates import local_time, month_start
 from tillsight.functions.labels import label_where
 from tillsight.functions.money import money_sum
-from tillsight.operators.cleaning import OrderBook, positive_lines, reportable_orders, shopper_rows, valid_orders
+from tillsight.operators.cleaning import (
+    OrderBook,
+    clean_orders,
+    narrowed_to,
+    positive_lines,
+    product_lines,
+    reportable_orders,
+)
 from tillsight.operators.customers import assemble_features, customer_base, customer_totals, product_ranges
-from tillsight.operators.facts import ORDER_KEYS, product_facts
+from tillsight.operators.facts import folded_facts
 from tillsight.operators.incremental import BATCH_MARK, RunningTotals, has_batch
 from tillsight.operators.sales import SEGMENT_COLUMNS, SEGMENT_LABELS, sales_orders
 from tillsight.operators.scoring import with_personas, with_rfm_segments
@@ -62,23 +69,20 @@ def _loaded_between(start: datetime | None, end: datetime | None) -> Column:
     return since | loaded_at.isNull() if end is None else since & (loaded_at < local_time(end))
 
 
-def _loaded(book: OrderBook, headers: Column, lines: Column) -> OrderBook:
-    return replace(book, headers=book.headers.where(headers), lines=book.lines.where(lines))
+def _loaded_before(book: OrderBook, end: datetime | None) -> OrderBook:
+    has_arrived = _loaded_between(None, end)
+    return replace(book, headers=book.headers.where(has_arrived), lines=book.lines.where(has_arrived))
 
 
-def apply_load(
-    totals: RunningTotals, book: OrderBook, load_no: int, start: datetime | None, end: datetime | None
-) -> None:
-    """Add the facts that a load completes: its headers with all lines so far, and its lines with older headers."""
-    this_load = _loaded_between(start, end)
-    pairings = [_loaded(book, this_load, _loaded_between(None, end))]
+def _completed_facts(book: OrderBook, start: datetime | None, end: datetime | None) -> DataFrame:
+    """The facts that a load completes: both their rows have arrived by its end, and at least one came with it."""
+    book, is_new = _loaded_before(book, end), _loaded_between(start, end)
     if start is not None:
-        pairings.append(_loaded(book, _loaded_between(None, start), this_load))
-    facts = reduce(DataFrame.unionByName, (product_facts(valid_orders(each.headers).select(*ORDER_KEYS), each) for each in pairings))
-    batch = shopper_rows(facts, book).selectExpr(
-        "*", "order_date AS first_order", "order_date AS last_order", "amount AS monetary"
-    )
-    totals.add(batch, load_no)
+        new_headers, new_lines = (rows.where(is_new).select("order_id") for rows in (book.headers, book.lines))
+        book = narrowed_to(book, new_headers.union(new_lines))
+    headers = clean_orders(book, "order_id", "order_date", is_new.alias("has_new_header"))
+    lines = product_lines(book.lines).select("order_id", "product_id", "amount", is_new.alias("has_new_line"))
+    return folded_facts(headers, lines, book).where("has_new_header OR has_new_line")
 
 
 def incremental_customer_totals(
@@ -94,7 +98,7 @@ def incremental_customer_totals(
     """
     tables = open_source(spark, source)
     book, warehouse = tables.order_book(), open_target(tables, target)
-    totals = RunningTotals(
+    running = RunningTotals(
         warehouse.table("customer_totals"),
         warehouse.table("customer_totals_ledger"),
         keys=["customer_id"],
@@ -103,8 +107,10 @@ def incremental_customer_totals(
     )
     states = []
     for load_no, (start, end) in enumerate(zip([None, *load_ends], [*load_ends, None], strict=True), start=1):
-        apply_load(totals, book, load_no, start, end)
-        states.append(totals.totals.as_of(load_no).withColumn("load_no", F.lit(load_no).cast("long")))
+        if not has_batch(running.totals.table, load_no):
+            measures = ("order_date AS first_order", "order_date AS last_order", "amount AS monetary")
+            running.add(_completed_facts(book, start, end).selectExpr("*", *measures), load_no)
+        states.append(running.totals.as_of(load_no).withColumn("load_no", F.lit(load_no).cast("long")))
     return reduce(DataFrame.unionByName, states).select(
         "load_no", "customer_id", "first_order", "last_order", "frequency", "product_range", "monetary"
     )
@@ -123,12 +129,11 @@ def late_order_rollup_update(
     each cell's revenue from before.
     """
     tables = open_source(spark, source)
-    book, segments = tables.order_book(), tables.read("stored_segments")
+    book, segments = tables.order_book_and("stored_segments")
     rollup = open_target(tables, target).table("monthly_segment_rollup")
 
     if not has_batch(rollup, 1):
-        first_load = _loaded_between(None, first_load_end)
-        _store_months(rollup, sales_orders(_loaded(book, first_load, first_load), segments, rules), set(), 1)
+        _store_months(rollup, sales_orders(_loaded_before(book, first_load_end), segments, rules), set(), 1)
     if not has_batch(rollup, 2):
         update_touched_months(rollup, book, segments, rules, _loaded_between(first_load_end, None), 2)
 
@@ -139,20 +144,17 @@ def late_order_rollup_update(
 def update_touched_months(
     rollup: VersionedTable, book: OrderBook, segments: DataFrame, rules: Rules, is_new: Column, load_no: int
 ) -> None:
-    """Recompute the months with a new header, or with an order that has a new line; distinct counts cannot be patched."""
-    headers = reportable_orders(book.headers, rules)
+    """Compute the months with new rows again. Distinct counts cannot be patched, so a month is redone whole."""
+    headers = reportable_orders(book.headers, rules).withColumn("month", month_start("order_date").cast("string"))
     amended = positive_lines(book.lines).where(is_new).select("order_id").distinct()
-    orders = headers.select("order_id", "order_date")
-    touched = skew_join(orders, amended, "order_id", "semi", left_hot=book.hot_header_orders).unionByName(
-        headers.where(is_new).select(orders.columns)
-    )
-    months = [month for (month,) in touched.select(month_start("order_date")).distinct().collect()]
-
-    affected = headers.where(
-        (F.col("order_date") >= local_time(min(months, default=None))) & month_start("order_date").cast("string").isin([month.isoformat() for month in months])
-    )
-    sales = sales_orders(replace(book, headers=affected), segments, rules)
-    _store_months(rollup, sales, rollup.parts - {month.isoformat() for month in months}, load_no)
+    orders = headers.select("order_id", "month")
+    by_line = skew_join(orders, amended, "order_id", "semi", left_hot=book.hot_header_orders)
+    touched = by_line.select("month").union(headers.where(is_new).select("month"))
+    months = {row.month for row in touched.distinct().collect()}
+
+    affected = headers.where(F.col("month").isin(months))
+    sales = sales_orders(replace(narrowed_to(book, affected), headers=affected), segments, rules)
+    _store_months(rollup, sales, rollup.parts - months, load_no)
 
 
 def _store_months(rollup: VersionedTable, sales: DataFrame, keep: set[str], load_no: int) -> None:

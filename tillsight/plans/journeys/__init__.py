@@ -1,6 +1,7 @@
 """What customers do from one order to the next."""
 
 from tillsight.plans.journeys.channels import channel_switching
+from tillsight.plans.journeys.growth import revenue_growth_bridge
 from tillsight.plans.journeys.retention import (
     cohort_retention,
     daily_recency_band_counts,
@@ -13,5 +14,6 @@ __all__ = [
     "cohort_retention",
     "daily_recency_band_counts",
     "purchase_gap_percentiles",
+    "revenue_growth_bridge",
     "second_order_survival",
 ]

@@ -15,7 +15,8 @@ def channel_switching(spark: SparkSession, source: str | Source) -> DataFrame:
     """Per year, how often a shop or website order was followed by one in the same or the other channel."""
     book = open_source(spark, source).header_book()
     sequence = ["customer_id", "order_date", "order_id", "channel"]
-    orders = valid_orders(book.headers).where(F.col("channel").isin(SHOP_CHANNEL, WEB_CHANNEL)).select(sequence).dropna()
+    is_counted = F.col("channel").isin(SHOP_CHANNEL, WEB_CHANNEL) & F.isnotnull("order_id")
+    orders = valid_orders(book.headers).where(is_counted).select(sequence)
 
     # Copies of a row end up next to each other, and the step from one to the next is no move.
     is_move = (F.col("previous.customer_id") == F.col("customer_id")) & (F.col("previous") != F.struct(sequence))

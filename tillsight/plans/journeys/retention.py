@@ -58,7 +58,8 @@ def daily_recency_band_counts(spark: SparkSession, source: str | Source, rules:
     def event(after: int, **changes: Column | int) -> Column:
         """Changes to the counters some days after an order, unless the next order comes first."""
         values = (fill_missing(F.lit(changes.get(name)), 0).cast("long").alias(name) for name in counters)
-        return F.when(until_next.isNull() | (until_next > after), F.struct(F.date_add("day", after).alias("as_of"), *values))
+        happens = until_next.isNull() | (until_next > after)
+        return F.when(happens, F.struct(F.date_add("day", after).alias("as_of"), *values))
 
     on_order = event(
         0,
@@ -76,7 +77,8 @@ def daily_recency_band_counts(spark: SparkSession, source: str | Source, rules:
         F.date_add(local_date(first), F.col("id").cast("int")).alias("as_of")
     )
     daily = calendar.join(changes, "as_of", "left").fillna(0)
-    return running_totals(daily, ["as_of"], {f"all_{name}": F.col(name) for name in ("new", "away", "lost")}).selectExpr(
+    totals = {f"all_{name}": F.col(name) for name in ("new", "away", "lost")}
+    return running_totals(daily, ["as_of"], totals).selectExpr(
         "as_of",
         "new AS new_customers",
         "all_new - all_away AS active_customers",
@@ -86,7 +88,7 @@ def daily_recency_band_counts(spark: SparkSession, source: str | Source, rules:
 
 
 def purchase_gap_percentiles(spark: SparkSession, source: str | Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The days between purchases in each stored RFM segment, to judge the limits for dormant and lost by.
+    """The days between purchases in each stored RFM segment, as a test of the limits for dormant and lost.
 
     Gaps are whole days, so the exact percentile has no more distinct values to hold than the calendar has days.
     """

@@ -25,7 +25,8 @@ DEFAULT_TRAINING_END = datetime(2019, 1, 1)
 
 
 def _customer_spend(tables: Source) -> DataFrame:
-    return checkpointed(customer_totals(tables.order_book()).select("customer_id", spend_per_order().alias("spend_per_order")))
+    totals = customer_totals(tables.order_book())
+    return checkpointed(totals.select("customer_id", spend_per_order().alias("spend_per_order")))
 
 
 def loyalty_tiers(spark: SparkSession, source: str | Source) -> DataFrame:
@@ -132,4 +133,5 @@ def rfm_clusters(spark: SparkSession, source: str | Source, k: int = 4, seed: in
 
     means = clustered.groupBy("prediction").agg(F.avg("monetary").alias("mean")).select("mean", "prediction").collect()
     numbers = {row.prediction: number for number, row in enumerate(sorted(means), start=1)}
-    return clustered.select("customer_id", *RFM_METRICS, recode(F.col("prediction"), numbers).cast("long").alias("cluster_no"))
+    cluster_no = recode(F.col("prediction"), numbers).cast("long")
+    return clustered.select("customer_id", *RFM_METRICS, cluster_no.alias("cluster_no"))

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from tillsight.config import DEFAULT_RULES, Rules
 from tillsight.functions.bands import AGE_BANDS
-from tillsight.functions.dates import local_date
-from tillsight.functions.money import ratio
-from tillsight.models.lifetime import LifetimeModel
 from tillsight.models.naive_bayes import predict_labels
 from tillsight.models.outlook import absence_probability, expected_spend, histories
 from tillsight.operators.cleaning import only_shoppers, valid_orders
@@ -39,7 +36,9 @@ def dormancy_prediction(
     )
 
 
-def next_year_spend_prediction(spark: SparkSession, source: str | Source, year: int = DEFAULT_FORECAST_YEAR) -> DataFrame:
+def next_year_spend_prediction(
+    spark: SparkSession, source: str | Source, year: int = DEFAULT_FORECAST_YEAR
+) -> DataFrame:
     """What each earlier buyer is expected to spend in ``year``, beside their spend in it and in the year before."""
     days = purchase_days(open_source(spark, source).order_book())
     training, current = histories(days, date(year - 1, 1, 1), date(year, 1, 1), date(year + 1, 1, 1))
@@ -51,53 +50,15 @@ def next_year_spend_prediction(spark: SparkSession, source: str | Source, year:
     )
 
 
-def probabilistic_lifetime_value(
-    spark: SparkSession, source: str | Source, years: int = 3, yearly_discount: float = 0.1
-) -> DataFrame:
-    """Each buyer's chance of still being a customer, and the discounted revenue to expect in the coming years.
-
-    A purchase is a day with orders. The result holds the history that the model was fitted to, then
-    ``active_probability``, ``expected_purchases``, ``expected_spend`` per purchase and ``future_value``.
-    """
-    customers = checkpointed(
-        purchase_days(open_source(spark, source).order_book())
-        .groupBy("customer_id")
-        .agg(
-            (F.count("*") - 1).alias("repeats"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            ratio(F.sum("amount"), F.count("*")).alias("mean_spend"),
-        )
-    )
-    (end,) = customers.agg(F.max("last_day")).first()
-    past = customers.select(
-        "customer_id",
-        "repeats",
-        F.datediff("last_day", "first_day").cast("long").alias("active_days"),
-        F.datediff(local_date(end), "first_day").cast("long").alias("tenure_days"),
-        "mean_spend",
-    )
-    model = LifetimeModel.fit(past)
-    return past.withColumns(
-        {
-            "active_probability": model.active_probability(),
-            "expected_purchases": model.future_purchases(years),
-            "expected_spend": model.spend_per_purchase(),
-            "future_value": model.future_purchases(years, yearly_discount) * model.spend_per_purchase(),
-        }
-    )
-
-
 def age_band_imputation(spark: SparkSession, source: str | Source) -> DataFrame:
     """Predict every buyer's age band from the products they buy and the channels they use.
 
     The model learns from customers whose lookup entries agree on one band. A fifth of those are ``held_out``
     from training, so that its accuracy can be measured on them.
     """
-    tables = open_source(spark, source)
-    book = tables.order_book()
+    book, demographics = open_source(spark, source).order_book_and("customer_demographics")
     known = (
-        parsed_demographics(tables.read("customer_demographics"))
+        parsed_demographics(demographics)
         .groupBy("customer_id")
         .agg(F.when(F.min("age_band") == F.max("age_band"), F.min("age_band")).alias("known_band"))
     )

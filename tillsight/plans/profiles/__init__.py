@@ -1,6 +1,7 @@
 """Customer profiles, each of their ingredients as a report of its own, and campaign audiences."""
 
 from tillsight.plans.profiles.behaviour import (
+    band_limit_review,
     behaviour_bands,
     channel_preference,
     discount_habits,
@@ -23,6 +24,7 @@ from tillsight.plans.profiles.rfm import (
 from tillsight.plans.profiles.value import customer_growth, lifetime_value, revenue_concentration
 
 __all__ = [
+    "band_limit_review",
     "behaviour_bands",
     "channel_preference",
     "customer_growth",

@@ -1,13 +1,24 @@
 """How customers buy: how much, how often and how widely, in which season and channel, and at what discount."""
 
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.config import DEFAULT_RULES, Rules
-from tillsight.functions.bands import channel_discount_habits, discount_habit, recency_band, season_band
+from tillsight.functions.bands import (
+    FREQUENCY_BANDS,
+    RANGE_BANDS,
+    RECENCY_BANDS,
+    SPEND_BANDS,
+    channel_discount_habits,
+    discount_habit,
+    recency_band,
+    season_band,
+)
 from tillsight.functions.labels import fill_missing
 from tillsight.functions.metrics import discount_ratio
-from tillsight.functions.money import money_sum, ratio
+from tillsight.functions.money import money_sum, money_total, ratio
 from tillsight.functions.segments import PERSONAS, segment_order
 from tillsight.operators.cleaning import OrderBook
 from tillsight.operators.customers import (
@@ -20,7 +31,9 @@ from tillsight.operators.customers import (
     month_crosstab,
     product_ranges,
 )
+from tillsight.operators.quantiles import exact_quantiles
 from tillsight.operators.scoring import with_buying_bands, with_personas
+from tillsight.session import literal_table
 from tillsight.sources import Source, open_source
 
 
@@ -37,6 +50,42 @@ def behaviour_bands(spark: SparkSession, source: str | Source, rules: Rules = DE
     )
 
 
+def band_limit_review(spark: SparkSession, source: str | Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How many customers and how much revenue each behaviour band holds, to see whether its limit still fits.
+
+    The limits are fixed numbers while prices and habits move. ``even_limit`` is where a band would have to end for
+    all bands of its metric to be equally large.
+    """
+    book = open_source(spark, source).order_book()
+    customers, population = customer_base(assemble_features(customer_totals(book), product_ranges(book)))
+    banded = with_buying_bands(customers, rules).withColumn("recency_band", recency_band(F.col("recency"), rules))
+    metrics = {
+        "spend_per_order": ("spend_band", SPEND_BANDS, rules.spend_limits),
+        "frequency": ("frequency_band", FREQUENCY_BANDS, rules.frequency_limits),
+        "product_range": ("range_band", RANGE_BANDS, rules.range_limits),
+        "recency": ("recency_band", RECENCY_BANDS, rules.recency_limits),
+    }
+    entries = ", ".join(f"'{metric}', double({metric}), {column}" for metric, (column, _, _) in metrics.items())
+    stacked = banded.selectExpr("monetary", f"stack({len(metrics)}, {entries}) AS (metric, value, band)")
+
+    shares = sorted({number / len(bands) for _, bands, _ in metrics.values() for number in range(1, len(bands))})
+    rows = []
+    for (metric,), cuts in exact_quantiles(stacked, "value", shares, by=["metric"]).items():
+        _, bands, limits = metrics[metric]
+        even_limits = [cuts[shares.index(number / len(bands))] for number in range(1, len(bands))]
+        rows += [(metric, *each) for each in zip_longest(bands, limits, even_limits)]
+    review = literal_table(spark, rows, "metric string, band string, upper_limit long, even_limit double")
+
+    sizes = stacked.groupBy("metric", "band").agg(F.count("*").alias("size"), F.sum("monetary").alias("revenue"))
+    size = fill_missing("size", 0)
+    return review.join(sizes, ["metric", "band"], "left").select(
+        *review.columns,
+        size.alias("customers"),
+        ratio(size, F.lit(population.customers)).alias("customer_share"),
+        ratio(money_total("revenue"), F.lit(population.revenue)).alias("revenue_share"),
+    )
+
+
 def trait_segments(spark: SparkSession, source: str | Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each buyer's persona, the four flags that it follows from and its position in reports."""
     book = open_source(spark, source).order_book()

@@ -14,10 +14,8 @@ from tillsight.sources import Source, open_source
 
 def demographic_bands(spark: SparkSession, source: str | Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each buyer's income and age in standard bands, once per lookup entry and once for a buyer without any."""
-    tables = open_source(spark, source)
-    demographics = tables.read("customer_demographics")
-    buyers = customer_totals(tables.order_book()).select("customer_id")
-    buyers = checkpointed(assemble_features(buyers, listing_counts(demographics)))
+    book, demographics = open_source(spark, source).order_book_and("customer_demographics")
+    buyers = checkpointed(assemble_features(customer_totals(book).select("customer_id"), listing_counts(demographics)))
     return attach_demographics(buyers, demographics).select(
         "customer_id", "income", income_band(F.col("income"), rules).alias("income_band"), "age_band"
     )

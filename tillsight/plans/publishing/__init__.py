@@ -1,6 +1,11 @@
 """Publishing profiles and rollups as snapshots, and looking after the published history."""
 
-from tillsight.plans.publishing.history import segment_history_intervals, segment_migration, segment_share_projection
+from tillsight.plans.publishing.history import (
+    profile_drift_report,
+    segment_history_intervals,
+    segment_migration,
+    segment_share_projection,
+)
 from tillsight.plans.publishing.recovery import refresh_restart
 from tillsight.plans.publishing.refresh import full_refresh, profile_refresh, rollup_refresh
 from tillsight.plans.publishing.upkeep import (
@@ -13,6 +18,7 @@ from tillsight.plans.publishing.upkeep import (
 
 __all__ = [
     "full_refresh",
+    "profile_drift_report",
     "profile_refresh",
     "refresh_restart",
     "rollup_refresh",

@@ -6,10 +6,19 @@ from pyspark.sql import functions as F
 from tillsight.functions.labels import fill_missing
 from tillsight.functions.money import ratio
 from tillsight.operators.sales import SEGMENT_LABELS
-from tillsight.operators.snapshots import SCOPE_KEYS, SNAPSHOT_KEYS, join_snapshots, segment_moves, snapshot_sequence
+from tillsight.operators.snapshots import (
+    SCOPE_KEYS,
+    SNAPSHOT_KEYS,
+    join_snapshots,
+    on_both_sides,
+    segment_moves,
+    snapshot_sequence,
+)
 from tillsight.sources import Source, open_source
+from tillsight.sources.schemas import SCHEMAS
 
 ABSENT = "(absent)"
+LABEL_COLUMNS = [name for name in SCHEMAS["published_profiles"].names if name.endswith(("_band", "_tier", "_segment"))]
 
 
 def segment_history_intervals(spark: SparkSession, source: str | Source) -> DataFrame:
@@ -52,6 +61,37 @@ def segment_migration(spark: SparkSession, source: str | Source) -> DataFrame:
     )
 
 
+def profile_drift_report(spark: SparkSession, source: str | Source) -> DataFrame:
+    """How far each refresh moved the mix of every profile label, to catch a bad load before anyone acts on it.
+
+    ``drift`` is the share of rows that would need another label to restore the mix of the snapshot before, from 0
+    to 1. ``top_gainer`` is the label whose share rose most; an unknown one is the empty text.
+    """
+    history = open_source(spark, source).read("published_profiles")
+    keys = [*SNAPSHOT_KEYS, "attribute"]
+    labels = history.unpivot(list(SNAPSHOT_KEYS), LABEL_COLUMNS, "attribute", "label").fillna("")
+    counts = (
+        on_both_sides(labels.groupBy(*keys, "label").count(), history)
+        .dropna(subset="published_at")
+        .groupBy(*keys, "label")
+        .agg(F.expr("sum(if(is_later, 0, count)) AS earlier"), F.expr("sum(if(is_later, count, 0)) AS later"))
+    )
+    # Over a common denominator, equal gains are exactly equal and the tie goes to the label.
+    all_earlier, all_later = (
+        F.sum(side).over(Window.partitionBy(keys)).cast("decimal(18,0)") for side in ("earlier", "later")
+    )
+    gain = ratio(F.col("later") * all_earlier - F.col("earlier") * all_later, all_earlier * all_later)
+    return (
+        counts.withColumn("gain", gain)
+        .groupBy(keys)
+        .agg(
+            (F.sum(F.abs("gain")) / 2).alias("drift"),
+            F.min_by("label", F.struct(-F.col("gain"), "label")).alias("top_gainer"),
+            F.max("gain").alias("top_gain"),
+        )
+    )
+
+
 def segment_share_projection(spark: SparkSession, source: str | Source, steps: int = 20) -> DataFrame:
     """Project each scope's mix of RFM segments over the next refreshes, as a Markov chain of its past moves.
 
@@ -91,8 +131,8 @@ def segment_share_projection(spark: SparkSession, source: str | Source, steps: i
 
     start = F.transform("segments", lambda name: ratio(state(name)["members"], "everyone"))
     path = F.aggregate(F.array_repeat(F.lit(0), steps), F.array(start), extend)
-    return (
-        chains.select(*SCOPE_KEYS, "segments", F.posexplode(path).alias("step_no", "shares"))
-        .withColumn("step_no", F.col("step_no").cast("long"))
-        .select(*SCOPE_KEYS, "step_no", F.inline(F.arrays_zip("segments", "shares")).alias("micro_segment", "projected_share"))
+    return chains.select(*SCOPE_KEYS, "segments", F.posexplode(path).alias("step", "shares")).selectExpr(
+        *SCOPE_KEYS,
+        "bigint(step) AS step_no",
+        "inline(arrays_zip(segments, shares)) AS (micro_segment, projected_share)",
     )

@@ -104,7 +104,7 @@ def snapshot_archive(
     archive = warehouse.table("archived_profiles")
 
     snapshots = history.groupBy(*SNAPSHOT_KEYS).agg(F.bool_or(is_active()).alias("has_live_row"))
-    snapshots = snapshots.select(*SNAPSHOT_KEYS, (F.col("has_live_row") | (snapshot_age() <= keep_newest)).alias("stays"))
+    snapshots = snapshots.withColumn("stays", F.col("has_live_row") | (snapshot_age() <= keep_newest))
     archived = archive.read() if archive.exists else history.where("false")
     archived = archived.select(*SNAPSHOT_KEYS).distinct().withColumn("is_archived", F.lit(True))
     rows = join_snapshots(history, snapshots.join(archived, list(SNAPSHOT_KEYS), "left"), history)

@@ -7,7 +7,7 @@ from tillsight.config import DEFAULT_RULES, Rules
 from tillsight.functions.dates import calendar_year, elapsed_days, month_start
 from tillsight.functions.labels import label_where
 from tillsight.functions.money import money_sum, money_total
-from tillsight.operators.cleaning import ORDER_COLUMNS, clean_orders, positive_lines, valid_orders
+from tillsight.operators.cleaning import clean_orders, positive_lines, valid_orders
 from tillsight.operators.facts import ORDER_KEYS, with_line_totals
 from tillsight.operators.regions import attach_region
 from tillsight.operators.skew import skew_join
@@ -18,7 +18,8 @@ def employee_purchases(spark: SparkSession, source: str | Source) -> DataFrame:
     """The raw orders of each member of staff who has a customer account; segmentation leaves them all out."""
     book = open_source(spark, source).header_book()
     accounts = book.staff_ids.join(book.customers, "customer_id", "semi")
-    orders = skew_join(book.headers.select(*ORDER_COLUMNS), accounts, "customer_id", "semi", left_hot=book.hot_customers)
+    headers = book.headers.select("customer_id", "order_id", "total", "order_date")
+    orders = skew_join(headers, accounts, "customer_id", "semi", left_hot=book.hot_customers)
     return orders.groupBy(F.col("customer_id").alias("employee_id")).agg(
         F.count("*").alias("order_rows"),
         F.count_distinct("order_id").alias("order_count"),
@@ -63,10 +64,7 @@ def revenue_reconciliation(spark: SparkSession, source: str | Source, rules: Rul
     lines without a product, leave out early years and customers without segments, and count a line once per
     matching row of the segment and region lookups.
     """
-    tables = open_source(spark, source)
-    book = tables.order_book()
-    segments, regions = tables.read_all("stored_segments", "region_details")
-
+    book, segments, regions = open_source(spark, source).order_book_and("stored_segments", "region_details")
     headers = valid_orders(book.headers).select(*ORDER_KEYS)
     no_product = F.sum(F.when(F.isnull("product_id"), F.col("amount")))
     customer_years = (

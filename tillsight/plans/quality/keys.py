@@ -75,11 +75,8 @@ def state_match_report(spark: SparkSession, source: str | Source) -> DataFrame:
         .groupBy(fill_missing(normalize_code("state"), OTHER_REGION).alias("state_key"))
         .agg(F.sum("count").alias("customers"), F.count("state").alias("spellings"))
     )
-    matches = (
-        region_lookup(regions)
-        .groupBy("state_key")
-        .agg(F.count("*").alias("lookup_rows"), F.sort_array(F.collect_set("region")).alias("regions"))
-    )
-    return states.join(matches, "state_key", "left").withColumns(
-        {"lookup_rows": fill_missing("lookup_rows", 0), "regions": fill_missing("regions", [OTHER_REGION])}
+    return states.join(region_lookup(regions), "state_key", "left").select(
+        *states.columns,
+        fill_missing(F.array_size("regions"), 0).cast("long").alias("lookup_rows"),
+        fill_missing(F.sort_array(F.array_distinct("regions")), [OTHER_REGION]).alias("regions"),
     )

@@ -21,13 +21,13 @@ from tillsight.sources import Source, Warehouse, open_source, open_target
 
 def regional_sales(tables: Source, rules: Rules) -> DataFrame:
     """Sales per order header under the stored segments and the customer's region."""
-    segments, regions = tables.read_all("stored_segments", "region_details")
-    return sales_orders(tables.order_book(), segments, rules, regions)
+    book, segments, regions = tables.order_book_and("stored_segments", "region_details")
+    return sales_orders(book, segments, rules, regions)
 
 
 def segment_sales(tables: Source, rules: Rules) -> DataFrame:
     """Sales per order header under the stored segments, for reports that do not go by region."""
-    return sales_orders(tables.order_book(), tables.read("stored_segments"), rules)
+    return sales_orders(*tables.order_book_and("stored_segments"), rules)
 
 
 def segment_rollups(
@@ -48,16 +48,16 @@ def segment_sales_lines(
 ) -> DataFrame:
     """Store every sales line behind the rollups with its segments, region and periods, for drilling down."""
     tables = open_source(spark, source)
-    segments, regions = tables.read_all("stored_segments", "region_details")
-    lines = sales_lines(tables.order_book(), segments, rules, regions).select(*ORDER_KEYS, "amount", *ROLLUP_KEYS)
-    return open_target(tables, target).replace("segment_sales_lines", lines.withColumns(calendar_parts("order_date")))
+    book, segments, regions = tables.order_book_and("stored_segments", "region_details")
+    lines = sales_lines(book, segments, rules, regions)
+    dated = lines.select(*ORDER_KEYS, "amount", *ROLLUP_KEYS).withColumns(calendar_parts("order_date"))
+    return open_target(tables, target).replace("segment_sales_lines", dated)
 
 
 def audit_counts(spark: SparkSession, source: str | Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Two control figures for a rollup run: raw orders of known customers, and customers who reach the report."""
-    tables = open_source(spark, source)
-    book = tables.order_book()
-    segmented = tables.read("stored_segments").select("customer_id").distinct()
+    book, segments = open_source(spark, source).order_book_and("stored_segments")
+    segmented = segments.select("customer_id").distinct()
     buyers = reportable_order_totals(book, rules).select("customer_id").distinct()
     reported = exclude_employees(buyers.join(segmented, "customer_id"), book).withColumn("is_reported", F.lit(True))
     return (

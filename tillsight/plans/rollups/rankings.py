@@ -1,5 +1,7 @@
 """The customers and products behind the segment figures."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from tillsight.functions.dates import calendar_year
 from tillsight.functions.money import money_sum, ratio
 from tillsight.operators.baskets import PAIR, frequent_pairs
 from tillsight.operators.cleaning import clean_orders, product_lines, reportable_orders
-from tillsight.operators.facts import product_facts
+from tillsight.operators.facts import customer_products
 from tillsight.operators.ordering import top_per_group
 from tillsight.operators.sales import attach_segments, segmented_shoppers
 from tillsight.operators.skew import HotKeys, skew_join
@@ -45,14 +47,18 @@ def top_products_per_segment(
     ``reach`` is the share of the segment's customers who bought the product, and ``lift`` compares that with its
     reach among all customers.
     """
-    tables = open_source(spark, source)
-    book = tables.order_book()
-    facts = product_facts(reportable_orders(book.headers, rules).select("order_id", "customer_id"), book)
-    sales = attach_segments(facts, segmented_shoppers(book, tables.read("stored_segments")), book)
+    book, stored = open_source(spark, source).order_book_and("stored_segments")
+    purchases = customer_products(replace(book, headers=reportable_orders(book.headers, rules)))
+    # One grouping set counts the buyers of each product, the other leaves a row per customer to count them.
     counts = checkpointed(
-        sales.groupingSets([["micro_segment", "product_id"], ["micro_segment"]], "micro_segment", "product_id").agg(
-            F.count_distinct("customer_id").alias("buyers"), money_sum("amount").alias("revenue")
+        attach_segments(purchases, segmented_shoppers(book, stored), book)
+        .groupingSets(
+            [["micro_segment", "product_id"], ["micro_segment", "customer_id"]],
+            *("micro_segment", "product_id", "customer_id"),
         )
+        .agg(F.count("*").alias("purchases"), F.sum("amount").alias("amount"))
+        .groupBy("micro_segment", "product_id")
+        .agg(F.expr("sum(if(product_id IS NULL, 1, purchases)) AS buyers"), money_sum("amount").alias("revenue"))
     )
     # A customer is in one segment only, so buyers add up across segments.
     segments = counts.where("product_id IS NULL").selectExpr("micro_segment", "buyers AS segment_buyers")

@@ -29,12 +29,12 @@ def segment_share_trend(spark: SparkSession, source: str | Source, rules: Rules
     revenue = F.sum("revenue")
     same_month = Window.partitionBy("region", "month_start")
     this_year = Window.partitionBy("region", "trait_segment", F.year("month_start")).orderBy("month_start")
-    a_year_ago = Window.partitionBy("region", "trait_segment").orderBy(month_index("month_start")).rangeBetween(-12, -12)
+    series = Window.partitionBy("region", "trait_segment").orderBy(month_index("month_start"))
     return monthly.withColumns(
         {
             "revenue_share": ratio("revenue", revenue.over(same_month)),
             "year_to_date": money_total(revenue.over(this_year)),
-            "prior_year_revenue": revenue.over(a_year_ago).cast(MONEY_TOTAL),
+            "prior_year_revenue": revenue.over(series.rangeBetween(-12, -12)).cast(MONEY_TOTAL),
         }
     ).withColumn("change_pct", (ratio("revenue", "prior_year_revenue") - 1) * 100)
 
@@ -96,9 +96,8 @@ def point_in_time_segment_revenue(
     An order takes its persona from the scope's snapshot that was current at the time. It is ``Unprofiled`` if
     there was none yet or that snapshot lacks the customer.
     """
-    tables = open_source(spark, source)
-    book = tables.order_book()
-    history = tables.read("published_profiles").where(has_values(scope.widget))
+    book, published = open_source(spark, source).order_book_and("published_profiles")
+    history = published.where(has_values(scope.widget))
     personas = history.groupBy("customer_id", "published_at").agg(F.min("trait_segment").alias("trait_segment"))
 
     orders = shopper_rows(reportable_order_totals(book, rules), book)
@@ -127,7 +126,8 @@ def _with_current_snapshot(orders: DataFrame, history: DataFrame, headers: DataF
     periods = measured(snapshots.unionByName(before_all).withColumn("month", F.explode(months)))
 
     month = month_index("order_date").alias("month")
-    candidates = skew_join(orders.select("*", month), periods, "month", left_hot=HotKeys(headers.select(month), "month"))
+    busy_months = HotKeys(headers.select(month), "month")
+    candidates = skew_join(orders.select("*", month), periods, "month", left_hot=busy_months)
     return candidates.where(
         "(published_at IS NULL OR published_at <= order_date) AND (next_at IS NULL OR order_date < next_at)"
     ).drop("month", "next_at")

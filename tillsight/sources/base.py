@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators.cleaning import OrderBook
 from tillsight.session import concurrently
 
+BOOK_TABLES = ("customer_details", "employee_details", "order_headers", "order_details")
+
 
 class Source(ABC):
     """A set of tables with the schemas declared in :mod:`tillsight.sources.schemas`."""
@@ -27,11 +29,16 @@ class Source(ABC):
 
     def order_book(self) -> OrderBook:
         """The four tables from which all customer and sales figures derive."""
-        return OrderBook(*self.read_all("customer_details", "employee_details", "order_headers", "order_details"))
+        return OrderBook(*self.read_all(*BOOK_TABLES))
+
+    def order_book_and(self, *tables: str) -> tuple[OrderBook, *tuple[DataFrame, ...]]:
+        """The order book followed by further tables, all opened together."""
+        opened = self.read_all(*tables, *BOOK_TABLES)
+        return OrderBook(*opened[len(tables) :]), *opened[: len(tables)]
 
     def header_book(self) -> OrderBook:
         """An order book without lines, for jobs that look at order headers only."""
-        return OrderBook(*self.read_all("customer_details", "employee_details", "order_headers"))
+        return OrderBook(*self.read_all(*BOOK_TABLES[:-1]))
 
 
 class Target(Source):

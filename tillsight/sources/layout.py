@@ -15,19 +15,20 @@ from tillsight.sources.schemas import SCHEMAS, checked
 class StoredAs:
     """How one stored table differs from a declared one.
 
-    ``columns`` maps declared names to stored ones; ``None`` marks a column that the table does not have,
-    which reads as null and is not written. ``convert`` lists columns to cast on reading, such as
-    floating-point money (NaN becomes null) or dates held as text. ``fixed`` gives values that all rows of
-    the table share and that it therefore does not store, such as the grain of a table of yearly rollups.
+    ``columns`` maps declared names to stored ones. ``absent`` lists columns that the table does not have; they read as
+    null and are not written. ``convert`` lists columns to cast on reading, such as floating-point money (NaN becomes
+    null) or dates held as text. ``fixed`` gives values that all rows of the table share and that it therefore does
+    not store, such as the grain of a table of yearly rollups.
     """
 
     name: str
-    columns: Mapping[str, str | None] = field(default_factory=dict)
+    columns: Mapping[str, str] = field(default_factory=dict)
+    absent: Collection[str] = ()
     convert: Collection[str] = ()
     fixed: Mapping[str, object] = field(default_factory=dict)
 
     def stored_name(self, column: str) -> str | None:
-        return None if column in self.fixed else self.columns.get(column, column)
+        return None if column in self.absent or column in self.fixed else self.columns.get(column, column)
 
     def conform_columns(self, rows: DataFrame, schema: StructType) -> DataFrame:
         """Stored rows under the names of ``schema``, checked against its types."""

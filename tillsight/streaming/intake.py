@@ -99,7 +99,10 @@ def _sides(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
         "order_id", "item_id", "amount", "loaded_at AS line_loaded_at", f"{day} AS day"
     )
     headers = arrivals.where("is_header AND order_id IS NOT NULL").selectExpr(
-        "order_id", "customer_id", "loaded_at AS header_loaded_at", f"explode(array({day} - 1, {day}, {day} + 1)) AS day"
+        "order_id",
+        "customer_id",
+        "loaded_at AS header_loaded_at",
+        f"explode(array({day} - 1, {day}, {day} + 1)) AS day",
     )
     return lines, headers
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.config import DEFAULT_RULES, Rules
 from tillsight.functions.dates import elapsed_days, week_start
 from tillsight.functions.money import money_sum
-from tillsight.operators.cleaning import shopper_rows
+from tillsight.operators.cleaning import narrowed_to, shopper_rows
 from tillsight.operators.facts import order_facts
 from tillsight.operators.incremental import RunningTotals
 from tillsight.operators.sales import sales_orders
@@ -55,7 +55,8 @@ def stream_weekly_rollup(
     A late order updates its own week, however long ago that is.
     """
     tables = open_source(spark, source)
-    book, segments, warehouse = tables.order_book(), tables.read("stored_segments"), open_target(tables, target)
+    book, segments = tables.order_book_and("stored_segments")
+    warehouse = open_target(tables, target)
     weeks = RunningTotals(
         warehouse.table("weekly_rollup"),
         warehouse.table("weekly_rollup_ledger"),
@@ -65,7 +66,7 @@ def stream_weekly_rollup(
     )
 
     def add_headers(headers: DataFrame, batch_no: int) -> None:
-        sales = sales_orders(replace(book, headers=headers), segments, rules)
+        sales = sales_orders(replace(narrowed_to(book, headers), headers=headers), segments, rules)
         weeks.add(sales.withColumns({"week_start": week_start("order_date"), "revenue": F.col("amount")}), batch_no)
 
     catch_up(tables.stream("order_headers").writeStream.foreachBatch(add_headers), warehouse, "weekly_rollup")
