@@ -35,3 +35,15 @@ def test_refresh_publishes_to_the_given_scope_from_merged_orders(spark, shop, tm
     published = warehouse.read("published_profiles").select("project_id", "customer_id").collect()
     assert sorted(published) == [("other", 1), ("other", 3), ("other", 4)]
     assert warehouse.read("project_widgets").where("status = 'COM'").collect() == [("other", WIDGET, "COM")]
+
+
+def test_a_stream_takes_its_segments_from_an_overlay(spark, shop, tmp_path):
+    target = str(tmp_path / "target")
+    main(["stored_segments_merge", "--source", shop, "--target", target])
+    main(["stream_weekly_rollup", "--source", shop, "--overlay", target, "--target", target])
+    assert sum(row.revenue for row in Warehouse(spark, target).read("weekly_rollup").collect()) == 4900
+
+
+def test_a_job_that_needs_a_folder_refuses_a_database(shop):
+    with pytest.raises(TypeError, match="cannot write to a database"):
+        main(["order_validation", "--source", shop, "--target", "jdbc:derby:memory:unused"])

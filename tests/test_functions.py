@@ -190,6 +190,8 @@ def test_iso_weeks_go_with_the_calendar_year(evaluate):
     assert evaluate(lambda time: F.struct(*dates.calendar_parts(time).values()), "timestamp_ntz", expected) == expected
 
 
-def test_limits_must_rise():
+def test_limits_must_be_complete_and_rising():
     with pytest.raises(ValueError, match="recency_limits"):
         Rules(active_days=700)
+    with pytest.raises(ValueError, match="spend_limits must be 4"):
+        Rules(spend_limits=(1, 2))

@@ -22,9 +22,11 @@ class Rules:
     upright_discount: bool = False
 
     def __post_init__(self) -> None:
-        for name in ("spend_limits", "frequency_limits", "range_limits", "income_limits", "recency_limits"):
-            if any(low >= high for low, high in pairwise(getattr(self, name))):
-                raise ValueError(f"{name} must be strictly increasing, got {getattr(self, name)}")
+        counts = {"spend_limits": 4, "frequency_limits": 2, "range_limits": 3, "income_limits": 3, "recency_limits": 2}
+        for name, count in counts.items():
+            limits = getattr(self, name)
+            if len(limits) != count or any(low >= high for low, high in pairwise(limits)):
+                raise ValueError(f"{name} must be {count} rising numbers, not {limits}")
 
     @property
     def recency_limits(self) -> tuple[int, int]:

@@ -11,7 +11,7 @@ from tillsight.operators.quantiles import QUARTILES
 from tillsight.operators.skew import frequent_values
 from tillsight.plans.rollups.job import regional_sales, segment_sales
 from tillsight.session import checkpointed
-from tillsight.sources import Source, Warehouse, open_source, open_target
+from tillsight.sources import Source, Warehouse, open_source, open_warehouse
 
 # Percentile sketches are off by at most one rank in this many.
 RANK_ACCURACY = 10_000
@@ -54,7 +54,7 @@ def approx_rollup_customers(
         .agg(money_sum("amount").alias("revenue"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"))
     )
     return (
-        open_target(tables, target)
+        open_warehouse(tables, target)
         .replace("monthly_customer_sketches", monthly)
         .selectExpr("*", "stack(3, 'month', month_no, 'quarter', quarter_no, 'year', 0L) AS (grain, period_no)")
         .groupBy("grain", *keys, "period_no")

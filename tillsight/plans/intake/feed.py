@@ -8,7 +8,7 @@ from tillsight.functions.text import blank_to_null, parse_money, parse_time
 from tillsight.operators.cleaning import ORDER_COLUMNS
 from tillsight.operators.merges import latest_per_key, upsert_by_key
 from tillsight.session import checkpointed, concurrently
-from tillsight.sources import Source, Warehouse, open_source, open_target
+from tillsight.sources import Source, Warehouse, open_source, open_warehouse
 
 ACCEPTED = "ok"
 TYPED_COLUMNS = ("feed_id", *ORDER_COLUMNS, "sent_at", "verdict")
@@ -57,7 +57,7 @@ def order_feed_ingest(
     verdicts.
     """
     tables = open_source(spark, source)
-    accepted, quarantined = _ingest(tables.read("order_feed"), open_target(tables, target), strict)
+    accepted, quarantined = _ingest(tables.read("order_feed"), open_warehouse(tables, target), strict)
     return accepted.unionByName(quarantined.select(*TYPED_COLUMNS))
 
 
@@ -69,7 +69,7 @@ def order_feed_upsert(
     Returns the next state of the headers, with an ``outcome`` of kept, updated or inserted on every row.
     """
     tables = open_source(spark, source)
-    warehouse = open_target(tables, target)
+    warehouse = open_warehouse(tables, target)
     accepted, _ = _ingest(tables.read("order_feed"), warehouse, strict)
     latest = latest_per_key(accepted, ["order_id"], ["sent_at", "feed_id"]).withColumnRenamed("sent_at", "loaded_at")
     table, headers = warehouse.checkout("order_headers")

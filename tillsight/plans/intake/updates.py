@@ -27,7 +27,7 @@ from tillsight.operators.sales import SEGMENT_COLUMNS, SEGMENT_LABELS, sales_ord
 from tillsight.operators.scoring import with_personas, with_rfm_segments
 from tillsight.operators.skew import skew_join
 from tillsight.session import checkpointed
-from tillsight.sources import Source, Warehouse, open_source, open_target
+from tillsight.sources import Source, Warehouse, open_source, open_warehouse
 from tillsight.sources.versioned import VersionedTable
 
 DEFAULT_LOAD_ENDS = (datetime(2019, 7, 1), datetime(2019, 10, 1))
@@ -43,7 +43,7 @@ def stored_segments_merge(
     The change list is stored first, as ``segment_changes``, so that a stop cannot lose it.
     """
     tables = open_source(spark, source)
-    book, warehouse = tables.order_book(), open_target(tables, target)
+    book, warehouse = tables.order_book(), open_warehouse(tables, target)
     table, stored = warehouse.checkout("stored_segments")
 
     customers, _ = customer_base(assemble_features(customer_totals(book), product_ranges(book)))
@@ -97,7 +97,7 @@ def incremental_customer_totals(
     takes all the rest. A load writes only the customers it touches, and applying it again changes nothing.
     """
     tables = open_source(spark, source)
-    book, warehouse = tables.order_book(), open_target(tables, target)
+    book, warehouse = tables.order_book(), open_warehouse(tables, target)
     running = RunningTotals(
         warehouse.table("customer_totals"),
         warehouse.table("customer_totals_ledger"),
@@ -130,7 +130,7 @@ def late_order_rollup_update(
     """
     tables = open_source(spark, source)
     book, segments = tables.order_book_and("stored_segments")
-    rollup = open_target(tables, target).table("monthly_segment_rollup")
+    rollup = open_warehouse(tables, target).table("monthly_segment_rollup")
 
     if not has_batch(rollup, 1):
         _store_months(rollup, sales_orders(_loaded_before(book, first_load_end), segments, rules), set(), 1)

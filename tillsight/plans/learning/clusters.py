@@ -19,7 +19,7 @@ from tillsight.operators.facts import order_facts
 from tillsight.operators.quantiles import QUARTILES
 from tillsight.operators.scoring import RFM_METRICS
 from tillsight.session import checkpointed
-from tillsight.sources import Source, Warehouse, open_source, open_target
+from tillsight.sources import Source, Warehouse, open_source, open_warehouse
 
 DEFAULT_TRAINING_END = datetime(2019, 1, 1)
 
@@ -107,7 +107,7 @@ def loyalty_model_scoring(
     customers = checkpointed(only_shoppers(customers, book))
 
     learned = LoyaltyModel.fit(customers, "train_spend").to_table(customers, "train_spend")
-    model = LoyaltyModel.from_table(open_target(tables, target).replace("loyalty_model", learned))
+    model = LoyaltyModel.from_table(open_warehouse(tables, target).replace("loyalty_model", learned))
     return customers.withColumns(
         {
             "train_tier": model.tier(F.col("train_spend")),

@@ -11,7 +11,7 @@ from tillsight.operators.ordering import top_per_group
 from tillsight.operators.quantiles import exact_quantiles
 from tillsight.operators.sales import SEGMENT_COLUMNS, SEGMENT_LABELS
 from tillsight.operators.scoring import RFM_METRICS
-from tillsight.sources import Source, Warehouse, open_source, open_target
+from tillsight.sources import Source, Warehouse, open_source, open_warehouse
 
 # The random order of a stratum is cut into 2 ** DRAW_BITS equally likely lots that are ranked apart.
 DRAW_BITS = 12
@@ -36,7 +36,7 @@ def winback_export(
     rows = assemble_features(audience, favourites, channel_crosstab(book.headers)).selectExpr(
         "customer_id", *RFM_METRICS, "last_order", "product_id AS top_product_id", "channel_band"
     )
-    export = open_target(tables, target).table("winback_export", "csv")
+    export = open_warehouse(tables, target).table("winback_export", "csv")
     export.write(rows, part=F.col("channel_band"))
     return export.read()
 

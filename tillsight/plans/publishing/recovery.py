@@ -14,7 +14,7 @@ from tillsight.operators.rollups import GRAINS
 from tillsight.operators.snapshots import is_active
 from tillsight.plans.publishing.refresh import Refresh
 from tillsight.session import literal_table
-from tillsight.sources import Source, Warehouse, open_source, open_target
+from tillsight.sources import Source, Warehouse, open_source, open_warehouse
 
 EXTRACTS = ("profile", *GRAINS)
 
@@ -67,7 +67,7 @@ def refresh_restart(
     only what is stored, and should leave exactly one complete live snapshot of everything.
     """
     tables = open_source(spark, source)
-    warehouse = open_target(tables, target)
+    warehouse = open_warehouse(tables, target)
     with suppress(Stopped):
         Refresh(tables, _StoppingWarehouse(spark, warehouse.root, warehouse.fallback), scope, run_time, rules).run()
     stopped = live_extracts(warehouse, scope).selectExpr("'stopped' AS stage", "*")

@@ -20,7 +20,7 @@ from tillsight.operators.snapshots import (
 )
 from tillsight.plans.rollups.job import segment_rollups
 from tillsight.session import checkpointed
-from tillsight.sources import Source, Warehouse, open_source, open_target
+from tillsight.sources import Source, Warehouse, open_source, open_warehouse
 from tillsight.sources.warehouse import history_part
 
 
@@ -81,7 +81,7 @@ def snapshot_rollback(
     No row is removed, so running it again changes nothing; nor does it for a scope with a single snapshot.
     Returns the keys, segments and flag of every row of the history.
     """
-    table, history = open_target(open_source(spark, source), target).checkout("published_profiles")
+    table, history = open_warehouse(open_source(spark, source), target).checkout("published_profiles")
     in_scope = has_values(scope.widget)
     newest_two = history.where(in_scope).select("published_at").distinct().orderBy(F.desc("published_at")).take(2)
     if len(newest_two) == 2:
@@ -99,7 +99,7 @@ def snapshot_archive(
     The archive is written first and never takes a snapshot twice, so a stop at any point loses nothing.
     Returns where each snapshot is now, and its size.
     """
-    warehouse = open_target(open_source(spark, source), target)
+    warehouse = open_warehouse(open_source(spark, source), target)
     live, history = warehouse.checkout("published_profiles")
     archive = warehouse.table("archived_profiles")
 
@@ -133,7 +133,7 @@ def widget_status_update(
     Requests for unknown widgets are ignored. Of two requests at the same time, the higher ``change_id`` wins.
     """
     tables = open_source(spark, source)
-    table, widgets = open_target(tables, target).checkout("project_widgets")
+    table, widgets = open_warehouse(tables, target).checkout("project_widgets")
     requests = tables.read("widget_status_changes").dropna()
     latest = latest_per_key(requests, SCOPE_KEYS, ["changed_at", "change_id"]).drop("changed_at")
     updated = checkpointed(update_by_key(widgets.withColumn("old_status", F.col("status")), latest, SCOPE_KEYS))

@@ -16,7 +16,7 @@ from tillsight.operators.cleaning import exclude_employees
 from tillsight.operators.facts import ORDER_KEYS
 from tillsight.operators.rollups import GRAINS, ROLLUP_KEYS, distinct_cube, rollup_by_period
 from tillsight.operators.sales import reportable_order_totals, sales_lines, sales_orders
-from tillsight.sources import Source, Warehouse, open_source, open_target
+from tillsight.sources import Source, Warehouse, open_source, open_warehouse
 
 
 def regional_sales(tables: Source, rules: Rules) -> DataFrame:
@@ -51,7 +51,7 @@ def segment_sales_lines(
     book, segments, regions = tables.order_book_and("stored_segments", "region_details")
     lines = sales_lines(book, segments, rules, regions)
     dated = lines.select(*ORDER_KEYS, "amount", *ROLLUP_KEYS).withColumns(calendar_parts("order_date"))
-    return open_target(tables, target).replace("segment_sales_lines", dated)
+    return open_warehouse(tables, target).replace("segment_sales_lines", dated)
 
 
 def audit_counts(spark: SparkSession, source: str | Source, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -19,6 +19,7 @@ __all__ = [
     "Warehouse",
     "open_source",
     "open_target",
+    "open_warehouse",
 ]
 
 
@@ -27,11 +28,18 @@ def open_source(spark: SparkSession, source: str | Source) -> Source:
     return source if isinstance(source, Source) else ParquetSource(spark, str(source))
 
 
-def open_target(source: Source, target: str | Target | None) -> Target:
+def open_warehouse(source: Source, target: str | Warehouse | None) -> Warehouse:
     """Every job that writes takes its target ready-made or as a folder; without one it uses scratch space.
 
     Tables that a folder does not hold yet start from their state in ``source``, which is never changed.
     """
-    if isinstance(target, Target):
+    if isinstance(target, Warehouse):
         return target
+    if isinstance(target, Target):
+        raise TypeError("This job stores its tables in a folder and cannot write to a database")
     return Warehouse(source.spark, str(target or new_scratch_path(source.spark)), fallback=source)
+
+
+def open_target(source: Source, target: str | Target | None) -> Target:
+    """Like :func:`open_warehouse`, for the jobs that can also write to a database."""
+    return target if isinstance(target, Target) else open_warehouse(source, target)

@@ -23,6 +23,10 @@ class Source(ABC):
     def read(self, table: str) -> DataFrame:
         """All rows of ``table``. Raises ``SchemaError`` on a missing or mistyped column."""
 
+    def stream(self, table: str) -> DataFrame:
+        """``table`` as a stream of its present and future rows."""
+        raise NotImplementedError(f"{table} cannot be streamed: only tables that arrive as Parquet files can")
+
     def read_all(self, *tables: str) -> list[DataFrame]:
         """Open several tables side by side, since each has to list its files and look up its schema."""
         return concurrently(self.spark, *(partial(self.read, table) for table in tables))

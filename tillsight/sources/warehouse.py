@@ -34,6 +34,11 @@ class Warehouse(Target):
     def read(self, table: str) -> DataFrame:
         return self.checkout(table)[1]
 
+    def stream(self, table: str) -> DataFrame:
+        if self.fallback is None or self.table(table).exists:
+            return super().stream(table)
+        return self.fallback.stream(table)
+
     def checkout(self, name: str) -> tuple[VersionedTable, DataFrame]:
         """A table and its current rows. Writing to it fails if another run has changed it in between."""
         table = self.table(name)

@@ -9,7 +9,7 @@ from tillsight.functions.dates import local_time
 from tillsight.operators.cleaning import ORDER_COLUMNS, positive_lines, shopper_rows, valid_orders
 from tillsight.operators.incremental import BATCH_MARK, append_batch, has_batch
 from tillsight.operators.skew import HotKeys, skew_join
-from tillsight.sources import ParquetSource, Warehouse, open_source, open_target
+from tillsight.sources import Source, Warehouse, open_source, open_warehouse
 from tillsight.sources.versioned import VersionedTable
 from tillsight.streaming.runner import catch_up
 
@@ -22,14 +22,14 @@ ON_ARRIVAL, ADDED_LATER = "on_arrival", "added_later"
 
 
 def stream_order_intake(
-    spark: SparkSession, source: str | ParquetSource, target: str | Warehouse | None = None
+    spark: SparkSession, source: str | Source, target: str | Warehouse | None = None
 ) -> DataFrame:
     """Clean arriving order headers and append each to ``clean_orders`` once, however often or late it is sent.
 
     An order that is sent again with other values is a new row. Returns the whole table.
     """
     tables = open_source(spark, source)
-    warehouse = open_target(tables, target)
+    warehouse = open_warehouse(tables, target)
     arriving = valid_orders(tables.stream("order_headers")).select(*ORDER_COLUMNS)
     clean = shopper_rows(arriving, tables.header_book()).select(*ORDER_COLUMNS).dropDuplicates()
     path = f"{warehouse.root}/clean_orders"
@@ -38,7 +38,7 @@ def stream_order_intake(
 
 
 def stream_order_line_match(
-    spark: SparkSession, source: str | ParquetSource, target: str | Warehouse | None = None
+    spark: SparkSession, source: str | Source, target: str | Warehouse | None = None
 ) -> DataFrame:
     """Pair each arriving line with the headers of its order that were loaded within a day of it, or flag it.
 
@@ -46,7 +46,7 @@ def stream_order_line_match(
     day's unmatched lines for ever. So each batch is joined with the stored arrivals around its own load times.
     """
     tables = open_source(spark, source)
-    warehouse = open_target(tables, target)
+    warehouse = open_warehouse(tables, target)
     headers = tables.stream("order_headers").selectExpr("true AS is_header", "order_id", "customer_id", "loaded_at")
     lines = positive_lines(tables.stream("order_details"))
     lines = lines.selectExpr("false AS is_header", "order_id", "item_id", "amount", "loaded_at")

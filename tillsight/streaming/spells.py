@@ -10,13 +10,13 @@ from tillsight.functions.labels import fill_missing
 from tillsight.functions.money import money_sum
 from tillsight.operators.cleaning import only_shoppers, valid_orders
 from tillsight.operators.incremental import KeyedTable
-from tillsight.sources import ParquetSource, Warehouse, open_source, open_target
+from tillsight.sources import Source, Warehouse, open_source, open_warehouse
 from tillsight.streaming.runner import catch_up
 
 
 def stream_active_spells(
     spark: SparkSession,
-    source: str | ParquetSource,
+    source: str | Source,
     target: str | Warehouse | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
@@ -26,7 +26,7 @@ def stream_active_spells(
     A late order can bridge a pause and so join two stored spells.
     """
     tables = open_source(spark, source)
-    book, warehouse = tables.header_book(), open_target(tables, target)
+    book, warehouse = tables.header_book(), open_warehouse(tables, target)
     spells = KeyedTable(warehouse.table("active_spells"), ["customer_id"])
 
     def add_headers(headers: DataFrame, batch_no: int) -> None:

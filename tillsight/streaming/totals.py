@@ -12,19 +12,19 @@ from tillsight.operators.cleaning import narrowed_to, shopper_rows
 from tillsight.operators.facts import order_facts
 from tillsight.operators.incremental import RunningTotals
 from tillsight.operators.sales import sales_orders
-from tillsight.sources import ParquetSource, Warehouse, open_source, open_target
+from tillsight.sources import Source, Warehouse, open_source, open_warehouse
 from tillsight.streaming.runner import catch_up
 
 
 def stream_customer_rfm(
-    spark: SparkSession, source: str | ParquetSource, target: str | Warehouse | None = None
+    spark: SparkSession, source: str | Source, target: str | Warehouse | None = None
 ) -> DataFrame:
     """Keep each buyer's last order, frequency and monetary value current as order lines arrive.
 
     Recency changes for everyone with each new order, so it is not stored but worked out for the result.
     """
     tables = open_source(spark, source)
-    book, warehouse = tables.header_book(), open_target(tables, target)
+    book, warehouse = tables.header_book(), open_warehouse(tables, target)
     rfm = RunningTotals(
         warehouse.table("customer_rfm"),
         warehouse.table("customer_rfm_ledger"),
@@ -46,7 +46,7 @@ def stream_customer_rfm(
 
 def stream_weekly_rollup(
     spark: SparkSession,
-    source: str | ParquetSource,
+    source: str | Source,
     target: str | Warehouse | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
@@ -56,7 +56,7 @@ def stream_weekly_rollup(
     """
     tables = open_source(spark, source)
     book, segments = tables.order_book_and("stored_segments")
-    warehouse = open_target(tables, target)
+    warehouse = open_warehouse(tables, target)
     weeks = RunningTotals(
         warehouse.table("weekly_rollup"),
         warehouse.table("weekly_rollup_ledger"),
