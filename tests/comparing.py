@@ -49,9 +49,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def assert_scalable_plans(executions: list[dict]) -> None:
-    """No plan has a join without keys, row-by-row Python, or a window over a whole table."""
+    """No plan has a join without keys, Python on the executors, or a window over a whole table."""
     assert executions
     for execution in executions:
         plan = execution["physicalPlanDescription"]
-        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
         assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan)

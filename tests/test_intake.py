@@ -1,5 +1,7 @@
 """What the landing, validation and update jobs store, and that repeating them is safe."""
 
+from datetime import datetime
+
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
@@ -75,8 +77,9 @@ def test_a_second_segment_merge_finds_nothing_to_change(spark, messy_shop, wareh
 
 def test_a_load_writes_only_the_customers_it_touches(spark, late_shop, warehouse):
     intake.incremental_customer_totals(spark, late_shop, warehouse)
-    written = warehouse.read("customer_totals").select("batch_no", "customer_id", "frequency", "monetary").collect()
-    assert sorted(written) == [(1, 1, 1, 10), (1, 2, 1, 10), (3, 2, 1, 15), (3, 3, 1, 10)]
+    written = warehouse.table("customer_totals").read().select("batch_no", "customer_id", "frequency", "monetary")
+    assert sorted(written.collect()) == [(1, 1, 1, 10), (1, 2, 1, 10), (3, 2, 1, 15), (3, 3, 1, 10)]
+    assert sorted(row.monetary for row in warehouse.read("customer_totals").collect()) == [10, 10, 15]
 
 
 def test_loads_count_once_after_a_stop_and_when_applied_again(spark, messy_shop, warehouse, failing_write):
@@ -87,6 +90,20 @@ def test_loads_count_once_after_a_stop_and_when_applied_again(spark, messy_shop,
         assert_same_rows(found, run_sql(messy_shop, plain_sql("incremental_customer_totals")))
 
 
+@pytest.mark.parametrize(
+    ("job", "first_end"),
+    [
+        (intake.incremental_customer_totals, datetime(2019, 7, 1)),
+        (intake.late_order_rollup_update, datetime(2019, 12, 1)),
+    ],
+)
+def test_loads_can_be_applied_in_separate_runs(spark, late_shop, warehouse, job, first_end):
+    assert job(spark, late_shop, warehouse, load_ends=[first_end]).count() == 2
+    with pytest.raises(ValueError, match="must rise"):
+        job(spark, late_shop, warehouse, load_ends=[first_end, first_end])
+    assert_same_rows(job(spark, late_shop, warehouse), run_sql(late_shop, plain_sql(job.__name__)))
+
+
 def test_late_rows_rewrite_only_their_months_and_only_once(spark, late_shop, warehouse):
     for _ in range(2):
         found = intake.late_order_rollup_update(spark, late_shop, warehouse)

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, run_sql
 from tests.shops import add_file, line, messy_rows, write_tables
 from tillsight import streaming
-from tillsight.operators import incremental
 from tillsight.plain_sql import plain_sql
-from tillsight.sources import ParquetSource
+from tillsight.sources import ParquetSource, batches
 from tillsight.sources.versioned import VersionedTable
 
 # Each job, the tables that it reads as streams, and the last table that a batch writes, if it is a versioned one.
@@ -82,8 +81,8 @@ def test_a_header_in_a_later_file_lifts_the_flag_from_its_line(spark, tmp_path):
 
 
 def test_piled_up_changes_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "MAX_CHANGE_FOLDERS", 2)
-    counts = incremental.KeyedTable(VersionedTable(spark, str(tmp_path)), ["id"])
+    monkeypatch.setattr(batches, "MAX_CHANGE_FOLDERS", 2)
+    counts = batches.KeyedTable(VersionedTable(spark, str(tmp_path)), ["id"])
     for batch_no in range(4):
         changes = spark.range(batch_no, batch_no + 2).withColumn("n", F.lit(1))
         counts.merge(changes, batch_no, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))

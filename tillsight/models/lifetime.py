@@ -7,16 +7,17 @@ purchase, the first included. Spend per purchase follows the gamma-gamma model (
 
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.models.likelihood import log_gamma, maximise
-from tillsight.session import checkpointed, concurrently
+from tillsight.operators.skew import HotKeys, skew_join
+from tillsight.session import checkpointed, concurrently, measured
 
 DAYS_PER_YEAR = 365.25
-PERIODS_PER_YEAR = 4
+
+# Integration points on each side of a peak, and their distance before it is stretched towards the tails.
+NODES, NODE_STEP = 32, 0.25
 
 # What each half of the model needs to know; customers who agree in it are fitted as one weighted row.
 TIMING_COLUMNS = ["repeats", "active_days", "tenure_days"]
@@ -69,29 +70,57 @@ class LifetimeModel:
         purchases = F.col("repeats") + 1
         return self.p * (self.gamma + purchases * F.col("mean_spend")) / (self.p * purchases + self.q - 1)
 
-    def future_purchases(self, years: int, yearly_discount: float = 0.0) -> Column:
-        """The expected purchases in the coming years, each discounted from the middle of its quarter."""
-        r, alpha, a, b = self.r, self.alpha, self.a, self.b
-        ends = np.arange(1, years * PERIODS_PER_YEAR + 1) / PERIODS_PER_YEAR
-        factors = (1 + yearly_discount) ** -(ends - 0.5 / PERIODS_PER_YEAR)
-        days = ends * DAYS_PER_YEAR
-
-        @F.pandas_udf("double")
-        def if_active(repeats: pd.Series, tenure: pd.Series) -> pd.Series:
-            # The papers' hypergeometric function after Euler's transformation, which stays finite for
-            # customers with thousands of purchases, and with its pole at a = 1 divided out.
-            c, shift = a + b + repeats.to_numpy()[:, None], (a - 1) or 1e-12
-            z = days / (alpha + tenure.to_numpy()[:, None] + days)
-            term = series = (a + b - r) / c * z
-            n = 1
-            while np.abs(term).max(initial=0.0) > 1e-13:
-                term = term * (a + b - r + n) * (shift + n) / ((c + n) * (n + 1)) * z
-                series, n = series + term, n + 1
-            decay = shift * np.log1p(-z)
-            cumulative = c * (-np.expm1(decay) / shift - np.exp(decay) * series)
-            return pd.Series(np.maximum(np.diff(cumulative, prepend=0.0), 0.0) @ factors)
-
-        return self.active_probability() * if_active("repeats", "tenure_days")
+    def with_outlook(self, histories: DataFrame, years: int, yearly_discount: float = 0.0) -> DataFrame:
+        """Add ``active_probability``, ``expected_purchases``, ``expected_spend`` and ``future_value``.
+
+        The value covers the coming ``years``, each discounted from its middle.
+        """
+        keys = ["repeats", "tenure_days"]
+        outlooks = measured(self._purchases_if_active(histories.select(keys).distinct(), years))
+        active, spend, until = self.active_probability(), self.spend_per_purchase(), F.col("purchases_until")
+        discounted = sum(
+            (until[year + 1] - until[year]) / (1 + yearly_discount) ** (year + 0.5) for year in range(years)
+        )
+        return skew_join(histories, outlooks, keys, left_hot=HotKeys(histories, *keys)).select(
+            *histories.columns,
+            active.alias("active_probability"),
+            (active * until[years]).alias("expected_purchases"),
+            spend.alias("expected_spend"),
+            (active * discounted * spend).alias("future_value"),
+        )
+
+    def _purchases_if_active(self, cases: DataFrame, years: int) -> DataFrame:
+        """Add ``purchases_until``: what an active customer is expected to buy within 0, 1, 2 and more years.
+
+        For a known dropout chance that has a closed form. It is averaged over the chance's posterior numerically,
+        which unlike the papers' hypergeometric series is stable for any parameters.
+        """
+        x, node = F.col("repeats"), F.col("node") * NODE_STEP
+        survived = self.b + x + 1
+        width = F.least(F.sqrt(1 / self.a + 1 / survived), F.lit(1.0))
+        shift = width * F.sinh(node)
+        log_odds = F.log(self.a / survived) + shift
+        # The posterior density relative to its peak, times the width that the node stands for.
+        log_density = self.a * shift - (self.a + survived) * (_log1p_exp(log_odds) - F.log1p(self.a / survived))
+        nodes = cases.withColumn("node", F.explode(F.sequence(F.lit(-NODES), F.lit(NODES)))).withColumns(
+            {
+                "weight": F.exp(log_density) * F.cosh(node),
+                "dropout": F.greatest(F.exp(-_log1p_exp(-log_odds)), F.lit(1e-100)),
+            }
+        )
+
+        def within(days: float) -> Column:
+            exposure = F.col("dropout") * days / (self.alpha + F.col("tenure_days"))
+            purchases = -F.expm1(-(self.r + x) * F.log1p(exposure)) / F.col("dropout")
+            return F.sum(purchases * F.col("weight")) / F.sum("weight")
+
+        totals = F.array(F.lit(0.0), *(within(year * DAYS_PER_YEAR) for year in range(1, years + 1)))
+        return nodes.groupBy(cases.columns).agg(totals.alias("purchases_until"))
+
+
+def _log1p_exp(x: Column) -> Column:
+    """ln(1 + e^x) without overflow."""
+    return F.greatest(x, F.lit(0.0)) + F.log1p(F.exp(-F.abs(x)))
 
 
 def _log_odds_gone(r: Column, alpha: Column, a: Column, b: Column) -> Column:
@@ -103,8 +132,7 @@ def _timing_likelihood() -> Column:
     r, alpha, a, b, x = map(F.col, ("r", "alpha", "a", "b", "repeats"))
     rate = log_gamma(r + x) - log_gamma(r) + r * F.log(alpha) - (r + x) * F.log(alpha + F.col("tenure_days"))
     survival = log_gamma(a + b) + log_gamma(b + x + 1) - log_gamma(b) - log_gamma(a + b + x + 1)
-    gone = _log_odds_gone(r, alpha, a, b)
-    return rate + survival + F.greatest(gone, F.lit(0.0)) + F.log1p(F.exp(-F.abs(gone)))
+    return rate + survival + _log1p_exp(_log_odds_gone(r, alpha, a, b))
 
 
 def _spend_likelihood() -> Column:

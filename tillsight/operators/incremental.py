@@ -1,74 +1,13 @@
-"""Stored aggregates that are kept current batch by batch, for scheduled loads and for streams alike.
-
-Batches carry rising numbers. Every table records the last number that it took in, together with the data, so a
-batch that is delivered again, or that stopped halfway, is applied exactly once.
-"""
+"""Stored aggregates that are kept current batch by batch, for scheduled loads and for streams alike."""
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.session import measured
+from tillsight.sources.batches import KeyedTable, append_batch
 from tillsight.sources.versioned import VersionedTable
 
-BATCH_MARK = "batch"
-# A keyed table is rewritten in one piece when its changes have piled up to this many folders.
-MAX_CHANGE_FOLDERS = 16
-
-
-def has_batch(table: VersionedTable, batch_no: int) -> bool:
-    return table.marks.get(BATCH_MARK, -1) >= batch_no
-
-
-def append_batch(table: VersionedTable, rows: DataFrame, batch_no: int) -> DataFrame:
-    """Append ``rows`` as a part of their own unless that is done already, and return them as stored."""
-    if not has_batch(table, batch_no):
-        table.append(rows, str(batch_no), {BATCH_MARK: batch_no})
-    return table.read({str(batch_no)})
-
-
-class KeyedTable:
-    """A table in which each batch rewrites only the keys that it touches. A key may have a few rows."""
-
-    def __init__(self, table: VersionedTable, keys: Sequence[str]) -> None:
-        self.table = table
-        self.keys = list(keys)
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows of all keys, or of the keys that occur in ``only``."""
-        rows = self.table.read()
-        if only is not None:
-            rows = rows.join(only.select(self.keys).distinct(), self.keys, "semi")
-        if len(self.table.paths()) > 1:
-            latest = F.max("batch_no").over(Window.partitionBy(self.keys))
-            rows = rows.withColumn("is_current", F.col("batch_no") == latest).where("is_current")
-        return rows.drop("batch_no", "is_current")
-
-    def as_of(self, batch_no: int) -> DataFrame:
-        return KeyedTable(self.table.as_of(BATCH_MARK, batch_no), self.keys).read()
-
-    def merge(
-        self,
-        changes: DataFrame,
-        batch_no: int,
-        combine: Callable[[DataFrame], DataFrame],
-        touched: DataFrame | None = None,
-    ) -> None:
-        """Replace the rows of every key in ``changes`` by ``combine`` of its stored rows and its changes.
-
-        ``touched`` is a stored table with the same keys as ``changes``, if the caller has one.
-        """
-        if has_batch(self.table, batch_no):
-            return
-        rewrite_all = not 0 < len(self.table.paths()) < MAX_CHANGE_FOLDERS
-        if not rewrite_all and touched is None:
-            changes = touched = measured(changes)
-        if self.table.exists:
-            changes = changes.unionByName(self.read(None if rewrite_all else touched).select(changes.columns))
-        rows = combine(changes).withColumn("batch_no", F.lit(batch_no).cast("long"))
-        self.table.write(rows, keep=() if rewrite_all else self.table.parts, marks={BATCH_MARK: batch_no})
-
 
 class RunningTotals:
     """Sums, extremes and exact distinct counts per key over all batches so far.
@@ -93,12 +32,13 @@ class RunningTotals:
         self._distinct = distinct
 
     def add(self, batch: DataFrame, batch_no: int) -> None:
+        """Take in a batch. The totals are computed from its stored ledger entries, so a retry sees the same rows."""
         counted = list(self._distinct.values())
         sets = batch.groupingSets([[*self._keys, column] for column in counted], *self._keys, *counted)
-        entries = append_batch(self._ledger, sets.agg(*self._merged()), batch_no)
+        entries, earlier = append_batch(self._ledger, sets.agg(*self._merged()), batch_no)
 
         # The entries of any one counted column cover the whole batch, so the measures come from the first.
-        changes = self._mark_repeats(entries, batch_no).selectExpr(
+        changes = self._mark_repeats(entries, earlier).selectExpr(
             *self._keys,
             *(f"if({counted[0]} IS NULL, NULL, {name}) AS {name}" for name in self._measures),
             *(f"if(is_repeat OR {column} IS NULL, 0L, 1L) AS {name}" for name, column in self._distinct.items()),
@@ -109,13 +49,12 @@ class RunningTotals:
     def _merged(self) -> list[Column]:
         return [aggregate(F.col(name)).alias(name) for name, aggregate in self._measures.items()]
 
-    def _mark_repeats(self, entries: DataFrame, batch_no: int) -> DataFrame:
+    def _mark_repeats(self, entries: DataFrame, earlier: DataFrame | None) -> DataFrame:
         """Add ``is_repeat`` to a batch's ledger entries: whether an earlier batch had the same key and value."""
-        earlier = self._ledger.parts - {str(batch_no)}
-        if not earlier:
+        if earlier is None:
             return entries.withColumn("is_repeat", F.lit(False))
         entry = F.struct(*self._keys, *self._distinct.values()).alias("entry")
         # The semi join filters the ledger as it is scanned when the batch is small enough to broadcast.
-        repeats = self._ledger.read(earlier).select(entry).join(entries.select(entry), "entry", "semi").distinct()
+        repeats = earlier.select(entry).join(entries.select(entry), "entry", "semi").distinct()
         marked = entries.select("*", entry).join(repeats.withColumn("is_repeat", F.lit(True)), "entry", "left")
         return marked.drop("entry").fillna({"is_repeat": False})

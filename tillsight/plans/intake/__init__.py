@@ -2,7 +2,8 @@
 
 from tillsight.plans.intake.feed import order_feed_ingest, order_feed_upsert
 from tillsight.plans.intake.landing import order_validation, profile_fact_lines, source_landing
-from tillsight.plans.intake.updates import incremental_customer_totals, late_order_rollup_update, stored_segments_merge
+from tillsight.plans.intake.segments import stored_segments_merge
+from tillsight.plans.intake.updates import incremental_customer_totals, late_order_rollup_update
 
 __all__ = [
     "incremental_customer_totals",

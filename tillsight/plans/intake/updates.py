@@ -1,16 +1,21 @@
-"""Bringing stored results up to date as orders arrive, without starting from nothing each time."""
+"""Keeping stored results current load by load, without starting from nothing each time.
 
-from collections.abc import Sequence
+Headers and lines belong to a load by their own ``loaded_at``, so the two may arrive apart. Loads are given by their
+ends, oldest first. Those that the target has already taken in are skipped, so a schedule can pass the same list with
+one more end each time. A final ``None`` is a load of everything else, rows without a load time included.
+"""
+
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.config import DEFAULT_RULES, Rules
 from tillsight.functions.dates import local_time, month_start
-from tillsight.functions.labels import label_where
 from tillsight.functions.money import money_sum
 from tillsight.operators.cleaning import (
     OrderBook,
@@ -20,81 +25,29 @@ from tillsight.operators.cleaning import (
     product_lines,
     reportable_orders,
 )
-from tillsight.operators.customers import assemble_features, customer_base, customer_totals, product_ranges
 from tillsight.operators.facts import folded_facts
-from tillsight.operators.incremental import BATCH_MARK, RunningTotals, has_batch
-from tillsight.operators.sales import SEGMENT_COLUMNS, SEGMENT_LABELS, sales_orders
-from tillsight.operators.scoring import with_personas, with_rfm_segments
+from tillsight.operators.incremental import RunningTotals
+from tillsight.operators.rollups import sales_measures
+from tillsight.operators.sales import SEGMENT_LABELS, sales_orders
 from tillsight.operators.skew import skew_join
-from tillsight.session import checkpointed
 from tillsight.sources import Source, Warehouse, open_source, open_warehouse
+from tillsight.sources.batches import BATCH_MARK, has_batch
 from tillsight.sources.versioned import VersionedTable
 
-DEFAULT_LOAD_ENDS = (datetime(2019, 7, 1), datetime(2019, 10, 1))
-DEFAULT_FIRST_LOAD_END = datetime(2019, 12, 1)
-MONTHLY_CELL = ["month_start", *SEGMENT_LABELS]
-
-
-def stored_segments_merge(
-    spark: SparkSession, source: str | Source, target: str | Warehouse | None = None, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Replace the stored segments by those that follow from today's orders, and list what changed for whom.
-
-    The change list is stored first, as ``segment_changes``, so that a stop cannot lose it.
-    """
-    tables = open_source(spark, source)
-    book, warehouse = tables.order_book(), open_warehouse(tables, target)
-    table, stored = warehouse.checkout("stored_segments")
-
-    customers, _ = customer_base(assemble_features(customer_totals(book), product_ranges(book)))
-    fresh = with_personas(with_rfm_segments(customers), rules).select(*SEGMENT_COLUMNS)
-    old = stored.distinct().toDF("customer_id", "old_trait", "old_micro")
-    outcomes = [
-        (F.isnull("old_trait"), "inserted"),
-        (F.isnull("new_trait"), "deleted"),
-        (F.expr("old_trait != new_trait OR old_micro != new_micro"), "updated"),
-    ]
-    compared = old.join(fresh.toDF("customer_id", "new_trait", "new_micro"), "customer_id", "full")
-    compared = checkpointed(compared.withColumn("outcome", label_where(outcomes, "unchanged")))
-
-    warehouse.replace("segment_changes", compared.where("outcome != 'unchanged'"))
-    table.write(fresh)
-    return compared
-
-
-def _loaded_between(start: datetime | None, end: datetime | None) -> Column:
-    """Rows loaded from ``start`` to just before ``end``. Those without a load time come with the open end."""
-    loaded_at = F.col("loaded_at")
-    since = F.lit(True) if start is None else loaded_at >= local_time(start)
-    return since | loaded_at.isNull() if end is None else since & (loaded_at < local_time(end))
-
-
-def _loaded_before(book: OrderBook, end: datetime | None) -> OrderBook:
-    has_arrived = _loaded_between(None, end)
-    return replace(book, headers=book.headers.where(has_arrived), lines=book.lines.where(has_arrived))
-
-
-def _completed_facts(book: OrderBook, start: datetime | None, end: datetime | None) -> DataFrame:
-    """The facts that a load completes: both their rows have arrived by its end, and at least one came with it."""
-    book, is_new = _loaded_before(book, end), _loaded_between(start, end)
-    if start is not None:
-        new_headers, new_lines = (rows.where(is_new).select("order_id") for rows in (book.headers, book.lines))
-        book = narrowed_to(book, new_headers.union(new_lines))
-    headers = clean_orders(book, "order_id", "order_date", is_new.alias("has_new_header"))
-    lines = product_lines(book.lines).select("order_id", "product_id", "amount", is_new.alias("has_new_line"))
-    return folded_facts(headers, lines, book).where("has_new_header OR has_new_line")
+DEFAULT_TOTALS_LOADS = (datetime(2019, 7, 1), datetime(2019, 10, 1), None)
+DEFAULT_ROLLUP_LOADS = (datetime(2019, 12, 1), None)
 
 
 def incremental_customer_totals(
     spark: SparkSession,
     source: str | Source,
     target: str | Warehouse | None = None,
-    load_ends: Sequence[datetime] = DEFAULT_LOAD_ENDS,
+    load_ends: Sequence[datetime | None] = DEFAULT_TOTALS_LOADS,
 ) -> DataFrame:
     """Keep stored totals per customer current load by load, and return them as they stood after each.
 
-    Rows belong to a load by their own ``loaded_at``, so a header and its lines may arrive apart; a last load
-    takes all the rest. A load writes only the customers it touches, and applying it again changes nothing.
+    The totals are the first and last order, distinct orders and products, and revenue. A load writes only the
+    customers that it touches.
     """
     tables = open_source(spark, source)
     book, warehouse = tables.order_book(), open_warehouse(tables, target)
@@ -105,15 +58,16 @@ def incremental_customer_totals(
         measures={"first_order": F.min, "last_order": F.max, "monetary": money_sum},
         distinct={"frequency": "order_id", "product_range": "product_id"},
     )
-    states = []
-    for load_no, (start, end) in enumerate(zip([None, *load_ends], [*load_ends, None], strict=True), start=1):
-        if not has_batch(running.totals.table, load_no):
-            measures = ("order_date AS first_order", "order_date AS last_order", "amount AS monetary")
-            running.add(_completed_facts(book, start, end).selectExpr("*", *measures), load_no)
-        states.append(running.totals.as_of(load_no).withColumn("load_no", F.lit(load_no).cast("long")))
-    return reduce(DataFrame.unionByName, states).select(
-        "load_no", "customer_id", "first_order", "last_order", "frequency", "product_range", "monetary"
+    measures = ("order_date AS first_order", "order_date AS last_order", "amount AS monetary")
+    for load_no, start, end in _pending_loads(running.totals.table, load_ends):
+        running.add(_completed_facts(book, start, end).selectExpr("*", *measures), load_no)
+
+    columns = ("customer_id", "first_order", "last_order", "frequency", "product_range", "monetary")
+    states = (
+        running.totals.as_of(load_no).selectExpr(f"{load_no}L AS load_no", *columns)
+        for load_no in range(1, len(load_ends) + 1)
     )
+    return reduce(DataFrame.union, states)
 
 
 def late_order_rollup_update(
@@ -121,50 +75,69 @@ def late_order_rollup_update(
     source: str | Source,
     target: str | Warehouse | None = None,
     rules: Rules = DEFAULT_RULES,
-    first_load_end: datetime = DEFAULT_FIRST_LOAD_END,
+    load_ends: Sequence[datetime | None] = DEFAULT_ROLLUP_LOADS,
 ) -> DataFrame:
-    """Store a monthly segment rollup of the first load, then correct it for all rows that arrived later.
+    """Store a monthly segment rollup of the first load, and correct it for each later one, however late its rows.
 
-    Only the months that those rows belong to are computed and written again. Returns the corrected table, with
-    each cell's revenue from before.
+    Distinct counts cannot be patched, so a month with new rows is computed again as a whole; all other months stay
+    untouched. Returns the current table, with each cell's revenue from before the last load.
     """
     tables = open_source(spark, source)
     book, segments = tables.order_book_and("stored_segments")
     rollup = open_warehouse(tables, target).table("monthly_segment_rollup")
+    month, cell = month_start("order_date"), ["month_start", *SEGMENT_LABELS]
+
+    for load_no, start, end in _pending_loads(rollup, load_ends):
+        loaded, keep = _loaded_before(book, end), set()
+        if start is not None:
+            touched = _touched_months(loaded, _loaded_between(start, end), rules)
+            headers = loaded.headers.where(month.cast("string").isin(touched))
+            loaded, keep = replace(narrowed_to(loaded, headers), headers=headers), rollup.parts - touched
+        cells = sales_orders(loaded, segments, rules).withColumn("month_start", month).groupBy(cell)
+        by_month = cells.agg(*sales_measures()).repartition("month_start")
+        rollup.write(by_month, F.col("month_start"), keep, {BATCH_MARK: load_no})
 
-    if not has_batch(rollup, 1):
-        _store_months(rollup, sales_orders(_loaded_before(book, first_load_end), segments, rules), set(), 1)
-    if not has_batch(rollup, 2):
-        update_touched_months(rollup, book, segments, rules, _loaded_between(first_load_end, None), 2)
+    before = rollup.as_of(BATCH_MARK, len(load_ends) - 1).read() if len(load_ends) > 1 else rollup.read(parts=())
+    return rollup.read().join(before.selectExpr(*cell, "revenue AS previous_revenue"), cell, "left")
 
-    before = rollup.as_of(BATCH_MARK, 1).read().selectExpr(*MONTHLY_CELL, "revenue AS previous_revenue")
-    return rollup.read().join(before, MONTHLY_CELL, "left")
 
+def _pending_loads(table: VersionedTable, load_ends: Sequence[datetime | None]) -> Iterator[tuple]:
+    """The number, start and end of each load that ``table`` has not taken in yet."""
+    if any(start is None or (end is not None and end <= start) for start, end in pairwise(load_ends)):
+        raise ValueError("Load ends must rise, and only the last one may be open")
+    for load_no, (start, end) in enumerate(pairwise([None, *load_ends]), start=1):
+        if not has_batch(table, load_no):
+            yield load_no, start, end
 
-def update_touched_months(
-    rollup: VersionedTable, book: OrderBook, segments: DataFrame, rules: Rules, is_new: Column, load_no: int
-) -> None:
-    """Compute the months with new rows again. Distinct counts cannot be patched, so a month is redone whole."""
-    headers = reportable_orders(book.headers, rules).withColumn("month", month_start("order_date").cast("string"))
+
+def _loaded_between(start: datetime | None, end: datetime | None) -> Column:
+    """Rows loaded from ``start`` to just before ``end``. Those without a load time come with the open end."""
+    loaded_at = F.col("loaded_at")
+    since = F.lit(True) if start is None else loaded_at >= local_time(start)
+    return since | loaded_at.isNull() if end is None else since & (loaded_at < local_time(end))
+
+
+def _loaded_before(book: OrderBook, end: datetime | None) -> OrderBook:
+    has_arrived = _loaded_between(None, end)
+    return replace(book, headers=book.headers.where(has_arrived), lines=book.lines.where(has_arrived))
+
+
+def _completed_facts(book: OrderBook, start: datetime | None, end: datetime | None) -> DataFrame:
+    """The facts that a load completes: both their rows have arrived by its end, and at least one came with it."""
+    book, is_new = _loaded_before(book, end), _loaded_between(start, end)
+    if start is not None:
+        new_headers, new_lines = (rows.where(is_new).select("order_id") for rows in (book.headers, book.lines))
+        book = narrowed_to(book, new_headers.union(new_lines))
+    headers = clean_orders(book, "order_id", "order_date", is_new.alias("has_new_header"))
+    lines = product_lines(book.lines).select("order_id", "product_id", "amount", is_new.alias("has_new_line"))
+    return folded_facts(headers, lines, book).where("has_new_header OR has_new_line")
+
+
+def _touched_months(book: OrderBook, is_new: Column, rules: Rules) -> set[str]:
+    """The first days of the reported months that have a new header, or an order with a new line."""
+    headers = reportable_orders(book.headers, rules).withColumn("month", month_start("order_date"))
     amended = positive_lines(book.lines).where(is_new).select("order_id").distinct()
     orders = headers.select("order_id", "month")
     by_line = skew_join(orders, amended, "order_id", "semi", left_hot=book.hot_header_orders)
     touched = by_line.select("month").union(headers.where(is_new).select("month"))
-    months = {row.month for row in touched.distinct().collect()}
-
-    affected = headers.where(F.col("month").isin(months))
-    sales = sales_orders(replace(narrowed_to(book, affected), headers=affected), segments, rules)
-    _store_months(rollup, sales, rollup.parts - months, load_no)
-
-
-def _store_months(rollup: VersionedTable, sales: DataFrame, keep: set[str], load_no: int) -> None:
-    cells = (
-        sales.withColumn("month_start", month_start("order_date"))
-        .groupBy(MONTHLY_CELL)
-        .agg(
-            F.count_distinct("customer_id").alias("customers"),
-            F.count_distinct("order_id").alias("transactions"),
-            money_sum("amount").alias("revenue"),
-        )
-    )
-    rollup.write(cells.repartition("month_start"), F.col("month_start"), keep, {BATCH_MARK: load_no})
+    return {row.month.isoformat() for row in touched.distinct().collect()}

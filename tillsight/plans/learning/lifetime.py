@@ -26,15 +26,7 @@ def probabilistic_lifetime_value(
     customers = checkpointed(days.groupBy("customer_id").agg(*_summary(F.lit(True))))
     (end,) = customers.agg(F.max("last_day")).first()
     past = _as_of(customers, end)
-    model = LifetimeModel.fit(past)
-    return past.withColumns(
-        {
-            "active_probability": model.active_probability(),
-            "expected_purchases": model.future_purchases(years),
-            "expected_spend": model.spend_per_purchase(),
-            "future_value": model.future_purchases(years, yearly_discount) * model.spend_per_purchase(),
-        }
-    )
+    return LifetimeModel.fit(past).with_outlook(past, years, yearly_discount)
 
 
 def lifetime_value_backtest(
@@ -54,16 +46,16 @@ def lifetime_value_backtest(
         F.sum(F.when(~is_past, F.col("amount"))).alias("revenue"),
     )
     past = _as_of(checkpointed(customers.where("repeats >= 0")), start)
-    model = LifetimeModel.fit(past)
     return (
-        past.withColumn("expected", model.future_purchases(years=1))
+        LifetimeModel.fit(past)
+        .with_outlook(past, years=1)
         .groupBy(F.least("repeats", F.lit(top_group)).alias("earlier_repeats"))
         .agg(
             F.count("*").alias("customers"),
             F.sum("purchases").alias("actual_purchases"),
-            F.sum("expected").alias("expected_purchases"),
+            F.sum("expected_purchases").alias("expected_purchases"),
             money_sum("revenue").alias("actual_revenue"),
-            F.sum(F.col("expected") * model.spend_per_purchase()).alias("expected_revenue"),
+            F.sum("future_value").alias("expected_revenue"),
         )
     )
 

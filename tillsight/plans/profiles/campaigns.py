@@ -1,5 +1,7 @@
 """Audiences for marketing campaigns."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from tillsight.operators.ordering import top_per_group
 from tillsight.operators.quantiles import exact_quantiles
 from tillsight.operators.sales import SEGMENT_COLUMNS, SEGMENT_LABELS
 from tillsight.operators.scoring import RFM_METRICS
+from tillsight.operators.skew import skew_join
+from tillsight.session import measured
 from tillsight.sources import Source, Warehouse, open_source, open_warehouse
 
 # The random order of a stratum is cut into 2 ** DRAW_BITS equally likely lots that are ranked apart.
@@ -29,11 +33,14 @@ def winback_export(
     book = tables.order_book()
     customers, _ = customer_base(customer_totals(book))
     (top_quarter,) = exact_quantiles(customers, "monetary", [0.75]).get((), [None])
-    audience = customers.where(
-        (recency_band(F.col("recency"), rules) == "Dormant") & (F.col("monetary") > top_quarter)
-    )
-    favourites = top_per_group(customer_products(book), ["customer_id"], [F.desc("amount"), "product_id"], 1)
-    rows = assemble_features(audience, favourites, channel_crosstab(book.headers)).selectExpr(
+    is_dormant = recency_band(F.col("recency"), rules) == "Dormant"
+    audience = measured(customers.where(is_dormant & (F.col("monetary") > top_quarter)))
+
+    # Only the audience's own orders are taken down to the level of products.
+    theirs = skew_join(book.headers, audience.select("customer_id"), "customer_id", "semi", left_hot=book.hot_customers)
+    products = customer_products(replace(book, headers=theirs))
+    favourites = top_per_group(products, ["customer_id"], [F.desc("amount"), "product_id"], 1)
+    rows = assemble_features(audience, favourites, channel_crosstab(theirs)).selectExpr(
         "customer_id", *RFM_METRICS, "last_order", "product_id AS top_product_id", "channel_band"
     )
     export = open_warehouse(tables, target).table("winback_export", "csv")

@@ -90,11 +90,13 @@ def year_end_rfm_backfill(spark: SparkSession, source: str | Source) -> DataFram
     )
     customer_years = checkpointed(only_shoppers(customer_years, book))
 
+    # One row per year, with the time that recency runs to.
     anchors = customer_years.groupBy("year").agg(F.max("last_order")).collect()
     year_ends = literal_table(spark, anchors, "as_of_year long, anchor timestamp_ntz")
-    last_year = max((year for year, _ in anchors), default=0)
+    years = F.lit([year for year, _ in anchors]).cast("array<long>")
     standings = (
-        customer_years.withColumn("as_of_year", F.explode(F.sequence("year", F.lit(last_year))))
+        customer_years.withColumn("as_of_year", F.explode(years))
+        .where("year <= as_of_year")
         .join(F.broadcast(year_ends), "as_of_year")
         .groupBy("as_of_year", "customer_id")
         .agg(

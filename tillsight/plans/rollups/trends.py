@@ -8,6 +8,7 @@ from tillsight.functions.dates import calendar_year, local_date, local_time, mon
 from tillsight.functions.labels import fill_missing, has_values
 from tillsight.functions.money import MONEY_TOTAL, money_sum, money_total, ratio
 from tillsight.operators.cleaning import shopper_rows
+from tillsight.operators.rollups import sales_measures
 from tillsight.operators.sales import reportable_order_totals
 from tillsight.operators.skew import HotKeys, skew_join
 from tillsight.operators.snapshots import snapshot_sequence
@@ -106,11 +107,7 @@ def point_in_time_segment_revenue(
     return labelled.groupBy(
         calendar_year("order_date").alias("order_year"),
         fill_missing("trait_segment", UNPROFILED).alias("trait_segment"),
-    ).agg(
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("order_id").alias("transactions"),
-        money_sum("amount").alias("revenue"),
-    )
+    ).agg(*sales_measures())
 
 
 def _with_current_snapshot(orders: DataFrame, history: DataFrame, headers: DataFrame, rules: Rules) -> DataFrame:

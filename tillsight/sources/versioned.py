@@ -9,6 +9,7 @@ import json
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +37,7 @@ class Version:
     # Data folders and the part of the table that each belongs to.
     folders: dict[str, str] = field(default_factory=dict)
     # Progress notes of the writers, stored with the data so that a restarted job can tell what is done.
-    marks: dict[str, int | str] = field(default_factory=dict)
+    marks: dict[str, Any] = field(default_factory=dict)
 
 
 class VersionedTable:
@@ -57,7 +58,7 @@ class VersionedTable:
         return self._current.number > 0
 
     @property
-    def marks(self) -> Mapping[str, int | str]:
+    def marks(self) -> Mapping[str, Any]:
         return self._current.marks
 
     @property
@@ -89,7 +90,7 @@ class VersionedTable:
         rows: DataFrame,
         part: Column | str = MAIN_PART,
         keep: Collection[str] = (),
-        marks: Mapping[str, int | str] | None = None,
+        marks: Mapping[str, Any] | None = None,
     ) -> None:
         """Make ``rows``, together with the earlier rows of the parts in ``keep``, the next version.
 
@@ -109,7 +110,7 @@ class VersionedTable:
         self._current = version
 
     def append(
-        self, rows: DataFrame, part: Column | str = MAIN_PART, marks: Mapping[str, int | str] | None = None
+        self, rows: DataFrame, part: Column | str = MAIN_PART, marks: Mapping[str, Any] | None = None
     ) -> None:
         self.write(rows, part, self.parts, marks)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.labels import has_values
 from tillsight.operators.snapshots import INACTIVE, supersede_snapshot
 from tillsight.sources.base import Source, Target
+from tillsight.sources.batches import KEYS_MARK, KeyedTable
 from tillsight.sources.versioned import VersionedTable
 
 SUPERSEDED_PART, LIVE_PART = "superseded", "live"
@@ -42,7 +43,11 @@ class Warehouse(Target):
     def checkout(self, name: str) -> tuple[VersionedTable, DataFrame]:
         """A table and its current rows. Writing to it fails if another run has changed it in between."""
         table = self.table(name)
-        return table, table.read() if table.exists or self.fallback is None else self.fallback.read(name)
+        if self.fallback and not table.exists:
+            return table, self.fallback.read(name)
+        if KEYS_MARK in table.marks:
+            return table, KeyedTable(table, table.marks[KEYS_MARK]).read()
+        return table, table.read()
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         stored = self.table(table)

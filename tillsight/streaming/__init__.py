@@ -4,7 +4,8 @@ Each run catches up with the new files and stops; run it again with the same tar
 more than a year late, so no job has a watermark, and no result depends on how the stream is cut into batches.
 """
 
-from tillsight.streaming.intake import stream_order_intake, stream_order_line_match
+from tillsight.streaming.intake import stream_order_intake
+from tillsight.streaming.matching import stream_order_line_match
 from tillsight.streaming.spells import stream_active_spells
 from tillsight.streaming.totals import stream_customer_rfm, stream_weekly_rollup
 

@@ -1,32 +1,19 @@
-"""Taking in order headers and lines as they arrive."""
-
-from datetime import timedelta
+"""Taking in order headers as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillsight.functions.dates import local_time
-from tillsight.operators.cleaning import ORDER_COLUMNS, positive_lines, shopper_rows, valid_orders
-from tillsight.operators.incremental import BATCH_MARK, append_batch, has_batch
-from tillsight.operators.skew import HotKeys, skew_join
+from tillsight.operators.cleaning import ORDER_COLUMNS, shopper_rows, valid_orders
 from tillsight.sources import Source, Warehouse, open_source, open_warehouse
-from tillsight.sources.versioned import VersionedTable
 from tillsight.streaming.runner import catch_up
 
-MATCH_WINDOW = timedelta(hours=24)
-LINE_COLUMNS = ("order_id", "item_id", "amount", "line_loaded_at")
-HEADER_COLUMNS = ("customer_id", "header_loaded_at")
-
-# Parts of the match table: what was known when a line arrived, and matches that a later header added.
-ON_ARRIVAL, ADDED_LATER = "on_arrival", "added_later"
-
 
 def stream_order_intake(
     spark: SparkSession, source: str | Source, target: str | Warehouse | None = None
 ) -> DataFrame:
     """Clean arriving order headers and append each to ``clean_orders`` once, however often or late it is sent.
 
-    An order that is sent again with other values is a new row. Returns the whole table.
+    An order that is sent again with other values is a new row. The table is written by Spark's own file sink, so
+    ``spark.read.parquet`` on its folder sees whole batches only. Returns all of it.
     """
     tables = open_source(spark, source)
     warehouse = open_warehouse(tables, target)
@@ -35,97 +22,3 @@ def stream_order_intake(
     path = f"{warehouse.root}/clean_orders"
     catch_up(clean.writeStream.format("parquet").option("path", path), warehouse, "clean_orders")
     return spark.read.schema(clean.schema).parquet(path)
-
-
-def stream_order_line_match(
-    spark: SparkSession, source: str | Source, target: str | Warehouse | None = None
-) -> DataFrame:
-    """Pair each arriving line with the headers of its order that were loaded within a day of it, or flag it.
-
-    A watermarked stream-to-stream join would drop rows from files that come out of order, and hold back the last
-    day's unmatched lines for ever. So each batch is joined with the stored arrivals around its own load times.
-    """
-    tables = open_source(spark, source)
-    warehouse = open_warehouse(tables, target)
-    headers = tables.stream("order_headers").selectExpr("true AS is_header", "order_id", "customer_id", "loaded_at")
-    lines = positive_lines(tables.stream("order_details"))
-    lines = lines.selectExpr("false AS is_header", "order_id", "item_id", "amount", "loaded_at")
-    arriving = headers.unionByName(lines, allowMissingColumns=True).where("loaded_at IS NOT NULL")
-
-    arrivals, matches = warehouse.table("order_arrivals"), warehouse.table("order_line_matches")
-    writer = arriving.writeStream.foreachBatch(lambda batch, batch_no: _match_batch(arrivals, matches, batch, batch_no))
-    catch_up(writer, warehouse, "order_line_matches")
-    return current_matches(matches)
-
-
-def current_matches(matches: VersionedTable) -> DataFrame:
-    """The appended results, less the flags of lines whose header turned up in a later batch."""
-    rows = matches.read().drop("found")
-    if ADDED_LATER not in matches.parts:
-        return rows
-    keys = ["order_id", "line_loaded_at"]
-    flagged, settled = rows.where("NOT is_matched"), matches.read({ADDED_LATER}).select(keys).distinct()
-    still_open = skew_join(flagged, settled, keys, "anti", left_hot=HotKeys(flagged, "order_id"))
-    return rows.where("is_matched").unionByName(still_open)
-
-
-def _match_batch(arrivals: VersionedTable, matches: VersionedTable, batch: DataFrame, batch_no: int) -> None:
-    if has_batch(matches, batch_no):
-        return
-    new = append_batch(arrivals, batch, batch_no)
-    new_lines, new_headers = _sides(new)
-    headers, added_later = new_headers, []
-    if earlier := arrivals.parts - {str(batch_no)}:
-        first, last = map(local_time, new.agg(F.min("loaded_at"), F.max("loaded_at")).first())
-        nearby = arrivals.read(earlier).where(F.col("loaded_at").between(first - MATCH_WINDOW, last + MATCH_WINDOW))
-        old_lines, old_headers = _sides(nearby)
-        headers = new_headers.unionByName(old_headers)
-        added_later = [_pairs(old_lines, new_headers).withColumn("found", F.lit(ADDED_LATER))]
-
-    results = _pairs(new_lines, headers).unionByName(_unmatched(new_lines, headers), allowMissingColumns=True)
-    results = results.withColumn("found", F.lit(ON_ARRIVAL))
-    for rows in added_later:
-        results = results.unionByName(rows)
-    matches.append(results, F.col("found"), {BATCH_MARK: batch_no})
-
-
-def _sides(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lines under their load ``day``, and the headers under each day whose lines they could match.
-
-    With the day in the join key, an order id that is used over and over does not meet its whole history.
-    """
-    day = "to_date(loaded_at)"
-    lines = arrivals.where("NOT is_header").selectExpr(
-        "order_id", "item_id", "amount", "loaded_at AS line_loaded_at", f"{day} AS day"
-    )
-    headers = arrivals.where("is_header AND order_id IS NOT NULL").selectExpr(
-        "order_id",
-        "customer_id",
-        "loaded_at AS header_loaded_at",
-        f"explode(array({day} - 1, {day}, {day} + 1)) AS day",
-    )
-    return lines, headers
-
-
-def _pairs(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    hot_lines, hot_headers = HotKeys(lines, "order_id"), HotKeys(headers, "order_id")
-    return (
-        skew_join(lines, headers, ["order_id", "day"], left_hot=hot_lines, right_hot=hot_headers)
-        .where(F.abs(F.col("line_loaded_at") - F.col("header_loaded_at")) <= MATCH_WINDOW)
-        .selectExpr(*LINE_COLUMNS, "true AS is_matched", *HEADER_COLUMNS)
-    )
-
-
-def _unmatched(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The lines without a match. Only the nearest header on either side of a line's day can decide that."""
-    loaded_at, line_loaded_at = F.col("header_loaded_at"), F.col("line_loaded_at")
-    reach = headers.groupBy("order_id", "day").agg(
-        (F.max(F.when(F.to_date(loaded_at) <= F.col("day"), loaded_at)) + MATCH_WINDOW).alias("covered_until"),
-        (F.min(F.when(F.to_date(loaded_at) >= F.col("day"), loaded_at)) - MATCH_WINDOW).alias("covered_from"),
-    )
-    is_covered = (line_loaded_at <= F.col("covered_until")) | (line_loaded_at >= F.col("covered_from"))
-    return (
-        skew_join(lines, reach, ["order_id", "day"], "left", left_hot=HotKeys(lines, "order_id"))
-        .where(~is_covered.eqNullSafe(True))
-        .selectExpr(*LINE_COLUMNS, "false AS is_matched")
-    )

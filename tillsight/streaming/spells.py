@@ -9,8 +9,8 @@ from tillsight.functions.dates import elapsed_days
 from tillsight.functions.labels import fill_missing
 from tillsight.functions.money import money_sum
 from tillsight.operators.cleaning import only_shoppers, valid_orders
-from tillsight.operators.incremental import KeyedTable
 from tillsight.sources import Source, Warehouse, open_source, open_warehouse
+from tillsight.sources.batches import KeyedTable
 from tillsight.streaming.runner import catch_up
 
 
