@@ -9,7 +9,6 @@ values and not on their number, every pass combines on the map side, and repeate
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from decimal import Decimal
-from fractions import Fraction
 from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame
@@ -39,8 +38,8 @@ class Bucket(NamedTuple):
     band: int
 
     @property
-    def mean(self) -> Fraction:
-        return min(max(Fraction(self.total) / self.size, Fraction(self.low)), Fraction(self.high))
+    def mean(self) -> float:
+        return min(max(float(self.total / self.size), float(self.low)), float(self.high))
 
 
 class Histogram:
