@@ -25,6 +25,7 @@ def evaluate(spark):
     return run
 
 
+# Input types and expected results per function. The malformed texts are made up for the test.
 CASES = {
     bands.frequency_band: ("long", {None: None, 0: None, 1: "Oneoff", 2: "Occasional", 4: "Occasional", 5: "Regular"}),
     bands.range_band: (

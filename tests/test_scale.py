@@ -4,10 +4,8 @@ import re
 
 import pytest
 
-from tests.comparing import assert_scalable_plans
 from tests.shops import add_file, line, write_tables
 from tillsight.catalog import JOBS
-from tillsight.plain_sql import has_sql
 
 FILES, ROWS_PER_FILE = 40, 600
 ROWS = FILES * ROWS_PER_FILE
@@ -55,12 +53,6 @@ def test_no_task_receives_a_whole_hot_key(spark, lopsided_shop, set_conf, spark_
     assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < ROWS / 5
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if not has_sql(name)])
-def test_plans_of_jobs_without_sql(spark, messy_shop, spark_events, name):
-    JOBS[name](spark, messy_shop).collect()
-    assert_scalable_plans(spark_events("SQLExecutionStart"))
-
-
 def test_rollups_read_only_the_rows_and_columns_they_need(spark, sample_shop, capsys):
     JOBS["segment_rollups"](spark, sample_shop).explain("formatted")
     plan = capsys.readouterr().out

@@ -106,9 +106,11 @@ def _salted(rows: DataFrame, columns: Sequence[str], salts: Mapping[int, int], r
         return f"{key} IN ({', '.join(f'{value}L' for value in hashes)})"
 
     count = f"map({', '.join(f'{value}L, {number}' for value, number in salts.items())})[{key}]"
+    spread = salts.keys() - repeated
     # A retried task has to salt its rows as before, so the salt is a hash and not a random number. The partition
     # number in it separates exact copies of a row.
-    rows = rows.selectExpr("*", f"if({is_among(salts)}, pmod(hash(spark_partition_id(), *), {count}), 0) AS _salt")
+    salt = f"if({is_among(spread)}, pmod(hash(spark_partition_id(), *), {count}), 0)" if spread else "0"
+    rows = rows.selectExpr("*", f"{salt} AS _salt")
     if not repeated:
         return rows
     own_salts = F.expr(f"if({is_among(repeated)}, sequence(0, {count} - 1), array(_salt))")

@@ -1,11 +1,12 @@
 """Landing, validating and merging incoming orders, and updating what is stored from them."""
 
 from tillsight.plans.intake.feed import order_feed_ingest, order_feed_upsert
-from tillsight.plans.intake.landing import order_validation, profile_fact_lines, source_landing
+from tillsight.plans.intake.landing import customer_orders, order_validation, profile_fact_lines, source_landing
 from tillsight.plans.intake.segments import stored_segments_merge
 from tillsight.plans.intake.updates import incremental_customer_totals, late_order_rollup_update
 
 __all__ = [
+    "customer_orders",
     "incremental_customer_totals",
     "late_order_rollup_update",
     "order_feed_ingest",

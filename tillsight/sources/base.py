@@ -7,7 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators.cleaning import OrderBook
+from tillsight.operators.cleaning import ORDER_COLUMNS, OrderBook
+from tillsight.operators.skew import HotKeys, skew_join
 from tillsight.session import concurrently
 
 BOOK_TABLES = ("customer_details", "employee_details", "order_headers", "order_details")
@@ -23,6 +24,10 @@ class Source(ABC):
     def read(self, table: str) -> DataFrame:
         """All rows of ``table``. Raises ``SchemaError`` on a missing or mistyped column."""
 
+    @abstractmethod
+    def has(self, table: str) -> bool:
+        """Whether ``table`` exists here."""
+
     def stream(self, table: str) -> DataFrame:
         """``table`` as a stream of its present and future rows."""
         raise NotImplementedError(f"{table} cannot be streamed: only tables that arrive as Parquet files can")
@@ -44,6 +49,13 @@ class Source(ABC):
         """An order book without lines, for jobs that look at order headers only."""
         return OrderBook(*self.read_all(*BOOK_TABLES[:-1]))
 
+    def customer_orders(self) -> DataFrame:
+        """The raw order headers of known customers, with their state."""
+        customers, headers = self.read_all("customer_details", "order_headers")
+        hot = HotKeys(headers, "customer_id")
+        joined = skew_join(headers.select(*ORDER_COLUMNS), customers, "customer_id", left_hot=hot)
+        return joined.select(*ORDER_COLUMNS, "state")
+
 
 class Target(Source):
     """A source that a refresh can write to. Every method changes its table wholly or not at all."""
@@ -54,7 +66,7 @@ class Target(Source):
 
     @abstractmethod
     def publish(self, table: str, snapshot: DataFrame, scope: Mapping[str, str], run_time: datetime) -> None:
-        """Deactivate the rows of ``scope`` in the history ``table`` and add ``snapshot`` to it."""
+        """Deactivate the rows of ``scope`` in the history ``table``, which may be new, and add ``snapshot``."""
 
     @abstractmethod
     def is_published(self, table: str, scope: Mapping[str, str], run_time: datetime) -> bool:

@@ -17,12 +17,13 @@ class Folder:
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def list(self, subfolder: str) -> list[str]:
+    def exists(self, name: str) -> bool:
+        return self._file_system.exists(self._resolve(name))
+
+    def names_in(self, subfolder: str) -> list[str]:
         """The sorted names in ``subfolder``; none if it does not exist."""
-        path = self._resolve(subfolder)
-        if not self._file_system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(path))
+        entries = self._file_system.listStatus(self._resolve(subfolder)) if self.exists(subfolder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._resolve(name))
@@ -39,5 +40,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._file_system.exists(final) or not self._file_system.rename(draft, final):
+        if self.exists(name) or not self._file_system.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name}")

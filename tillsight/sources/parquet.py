@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.sources.base import Source
+from tillsight.sources.files import Folder
 from tillsight.sources.layout import Layout, StoredAs
 
 
@@ -23,6 +24,10 @@ class ParquetSource(Source):
     def read(self, table: str) -> DataFrame:
         return self.layout.assemble(table, self._scan)
 
+    def has(self, table: str) -> bool:
+        folder = Folder(self.spark, self.folder)
+        return any(folder.exists(f"{stored.name}.parquet") for stored in self.layout[table])
+
     def stream(self, table: str) -> DataFrame:
         """``table`` as a stream that delivers every file once, those added later included."""
         return self.layout.assemble(table, self._watch)

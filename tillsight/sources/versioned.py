@@ -50,7 +50,7 @@ class VersionedTable:
         self.spark = spark
         self._root = Folder(spark, path)
         self._format = file_format
-        names = (name for name in self._root.list("versions") if name.endswith(".json"))
+        names = (name for name in self._root.names_in("versions") if name.endswith(".json"))
         self._current = self._version(max((int(name.removesuffix(".json")) for name in names), default=0))
 
     @property
@@ -122,7 +122,7 @@ class VersionedTable:
             rows.write.options(**options).save(path, self._format)
             return {folder: part}
         rows.withColumn("part", part).write.options(**options).save(path, self._format, partitionBy="part")
-        names = (name for name in self._root.list(folder) if name.startswith("part="))
+        names = (name for name in self._root.names_in(folder) if name.startswith("part="))
         return {f"{folder}/{name}": unquote(name.removeprefix("part=")) for name in names}
 
     def _version(self, number: int) -> Version:

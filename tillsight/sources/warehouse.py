@@ -35,6 +35,9 @@ class Warehouse(Target):
     def read(self, table: str) -> DataFrame:
         return self.checkout(table)[1]
 
+    def has(self, table: str) -> bool:
+        return self.table(table).exists or (self.fallback is not None and self.fallback.has(table))
+
     def stream(self, table: str) -> DataFrame:
         if self.fallback is None or self.table(table).exists:
             return super().stream(table)
@@ -55,9 +58,11 @@ class Warehouse(Target):
         return stored.read()
 
     def publish(self, table: str, snapshot: DataFrame, scope: Mapping[str, str], run_time: datetime) -> None:
-        history, rows = self.checkout(table)
+        history = self.table(table)
         if history.exists:
             rows = history.read(history.parts - {SUPERSEDED_PART})
+        else:
+            rows = self.read(table) if self.has(table) else snapshot.where("false")
         history.write(
             supersede_snapshot(rows, snapshot, scope),
             part=history_part(),
@@ -69,8 +74,9 @@ class Warehouse(Target):
         return self.table(table).marks.get(_scope_mark(scope)) == run_time.isoformat()
 
     def set_status(self, widget: Mapping[str, str], status: str) -> None:
-        table, widgets = self.checkout("project_widgets")
-        table.write(widgets.withColumn("status", F.when(has_values(widget), status).otherwise(F.col("status"))))
+        if self.has("project_widgets"):
+            table, widgets = self.checkout("project_widgets")
+            table.write(widgets.withColumn("status", F.when(has_values(widget), status).otherwise(F.col("status"))))
 
 
 def _scope_mark(scope: Mapping[str, str]) -> str:
