@@ -1,8 +1,8 @@
 import pytest
 
 from tests.shops import WIDGET, worked_example, write_tables
-from tillsight.catalog import JOBS
 from tillsight.cli import main
+from tillsight.jobs import JOBS
 from tillsight.sources import Warehouse
 
 

@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from tests.comparing import assert_same_rows, run_sql
 from tests.shops import add_file, line, write_tables
-from tillsight.catalog import JOBS
+from tillsight.jobs import JOBS
+from tillsight.plain_sql import plain_sql
+from tillsight.sources import CatalogSource, ParquetSource
+from tillsight.sources.base import BOOK_TABLES
 
 FILES, ROWS_PER_FILE = 40, 600
 ROWS = FILES * ROWS_PER_FILE
@@ -60,3 +64,18 @@ def test_rollups_read_only_the_rows_and_columns_they_need(spark, sample_shop, ca
     assert re.search(r"PushedFilters: .*GreaterThan\(total_computed,0", plan)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(order_date,2015-01-01", plan)
     assert plan.count("order_details.parquet") == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_tables_bucketed_by_order_are_not_shuffled_by_it(spark, sample_shop, capsys):
+    spark.sql("CREATE NAMESPACE bucketed")
+    for name in BOOK_TABLES:
+        writer = ParquetSource(spark, sample_shop).read(name).write
+        (writer.bucketBy(4, "order_id") if name.startswith("order") else writer).saveAsTable(f"bucketed.{name}")
+    source = CatalogSource(spark, "bucketed")
+    assert source.has("order_headers") and not source.has("order_feed")
+
+    result = JOBS["population_stats"](spark, source)
+    result.explain()
+    assert not re.search(r"Exchange hashpartitioning\(.*order_id", capsys.readouterr().out)
+    assert_same_rows(result, run_sql(sample_shop, plain_sql("population_stats")))

@@ -10,10 +10,10 @@ from string import Template
 
 from pyspark.sql import SparkSession
 
-from tillsight.catalog import JOBS
 from tillsight.config import DEFAULT_SCOPE, Rules, Scope
+from tillsight.jobs import JOBS
 from tillsight.session import build_session
-from tillsight.sources import Database, Layout, ParquetSource, Source, Warehouse
+from tillsight.sources import CatalogSource, Database, Layout, ParquetSource, Source, Warehouse
 
 # How an option is parsed, by the type of the job's default for it.
 PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int, float: float, str: str}
@@ -49,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    command.add_argument("--source", required=True, help="folder of Parquet tables, or a JDBC URL")
+    command.add_argument("--source", required=True, help="folder of Parquet tables, catalog:NAMESPACE or a JDBC URL")
     command.add_argument("--overlay", help="target folder of earlier jobs, whose tables replace the source's")
     command.add_argument("--settings", help="TOML file with the sections rules, source and target")
     command.add_argument("--output", help="new folder to write the result to, instead of showing its first rows")
@@ -84,10 +84,13 @@ def _read_settings(path: str | None) -> dict:
 
 
 def _open_source(spark: SparkSession, location: str, overlay: str | None, settings: dict) -> Source:
+    layout = Layout.from_dict(settings.get("layout", {}))
     if location.startswith("jdbc:"):
         source = _open_database(spark, location, settings)
+    elif location.startswith("catalog:"):
+        source = CatalogSource(spark, location.removeprefix("catalog:"), layout)
     else:
-        source = ParquetSource(spark, location, **settings | {"layout": Layout.from_dict(settings.get("layout", {}))})
+        source = ParquetSource(spark, location, layout, settings.get("files_per_batch"))
     return Warehouse(spark, overlay, fallback=source) if overlay else source
 
 

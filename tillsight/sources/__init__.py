@@ -1,15 +1,17 @@
-"""Where tables come from and go to: Parquet folders, versioned tables and relational databases."""
+"""Where tables come from and go to: Parquet folders, Spark catalogs, versioned tables and relational databases."""
 
 from pyspark.sql import SparkSession
 
 from tillsight.session import new_scratch_path
 from tillsight.sources.base import Source, Target
+from tillsight.sources.catalog import CatalogSource
 from tillsight.sources.database import Database
 from tillsight.sources.layout import Layout, StoredAs
 from tillsight.sources.parquet import ParquetSource
 from tillsight.sources.warehouse import Warehouse
 
 __all__ = [
+    "CatalogSource",
     "Database",
     "Layout",
     "ParquetSource",

@@ -1,5 +1,6 @@
 """A folder of versioned tables: the default target of every job that writes."""
 
+import hashlib
 import json
 from collections.abc import Mapping
 from datetime import datetime
@@ -11,14 +12,14 @@ from tillsight.functions.labels import has_values
 from tillsight.operators.snapshots import INACTIVE, supersede_snapshot
 from tillsight.sources.base import Source, Target
 from tillsight.sources.batches import KEYS_MARK, KeyedTable
-from tillsight.sources.versioned import VersionedTable
+from tillsight.sources.versioned import MAIN_PART, VersionedTable
 
-SUPERSEDED_PART, LIVE_PART = "superseded", "live"
+SUPERSEDED_PART = "superseded"
 
 
-def history_part() -> Column:
+def history_part(live_part: Column | str = MAIN_PART) -> Column:
     """History tables file inactive rows apart. A refresh cannot change those, so it never rewrites them."""
-    return F.when(F.col("active") == INACTIVE, SUPERSEDED_PART).otherwise(LIVE_PART)
+    return F.when(F.col("active") == INACTIVE, SUPERSEDED_PART).otherwise(live_part)
 
 
 class Warehouse(Target):
@@ -58,20 +59,22 @@ class Warehouse(Target):
         return stored.read()
 
     def publish(self, table: str, snapshot: DataFrame, scope: Mapping[str, str], run_time: datetime) -> None:
-        history = self.table(table)
+        """A scope's snapshot goes into a part of its own, which is then all that its next refresh has to rewrite."""
+        history, own = self.table(table), _scope_name(scope)
+        changing = {own if own in history.parts else MAIN_PART}
         if history.exists:
-            rows = history.read(history.parts - {SUPERSEDED_PART})
+            rows = history.read(changing)
         else:
             rows = self.read(table) if self.has(table) else snapshot.where("false")
         history.write(
             supersede_snapshot(rows, snapshot, scope),
-            part=history_part(),
-            keep={SUPERSEDED_PART},
-            marks={_scope_mark(scope): run_time.isoformat()},
+            part=history_part(F.when(has_values(scope), own).otherwise(MAIN_PART)),
+            keep=history.parts - changing,
+            marks={own: run_time.isoformat()},
         )
 
     def is_published(self, table: str, scope: Mapping[str, str], run_time: datetime) -> bool:
-        return self.table(table).marks.get(_scope_mark(scope)) == run_time.isoformat()
+        return self.table(table).marks.get(_scope_name(scope)) == run_time.isoformat()
 
     def set_status(self, widget: Mapping[str, str], status: str) -> None:
         if self.has("project_widgets"):
@@ -79,5 +82,6 @@ class Warehouse(Target):
             table.write(widgets.withColumn("status", F.when(has_values(widget), status).otherwise(F.col("status"))))
 
 
-def _scope_mark(scope: Mapping[str, str]) -> str:
-    return json.dumps(dict(scope), sort_keys=True)
+def _scope_name(scope: Mapping[str, str]) -> str:
+    """A name for a scope that is safe in a path, whatever its ids contain."""
+    return "scope-" + hashlib.sha256(json.dumps(sorted(scope.items())).encode()).hexdigest()[:32]
