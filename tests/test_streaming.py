@@ -12,9 +12,9 @@ from tillsight.plain_sql import plain_sql
 from tillsight.sources import ParquetSource, batches
 from tillsight.sources.versioned import VersionedTable
 
-# Each job, the tables that it reads as streams, and the last table that a batch writes, if it is a versioned one.
+# Each job, the tables that it reads as streams, and the last table that a batch writes.
 STREAMS = {
-    streaming.stream_order_intake: (["order_headers"], None),
+    streaming.stream_order_intake: (["order_headers"], "clean_orders"),
     streaming.stream_customer_rfm: (["order_details"], "customer_rfm"),
     streaming.stream_weekly_rollup: (["order_headers"], "weekly_rollup"),
     streaming.stream_active_spells: (["order_headers"], "active_spells"),
@@ -43,9 +43,8 @@ def test_shuffled_files_stops_and_replays_do_not_change_the_result(spark, tmp_pa
 
     job(spark, source, target)
     deliver(1)
-    if last_table:
-        with failing_write(last_table):
-            job(spark, source, target)
+    with failing_write(last_table):
+        job(spark, source, target)
     assert_same_rows(job(spark, source, target), run_sql(shop, plain_sql(job.__name__)))
 
     forget_last_commit(target)

@@ -1,24 +1,45 @@
 """Taking in order headers as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.operators.cleaning import ORDER_COLUMNS, shopper_rows, valid_orders
 from tillsight.sources import Source, Warehouse, open_source, open_warehouse
+from tillsight.sources.batches import BATCH_MARK, has_batch
 from tillsight.streaming.runner import catch_up
 
 
-def stream_order_intake(
-    spark: SparkSession, source: str | Source, target: str | Warehouse | None = None
-) -> DataFrame:
+def stream_order_intake(spark: SparkSession, source: str | Source, target: str | Warehouse | None = None) -> DataFrame:
     """Clean arriving order headers and append each to ``clean_orders`` once, however often or late it is sent.
 
-    An order that is sent again with other values is a new row. The table is written by Spark's own file sink, so
-    ``spark.read.parquet`` on its folder sees whole batches only. Returns all of it.
+    An order that is sent again with other values is a new row. Returns the whole table.
     """
     tables = open_source(spark, source)
     warehouse = open_warehouse(tables, target)
+    table = warehouse.table("clean_orders")
     arriving = valid_orders(tables.stream("order_headers")).select(*ORDER_COLUMNS)
-    clean = shopper_rows(arriving, tables.header_book()).select(*ORDER_COLUMNS).dropDuplicates()
-    path = f"{warehouse.root}/clean_orders"
-    catch_up(clean.writeStream.format("parquet").option("path", path), warehouse, "clean_orders")
-    return spark.read.schema(clean.schema).parquet(path)
+    clean = shopper_rows(arriving, tables.header_book()).select(*ORDER_COLUMNS)
+
+    def append(batch: DataFrame, batch_no: int) -> None:
+        if has_batch(table, batch_no):
+            # A replayed batch still has to be computed, or Spark would not save its state.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.append(batch, marks={BATCH_MARK: batch_no})
+
+    catch_up(first_sightings(clean).writeStream.outputMode("update").foreachBatch(append), warehouse, "clean_orders")
+    return table.read()
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the update of the batch that first has it.
+
+    A streaming ``dropDuplicates`` shuffles every copy of a row to the same task. An aggregate combines them first.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
+        .where("is_first")
+        .drop("is_first")
+    )

@@ -4,25 +4,30 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillsight.sources import Warehouse
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State without a watermark grows with the orders, so it belongs on disk and not in the executors' heap.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
     """Process all files that the stream ``name`` has not seen yet, then stop.
 
-    Progress is kept beside the tables that the stream writes, so the next run, or a run after a failure, resumes
-    from there. Unless the session has chosen a state store, state goes to RocksDB instead of the executors' heap.
+    Progress is kept beside the tables that the stream writes, so the next run, or a run after a failure, resumes from
+    there. The state defaults apply unless the session has its own, and only to this query.
     """
     settings = warehouse.spark.conf
-    has_choice = settings.get(STATE_STORE, None) is not None
-    if not has_choice:
-        settings.set(STATE_STORE, ROCKSDB)
+    unset = [key for key in STATE_DEFAULTS if settings.get(key, None) is None]
+    for key in unset:
+        settings.set(key, STATE_DEFAULTS[key])
     try:
         query = writer.trigger(availableNow=True).start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
     finally:
-        if not has_choice:
-            settings.unset(STATE_STORE)
+        for key in unset:
+            settings.unset(key)
     try:
         query.awaitTermination()
     finally:
