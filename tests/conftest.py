@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+        "spark.driver.extraJavaOptions": f"-Duser.timezone=UTC -Dderby.stream.error.file={scratch}/derby.log",
         "spark.sql.warehouse.dir": str(scratch),
         "spark.ui.showConsoleProgress": "false",
         "spark.eventLog.enabled": "true",

@@ -70,7 +70,8 @@ def test_a_rerun_leaves_no_row_of_the_earlier_run(spark, messy_shop, empty_shop,
 
 def test_export_is_csv_in_a_folder_per_channel_and_is_replaced(spark, sample_shop, tmp_path):
     exported = profiles.winback_export(spark, sample_shop, tmp_path)
-    table = Warehouse(spark, str(tmp_path)).table("winback_export", "csv")
+    table = Warehouse(spark, str(tmp_path)).table("winback_export")
+    assert_same_rows(table.read(), exported)
     assert table.parts == {row.channel_band for row in exported.collect()}
     for band in table.parts:
         (folder,) = table.paths({band})

@@ -22,7 +22,7 @@ PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int,
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, output, settings = JOBS[options.pop("job")], options.pop("output"), _read_settings(options.pop("settings"))
-    spark = build_session()
+    spark = build_session(settings=settings.get("spark"))
 
     options["source"] = _open_source(spark, options["source"], options.pop("overlay"), settings.get("source", {}))
     if options.get("target", "").startswith("jdbc:"):
@@ -51,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--source", required=True, help="folder of Parquet tables, catalog:NAMESPACE or a JDBC URL")
     command.add_argument("--overlay", help="target folder of earlier jobs, whose tables replace the source's")
-    command.add_argument("--settings", help="TOML file with the sections rules, source and target")
+    command.add_argument("--settings", help="TOML file with the sections spark, rules, source and target")
     command.add_argument("--output", help="new folder to write the result to, instead of showing its first rows")
 
     for name, parameter in inspect.signature(job).parameters.items():

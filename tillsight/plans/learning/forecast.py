@@ -25,6 +25,8 @@ SEASON_MEMORY = 0.8
 OWN_SEASON_WEIGHT = 0.25
 GROWTH_DAMPING = 0.5
 GROWTH_BOUNDS = (0.8, 1.25)
+# Whatever a month has beyond this multiple of its series' median is taken for a one-off that will not recur.
+SPIKE_FACTOR = 4
 
 
 def segment_revenue_forecast(
@@ -32,19 +34,22 @@ def segment_revenue_forecast(
 ) -> DataFrame:
     """Forecast each month of ``year`` from earlier sales only, beside the actual and the prior year's revenue."""
     series = ["trait_segment", "region"]
+    own = Window.partitionBy(series)
+    years_ago, revenue = F.col("years_ago"), F.col("revenue")
+    usual = F.median(F.when(years_ago > 0, revenue)).over(own)
     monthly = checkpointed(
         regional_sales(open_source(spark, source), rules)
         .withColumns(calendar_parts("order_date"))
         .where(F.col("order_year") <= year)
         .groupBy(*series, "month_no", (year - F.col("order_year")).alias("years_ago"))
         .agg(money_sum("amount").alias("revenue"))
+        .withColumn("training", F.when(years_ago > 0, F.least(revenue, SPIKE_FACTOR * usual)))
     )
     past = monthly.where("years_ago > 0")
-    total = _next_total(dict(past.groupBy("years_ago").agg(F.sum("revenue").cast("double")).collect()))
+    total = _next_total(dict(past.groupBy("years_ago").sum("training").collect()))
 
-    years_ago, revenue = F.col("years_ago"), F.col("revenue")
     level, season = (
-        fill_missing(F.sum(F.when(years_ago > 0, revenue * F.pow(memory, years_ago))), 0.0)
+        fill_missing(F.sum(F.col("training") * F.pow(memory, years_ago)), 0.0)
         for memory in (SHARE_MEMORY, SEASON_MEMORY)
     )
     all_levels, all_seasons = monthly.agg(level, season).first()
@@ -59,7 +64,6 @@ def segment_revenue_forecast(
             season.alias("season"),
         )
     )
-    own = Window.partitionBy(series)
     share = ratio(F.sum("level").over(own), F.lit(all_levels))
     own_season = ratio("season", F.sum("season").over(own))
     overall_season = ratio(F.sum("season").over(Window.partitionBy("month_no")), F.lit(all_seasons))

@@ -33,6 +33,7 @@ class ConcurrentWriteError(RuntimeError):
 @dataclass(frozen=True)
 class Version:
     number: int = 0
+    file_format: str = "parquet"
     schema: dict | None = None
     # Data folders and the part of the table that each belongs to.
     folders: dict[str, str] = field(default_factory=dict)
@@ -76,7 +77,8 @@ class VersionedTable:
         schema, paths = StructType.fromJson(self._current.schema), self.paths(parts)
         if not paths:
             return literal_table(self.spark, [], schema)
-        return self.spark.read.load(paths, self._format, schema, **FORMAT_OPTIONS[self._format])
+        file_format = self._current.file_format
+        return self.spark.read.load(paths, file_format, schema, **FORMAT_OPTIONS[file_format])
 
     def as_of(self, mark: str, value: int) -> "VersionedTable":
         """The table as it last stood before the rising ``mark`` passed ``value``."""
@@ -99,6 +101,7 @@ class VersionedTable:
         folders = {folder: name for folder, name in self._current.folders.items() if name in keep}
         version = Version(
             self._current.number + 1,
+            self._format,
             rows.schema.toNullable().jsonValue(),
             folders | self.stage(rows, part),
             {**self.marks, **(marks or {})},
