@@ -203,3 +203,19 @@ def messy_rows(seed: int) -> dict[str, list]:
             ]
         ),
     }
+
+
+def extreme_rows() -> dict[str, list]:
+    """Messy tables plus the largest and smallest ids, amounts and dates, and labels that sort or look odd."""
+    rows = messy_rows(seed=14)
+    low, high, most = -(2**63), 2**63 - 1, "9999999999999999.99"
+    moments = ["0001-01-01", "1582-10-10 12:00:00", "1969-12-31 23:59:59.999999", "2018-11-04 00:30:00", "2300-12-31"]
+    rows["customer_details"] += [(low, "ÖQ"), (high, "𝒜𝒵")]
+    rows["region_details"] += [("𝒜𝒵", None, "𝒜"), ("𝒜-𝒵", None, "Ａ"), ("zz", None, "")]
+    rows["stored_segments"] += [(low, "", "(absent)"), (high, "Unprofiled", "")]
+    for number, moment in enumerate(moments * 2):
+        order_id, customer_id = (low + number, high) if number % 2 else (high - number, low)
+        rows["order_headers"] += [(order_id, customer_id, "Website", most, moment, moment)] * 2
+        rows["order_details"] += [line(order_id, each, most, f"-{most}", moment) for each in (low, high, high)]
+        rows["published_profiles"].append(published_profile(PROJECT, moment, low + number, high, "N", "", "(absent)"))
+    return rows

@@ -84,6 +84,7 @@ class Histogram:
             self._split(coarse)
 
     def _split(self, coarse: Collection[tuple[tuple, Bucket]]) -> None:
+        """Replace buckets by finer ones in one pass. There are a few per cut, so they are safe to broadcast."""
         schema, keys = self._values.schema, [*self._by, "band"]
         value_type = schema["value"].dataType
         ranges = literal_table(

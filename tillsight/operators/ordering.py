@@ -31,7 +31,7 @@ def _sorted_slices(rows: DataFrame, order_by: Ordering) -> DataFrame:
 
 
 def _carry_in(slices: DataFrame, rows: list[tuple], schema: StructType, on: Sequence[str]) -> DataFrame:
-    """Attach values that were worked out from one summary row per slice."""
+    """Attach values that were worked out per slice. There are no more slices than shuffle partitions."""
     return slices.join(F.broadcast(literal_table(slices.sparkSession, rows, schema)), list(on), "left")
 
 

@@ -11,6 +11,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillsight.functions.labels import all_of
+
 # Below this share of the rows a key is never salted, which also bounds the number of hot keys.
 MIN_HOT_SHARE = 0.001
 # A hot key is cut into pieces that are this many times smaller than an average shuffle partition.
@@ -70,23 +72,24 @@ def skew_join(
     *,
     left_hot: HotKeys,
     right_hot: HotKeys | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
     """The same rows as ``left.join(right, on, how)``, with the rows of each hot key spread over many tasks.
 
     Without ``right_hot``, ``right`` is taken to have few rows per key. A side that is small enough is left for Spark
-    to broadcast, which needs no salt.
+    to broadcast, which needs no salt. ``condition`` is a further test that rows with equal keys must pass to match.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "semi", "anti") or (right_hot and how != "inner"):
         raise ValueError(f"Cannot salt this side of a join of type {how}")
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
-        return left.join(right, keys, how)
+        return _join(left, right, keys, how, condition)
 
     # A key that is hot on both sides is spread on the side where it has more rows.
     on_left, on_right = left_hot.found, right_hot.found if right_hot else []
     hot = {key.value: key for key in sorted(on_left + on_right, key=lambda key: key.rows_estimate)}
     if not hot:
-        return left.join(right, keys, how)
+        return _join(left, right, keys, how, condition)
     if left.select(keys).dtypes != right.select(keys).dtypes:
         raise TypeError(f"The sides of the join hold {', '.join(keys)} in different types")
 
@@ -95,7 +98,15 @@ def skew_join(
     spread_left = {value for value, key in hot.items() if key in on_left}
     left = _salted(left, left_hot.columns, salts, repeated=salts.keys() - spread_left)
     right = _salted(right, left_hot.columns, salts, repeated=spread_left)
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    return _join(left, right, [*keys, "_salt"], how, condition).drop("_salt")
+
+
+def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:
+    if condition is None:
+        return left.join(right, keys, how)
+    renamed = {key: f"_right_{key}" for key in keys}
+    same_keys = all_of(F.col(key) == F.col(other) for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), same_keys & condition, how).drop(*renamed.values())
 
 
 def _salted(rows: DataFrame, columns: Sequence[str], salts: Mapping[int, int], repeated: Set[int]) -> DataFrame:

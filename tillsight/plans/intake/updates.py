@@ -30,6 +30,7 @@ from tillsight.operators.incremental import RunningTotals
 from tillsight.operators.rollups import sales_measures
 from tillsight.operators.sales import SEGMENT_LABELS, sales_orders
 from tillsight.operators.skew import skew_join
+from tillsight.session import measured
 from tillsight.sources import Source, Warehouse, open_source, open_warehouse
 from tillsight.sources.batches import BATCH_MARK, has_batch
 from tillsight.sources.versioned import VersionedTable
@@ -91,7 +92,8 @@ def late_order_rollup_update(
         loaded, keep = _loaded_before(book, end), set()
         if start is not None:
             touched = _touched_months(loaded, _loaded_between(start, end), rules)
-            headers = loaded.headers.where(month.cast("string").isin(touched))
+            is_touched = F.array_contains(F.lit(sorted(touched)).cast("array<date>"), month)
+            headers = measured(loaded.headers.where(is_touched))
             loaded, keep = replace(narrowed_to(loaded, headers), headers=headers), rollup.parts - touched
         cells = sales_orders(loaded, segments, rules).withColumn("month_start", month).groupBy(cell)
         by_month = cells.agg(*sales_measures()).repartition("month_start")

@@ -53,6 +53,7 @@ def daily_recency_band_counts(spark: SparkSession, source: str | Source, rules:
     days = order_days(open_source(spark, source).header_book())
     dormant_after, lost_after = rules.active_days + 1, rules.dormant_days + 1
     since_last, until_next = F.col("since_last"), F.col("until_next")
+    # Customers are "away" while they are dormant or lost.
     counters = ("orders", "new", "away", "lost")
 
     def event(after: int, **changes: Column | int) -> Column:

@@ -4,7 +4,7 @@ All figures come from facts: positive lines for a known product, on dated orders
 by a known customer who is not staff.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import calendar_year, elapsed_days
@@ -83,7 +83,7 @@ def year_end_rfm_backfill(spark: SparkSession, source: str | Source) -> DataFram
         order_facts(book)
         .groupBy("customer_id", "order_id", calendar_year("order_date").alias("year"))
         .agg(F.max("order_date").alias("last_order"), F.sum("amount").alias("amount"))
-        .selectExpr("*", "year = min(year) OVER (PARTITION BY customer_id, order_id) AS is_new")
+        .withColumn("is_new", F.row_number().over(Window.partitionBy("order_id", "customer_id").orderBy("year")) == 1)
     )
     customer_years = order_years.groupBy("customer_id", "year").agg(
         F.max("last_order").alias("last_order"), F.count_if("is_new").alias("orders"), F.sum("amount").alias("amount")

@@ -100,6 +100,7 @@ def segment_share_projection(spark: SparkSession, source: str | Source, steps: i
     """
     moves = segment_moves(open_source(spark, source).read("published_profiles")).dropna(subset="from_segment")
     segment = [*SCOPE_KEYS, "from_segment"]
+    # Customers without a next segment make no move, but give their segment an entry for staying.
     states = (
         moves.groupBy(*segment, F.coalesce("to_segment", "from_segment").alias("destination"))
         .agg(

@@ -7,7 +7,7 @@ unmatched lines for ever. So each batch is stored, and joined with the stored ar
 from datetime import timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import local_time
@@ -19,6 +19,8 @@ from tillsight.sources.versioned import VersionedTable
 from tillsight.streaming.runner import catch_up
 
 MATCH_WINDOW = timedelta(days=1)
+# With a block of this many days in the join key, an order id that is used over and over never meets its whole history.
+BLOCK_DAYS = 16
 LINE_COLUMNS = ("line_batch", "order_id", "item_id", "amount", "line_loaded_at")
 
 # Pairs are final and only ever appended. Unmatched lines are filed by the batch they came in, so that a header in a
@@ -75,39 +77,36 @@ def _lines(arrivals: DataFrame) -> DataFrame:
 
 
 def _headers(arrivals: DataFrame) -> DataFrame:
-    """Each header under every ``day`` whose lines it could match.
-
-    With the day in the join key, an order id that is used over and over does not meet its whole history.
-    """
-    days = F.array(*(F.date_add("loaded_at", offset) for offset in (-1, 0, 1)))
-    return arrivals.where("is_header AND order_id IS NOT NULL").select(
-        "order_id", "customer_id", F.col("loaded_at").alias("header_loaded_at"), F.explode(days).alias("day")
-    )
-
-
-def _by_day(lines: DataFrame) -> DataFrame:
-    return lines.select(*LINE_COLUMNS, F.to_date("line_loaded_at").alias("day"))
+    headers = arrivals.where("is_header AND order_id IS NOT NULL")
+    return headers.selectExpr("order_id", "customer_id", "loaded_at AS header_loaded_at")
 
 
 def _pairs(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    hot_lines, hot_headers = HotKeys(lines, "order_id"), HotKeys(headers, "order_id")
-    return (
-        skew_join(_by_day(lines), headers, ["order_id", "day"], left_hot=hot_lines, right_hot=hot_headers)
-        .where(F.abs(F.col("line_loaded_at") - F.col("header_loaded_at")) <= MATCH_WINDOW)
-        .selectExpr(*LINE_COLUMNS, "true AS is_matched", "customer_id", "header_loaded_at")
-    )
+    spans = headers.withColumns(dict.fromkeys(["first", "last"], F.col("header_loaded_at")))
+    pairs = _join_nearby(lines, spans, "inner", HotKeys(headers, "order_id"))
+    return pairs.selectExpr(*LINE_COLUMNS, "true AS is_matched", "customer_id", "header_loaded_at")
 
 
 def _unmatched(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The lines without a match. Only the nearest header on either side of a line's day can decide that."""
-    loaded_at, line_loaded_at = F.col("header_loaded_at"), F.col("line_loaded_at")
-    cover = headers.groupBy("order_id", "day").agg(
-        (F.max(F.when(F.to_date(loaded_at) <= F.col("day"), loaded_at)) + MATCH_WINDOW).alias("covered_until"),
-        (F.min(F.when(F.to_date(loaded_at) >= F.col("day"), loaded_at)) - MATCH_WINDOW).alias("covered_from"),
-    )
-    is_covered = (line_loaded_at <= F.col("covered_until")) | (line_loaded_at >= F.col("covered_from"))
-    return (
-        skew_join(_by_day(lines), cover, ["order_id", "day"], "left", left_hot=HotKeys(lines, "order_id"))
-        .where(~is_covered.eqNullSafe(True))
-        .selectExpr(*LINE_COLUMNS, "false AS is_matched")
+    """The lines without a match. The windows of an order's headers of one day overlap, so they count as one."""
+    days = headers.groupBy("order_id", F.to_date("header_loaded_at").alias("day"))
+    spans = days.agg(F.min("header_loaded_at").alias("first"), F.max("header_loaded_at").alias("last"))
+    return _join_nearby(lines, spans, "anti").selectExpr(*LINE_COLUMNS, "false AS is_matched")
+
+
+def _join_nearby(lines: DataFrame, spans: DataFrame, how: str, hot_spans: HotKeys | None = None) -> DataFrame:
+    """Join lines to the spans of their order, from ``first`` to ``last``, that they were loaded near enough to."""
+
+    def block(moment: Column | str) -> Column:
+        return F.floor(F.unix_date(F.to_date(moment)) / BLOCK_DAYS)
+
+    start, end = F.col("first") - MATCH_WINDOW, F.col("last") + MATCH_WINDOW
+    return skew_join(
+        lines.select(*LINE_COLUMNS, block("line_loaded_at").alias("block")),
+        spans.withColumn("block", F.explode(F.sequence(block(start), block(end)))),
+        ["order_id", "block"],
+        how,
+        left_hot=HotKeys(lines, "order_id"),
+        right_hot=hot_spans,
+        condition=F.col("line_loaded_at").between(start, end),
     )
