@@ -101,6 +101,8 @@ def test_loads_can_be_applied_in_separate_runs(spark, late_shop, warehouse, job,
     assert job(spark, late_shop, warehouse, load_ends=[first_end]).count() == 2
     with pytest.raises(ValueError, match="must rise"):
         job(spark, late_shop, warehouse, load_ends=[first_end, first_end])
+    with pytest.raises(ValueError, match="cannot be moved"):
+        job(spark, late_shop, warehouse, load_ends=[datetime(2019, 1, 1), None])
     assert_same_rows(job(spark, late_shop, warehouse), run_sql(late_shop, plain_sql(job.__name__)))
 
 

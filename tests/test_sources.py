@@ -59,6 +59,12 @@ def test_layout_renames_converts_and_fills_in(spark, tmp_path):
         read("bad", ["2019-01-02", "soon"])
 
 
+def test_an_absent_column_reads_as_null(spark, tmp_path):
+    pq.write_table(pa.table({"customer_id": [1]}), tmp_path / "accounts.parquet")
+    layout = Layout({"customer_details": [StoredAs("accounts", absent=["state"])]})
+    assert ParquetSource(spark, str(tmp_path), layout).read("customer_details").collect() == [(1, None)]
+
+
 @pytest.fixture
 def reopen(spark, tmp_path):
     return lambda: VersionedTable(spark, str(tmp_path / "a table"))

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import os
+import sys
 import tomllib
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -31,6 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["scope"] = Scope(**{name: options.pop(name) for name in DEFAULT_SCOPE.chart})
     if "rules" in inspect.signature(job).parameters:
         options["rules"] = Rules(**settings.get("rules", {}))
+    if "run_time" in options:
+        print(f"To resume this run, repeat it with --run-time {options['run_time'].isoformat()}", file=sys.stderr)
 
     result = job(spark, **options)
     if output:

@@ -104,10 +104,18 @@ def late_order_rollup_update(
 
 
 def _pending_loads(table: VersionedTable, load_ends: Sequence[datetime | None]) -> Iterator[tuple]:
-    """The number, start and end of each load that ``table`` has not taken in yet."""
+    """The number, start and end of each load that ``table`` has not taken in yet.
+
+    A load's end is noted beside the table before it starts, because moving it later would lose or repeat rows.
+    """
     if any(start is None or (end is not None and end <= start) for start, end in pairwise(load_ends)):
         raise ValueError("Load ends must rise, and only the last one may be open")
     for load_no, (start, end) in enumerate(pairwise([None, *load_ends]), start=1):
+        note = f"loads/{load_no}.txt"
+        if not table.folder.exists(note):
+            table.folder.create_text(note, str(end))
+        elif (noted := table.folder.read_text(note)) != str(end):
+            raise ValueError(f"Load {load_no} was begun with the end {noted} and cannot be moved to {end}")
         if not has_batch(table, load_no):
             yield load_no, start, end
 

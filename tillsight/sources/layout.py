@@ -32,7 +32,7 @@ class StoredAs:
 
     def conform_columns(self, rows: DataFrame, schema: StructType) -> DataFrame:
         """Stored rows under the names of ``schema``, checked against its types."""
-        if self.columns or self.convert or self.fixed:
+        if self.columns or self.absent or self.convert or self.fixed:
             present = {None, *rows.columns}
             rows = rows.select(*(self._read(each) for each in schema if self.stored_name(each.name) in present))
         return checked(rows, schema, self.name)

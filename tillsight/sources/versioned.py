@@ -49,9 +49,9 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
         self.spark = spark
-        self._root = Folder(spark, path)
+        self.folder = Folder(spark, path)
         self._format = file_format
-        names = (name for name in self._root.names_in("versions") if name.endswith(".json"))
+        names = (name for name in self.folder.names_in("versions") if name.endswith(".json"))
         self._current = self._version(max((int(name.removesuffix(".json")) for name in names), default=0))
 
     @property
@@ -69,11 +69,11 @@ class VersionedTable:
     def paths(self, parts: Collection[str] | None = None) -> list[str]:
         """The folders that hold the files of all parts, or of the given ones."""
         folders = self._current.folders.items()
-        return [f"{self._root.path}/{folder}" for folder, part in folders if parts is None or part in parts]
+        return [f"{self.folder.path}/{folder}" for folder, part in folders if parts is None or part in parts]
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         if not self.exists:
-            raise FileNotFoundError(f"No version of {self._root.path} has been written")
+            raise FileNotFoundError(f"No version of {self.folder.path} has been written")
         schema, paths = StructType.fromJson(self._current.schema), self.paths(parts)
         if not paths:
             return literal_table(self.spark, [], schema)
@@ -82,7 +82,7 @@ class VersionedTable:
 
     def as_of(self, mark: str, value: int) -> "VersionedTable":
         """The table as it last stood before the rising ``mark`` passed ``value``."""
-        past = VersionedTable(self.spark, self._root.path, self._format)
+        past = VersionedTable(self.spark, self.folder.path, self._format)
         while past.marks.get(mark, value) > value:
             past._current = past._version(past._current.number - 1)
         return past
@@ -107,9 +107,9 @@ class VersionedTable:
             {**self.marks, **(marks or {})},
         )
         try:
-            self._root.create_text(self._version_file(version.number), json.dumps(asdict(version)))
+            self.folder.create_text(self._version_file(version.number), json.dumps(asdict(version)))
         except FileExistsError as error:
-            raise ConcurrentWriteError(self._root.path) from error
+            raise ConcurrentWriteError(self.folder.path) from error
         self._current = version
 
     def append(
@@ -120,16 +120,16 @@ class VersionedTable:
     def stage(self, rows: DataFrame, part: Column | str = MAIN_PART) -> dict[str, str]:
         """Write ``rows`` where no reader looks yet; returns the new folders and their parts."""
         folder = f"data/{uuid.uuid4().hex}"
-        path, options = f"{self._root.path}/{folder}", FORMAT_OPTIONS[self._format]
+        path, options = f"{self.folder.path}/{folder}", FORMAT_OPTIONS[self._format]
         if isinstance(part, str):
             rows.write.options(**options).save(path, self._format)
             return {folder: part}
         rows.withColumn("part", part).write.options(**options).save(path, self._format, partitionBy="part")
-        names = (name for name in self._root.names_in(folder) if name.startswith("part="))
+        names = (name for name in self.folder.names_in(folder) if name.startswith("part="))
         return {f"{folder}/{name}": unquote(name.removeprefix("part=")) for name in names}
 
     def _version(self, number: int) -> Version:
-        return Version(**json.loads(self._root.read_text(self._version_file(number)))) if number else Version()
+        return Version(**json.loads(self.folder.read_text(self._version_file(number)))) if number else Version()
 
     @staticmethod
     def _version_file(number: int) -> str:

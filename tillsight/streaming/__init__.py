@@ -2,6 +2,8 @@
 
 Each run catches up with the new files and stops; run it again with the same target to continue. Orders can be
 more than a year late, so no job has a watermark, and no result depends on how the stream is cut into batches.
+
+A row meets the other tables as they are when it is taken in; later changes to those do not revise it.
 """
 
 from tillsight.streaming.intake import stream_order_intake
