@@ -7,7 +7,7 @@ import pytest
 
 from tests.shops import messy_rows, write_tables
 from tillsight import build_session
-from tillsight.sources.files import Folder
+from tillsight.files import Folder
 
 
 @pytest.fixture(scope="session")

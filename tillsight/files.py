@@ -17,6 +17,10 @@ class Folder:
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def address(self, name: str) -> str:
+        """The full address of ``name``, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._resolve(name)).toUri().toString()
+
     def exists(self, name: str) -> bool:
         return self._file_system.exists(self._resolve(name))
 
@@ -33,11 +37,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears complete or not at all. Raises ``FileExistsError`` if it is taken."""
         draft, final = self._resolve(f"{name}.{uuid.uuid4().hex}.draft"), self._resolve(name)
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._file_system.rename(draft, final):

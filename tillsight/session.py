@@ -1,10 +1,15 @@
 """Spark session defaults, shared scratch space and small helpers for running actions."""
 
+import io
 import re
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -13,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillsight.files import Folder
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -26,6 +33,10 @@ SESSION_DEFAULTS = {
     # Recording a Python call site for every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_session_lock = threading.Lock()
+_contexts_with_library = weakref.WeakSet()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -61,6 +72,39 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but Spark drops the shuffle files behind ``rows`` as soon as they are stored.
+
+    They would otherwise stay until a garbage collection, and a job of many steps would need disk for all at once.
+    """
+    settings = rows.sparkSession.conf
+    # A DataFrame takes its clean-up mode from the session at the moment when it is made.
+    with _session_lock:
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            releasing = rows.select("*")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
+    return checkpointed(releasing)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package even if it is not installed there."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _session_lock:
+        if context in _contexts_with_library or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        folder, name = Folder(spark, shared_folder(spark)), f"tillsight-{uuid.uuid4().hex}.zip"
+        folder.create(name, content.getvalue())
+        context.addPyFile(folder.address(name))
+        _contexts_with_library.add(context)
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, so that joins see their true size.
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.files import Folder
 from tillsight.sources.base import Source
-from tillsight.sources.files import Folder
 from tillsight.sources.layout import Layout, StoredAs
 
 

@@ -15,8 +15,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillsight.files import Folder
 from tillsight.session import literal_table
-from tillsight.sources.files import Folder
 
 MAIN_PART = "main"
 
