@@ -56,7 +56,8 @@ def covering_masks(radius: int, known: int = 0) -> tuple[int, ...]:
     The other bits are labelled in turn with the non-zero vectors of ``radius + 1`` binary digits. The mask of a vector
     keeps the bits whose label has an odd product with it, and some vector is orthogonal to any ``radius`` labels.
     """
-    vectors = range(1, 2 ** (radius + 1))
+    # With the unit vectors first, every mask keeps a further bit as long as more than ``radius`` are free.
+    vectors = sorted(range(1, 2 ** (radius + 1)), key=int.bit_count)
     free = [bit for bit in range(BITS) if not known >> bit & 1]
     labels = {bit: vectors[place % len(vectors)] for place, bit in enumerate(free)}
     kept = (sum(1 << bit for bit, label in labels.items() if (label & vector).bit_count() % 2) for vector in vectors)
