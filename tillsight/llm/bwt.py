@@ -118,8 +118,9 @@ def _own_folder(parent: str) -> Iterator[tuple[FileSystem, str]]:
 def sort_suffixes(strings: Ragged, scratch: str) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array of the collection and its LCP array, capped at ``MAX_PREFIX``.
 
-    A suffix is given as its position in ``strings.values`` and ends with its string. The work is the number of
-    symbols times the length of the strings. ``scratch`` is the address of a folder for the files.
+    A suffix is given as its position in ``strings.values`` and ends with its string; of equal suffixes, those of
+    longer strings come first. The work is the number of symbols times the length of the strings. ``scratch`` is the
+    address of a folder for the files.
     """
     if not len(strings.values):
         return np.zeros(0, np.int64), np.zeros(0, np.uint8)
