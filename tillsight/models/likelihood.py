@@ -1,5 +1,6 @@
 """Maximum likelihood for models with a few positive parameters, where Spark adds up the likelihood."""
 
+import warnings
 from collections.abc import Mapping
 from itertools import combinations
 
@@ -16,6 +17,10 @@ MIN_GAIN = 1e-6
 PRIOR_VARIANCE = 25.0
 
 
+class ConvergenceWarning(RuntimeWarning):
+    """A fit ran out of passes. Its parameters are the best so far, not the optimum."""
+
+
 def log_gamma(x: Column) -> Column:
     """ln Γ(x) for x > 0 to eight digits, by Stirling's series at x + 5."""
     z = x + 5
@@ -23,11 +28,14 @@ def log_gamma(x: Column) -> Column:
     return (z - 0.5) * F.log(z) - z + 0.9189385332046727 + series - F.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4))
 
 
-def maximise(rows: DataFrame, log_likelihood: Column, start: Mapping[str, float]) -> dict[str, float]:
+def maximise(
+    rows: DataFrame, log_likelihood: Column, start: Mapping[str, float], max_passes: int = MAX_PASSES
+) -> dict[str, float]:
     """The parameters that best explain ``rows``, each of which counts ``weight`` times.
 
     ``log_likelihood`` refers to the parameters as columns. This is Newton's method on their logarithms; a single
     pass over the materialised, non-empty ``rows`` evaluates all the points that a step needs.
+    Gives a :class:`ConvergenceWarning` if ``max_passes`` are not enough.
     """
     origin = np.log(list(start.values()))
     axes = np.eye(len(start)) * PROBE
@@ -35,7 +43,7 @@ def maximise(rows: DataFrame, log_likelihood: Column, start: Mapping[str, float]
     offsets = np.vstack([np.zeros(len(start)), axes, -axes, *(axes[i] + axes[j] for i, j in pairs)])
 
     best, best_value, step = origin, -np.inf, np.zeros(len(start))
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         points = best + step + offsets
         totals, weight = _evaluate(rows, log_likelihood, list(start), np.exp(points))
         values = (totals - ((points - origin) ** 2).sum(axis=1) / (2 * PRIOR_VARIANCE)) / weight
@@ -48,6 +56,9 @@ def maximise(rows: DataFrame, log_likelihood: Column, start: Mapping[str, float]
         step, gain = _newton_step(values, pairs, len(start))
         if gain < MIN_GAIN:
             break
+    else:
+        message = f"The fit of {', '.join(start)} had not converged after {max_passes} passes"
+        warnings.warn(message, ConvergenceWarning, stacklevel=2)
     return dict(zip(start, np.exp(best).tolist(), strict=True))
 
 

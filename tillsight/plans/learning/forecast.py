@@ -1,81 +1,100 @@
 """A revenue forecast for every persona and region.
 
-A single series is too noisy to show its own season or trend, so the forecast goes top down: next year's total
-from the damped overall growth, split by each series' recent share, and spread over the months by a blend of the
-overall season and the series' own.
+Revenue is taken to be a yearly level, which all series share, times a typical value for the series and month. Both are
+medians across years or months, so a one-off spike is ignored while a peak that recurs is kept in full. The typical
+value blends the series' own season with the overall one, by the weight that would have forecast the last year best.
 """
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import DEFAULT_RULES, Rules
 from tillsight.functions.dates import calendar_parts
 from tillsight.functions.labels import fill_missing
-from tillsight.functions.money import money_sum, ratio
+from tillsight.functions.money import money_sum, money_total, ratio
 from tillsight.plans.learning.predictions import DEFAULT_FORECAST_YEAR
 from tillsight.plans.rollups.job import regional_sales
 from tillsight.session import checkpointed
 from tillsight.sources import Source, open_source
 
-# What a year counts for next to the year after it, for a series' share and for the season.
-SHARE_MEMORY = 0.3
-SEASON_MEMORY = 0.8
-OWN_SEASON_WEIGHT = 0.25
-GROWTH_DAMPING = 0.5
-GROWTH_BOUNDS = (0.8, 1.25)
-# Whatever a month has beyond this multiple of its series' median is taken for a one-off that will not recur.
-SPIKE_FACTOR = 4
+SERIES = ["trait_segment", "region"]
+CELL = [*SERIES, "month_no"]
+# The weights that are tried for a series' own season. Of equally good ones the first wins.
+OWN_SEASON_WEIGHTS = (0.5, 0.25, 0.75, 0.0, 1.0)
 
 
 def segment_revenue_forecast(
-    spark: SparkSession, source: str | Source, year: int = DEFAULT_FORECAST_YEAR, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    source: str | Source,
+    year: int = DEFAULT_FORECAST_YEAR,
+    rules: Rules = DEFAULT_RULES,
+    growth_damping: float = 0.5,
 ) -> DataFrame:
-    """Forecast each month of ``year`` from earlier sales only, beside the actual and the prior year's revenue."""
-    series = ["trait_segment", "region"]
-    own = Window.partitionBy(series)
-    years_ago, revenue = F.col("years_ago"), F.col("revenue")
-    usual = F.median(F.when(years_ago > 0, revenue)).over(own)
+    """Forecast each month of ``year`` from earlier sales only, beside the actual and the prior year's revenue.
+
+    The latest change of the level is expected again, to the power of ``growth_damping``.
+    """
     monthly = checkpointed(
         regional_sales(open_source(spark, source), rules)
         .withColumns(calendar_parts("order_date"))
         .where(F.col("order_year") <= year)
-        .groupBy(*series, "month_no", (year - F.col("order_year")).alias("years_ago"))
+        .groupBy(*CELL, (year - F.col("order_year")).alias("years_ago"))
         .agg(money_sum("amount").alias("revenue"))
-        .withColumn("training", F.when(years_ago > 0, F.least(revenue, SPIKE_FACTOR * usual)))
     )
-    past = monthly.where("years_ago > 0")
-    total = _next_total(dict(past.groupBy("years_ago").sum("training").collect()))
 
-    level, season = (
-        fill_missing(F.sum(F.col("training") * F.pow(memory, years_ago)), 0.0)
-        for memory in (SHARE_MEMORY, SEASON_MEMORY)
+    def revenue_of(years_ago: int, name: str) -> DataFrame:
+        return monthly.where(F.col("years_ago") == years_ago).select(*CELL, F.col("revenue").alias(name))
+
+    # Origin 0 is the forecast itself, and origin 1 its rehearsal a year earlier.
+    past = monthly.withColumn("origin", F.explode(F.lit([0, 1]))).where("years_ago > origin")
+    estimates = checkpointed(
+        _estimates(past, growth_damping)
+        .join(revenue_of(1, "prior_revenue"), CELL, "left")
+        .join(revenue_of(0, "actual_revenue"), CELL, "left")
+        .withColumns({name: money_total(name) for name in ("prior_revenue", "actual_revenue")})
     )
-    all_levels, all_seasons = monthly.agg(level, season).first()
-    every_month = past.select(series).distinct().withColumn("month_no", F.explode(F.expr("sequence(1L, 12L)")))
-    cells = (
-        every_month.join(monthly, [*series, "month_no"], "left")
-        .groupBy(*series, "month_no")
-        .agg(
-            money_sum(F.when(years_ago == 1, revenue)).alias("prior_revenue"),
-            money_sum(F.when(years_ago == 0, revenue)).alias("actual_revenue"),
-            level.alias("level"),
-            season.alias("season"),
-        )
+    misses = (F.abs(_blend(weight) - F.col("prior_revenue")) for weight in OWN_SEASON_WEIGHTS)
+    errors = estimates.where("origin = 1").agg(*(fill_missing(F.round(F.sum(miss), 2), 0.0) for miss in misses)).first()
+    forecast = _blend(OWN_SEASON_WEIGHTS[errors.index(min(errors))]).alias("forecast")
+    return estimates.where("origin = 0").select(*CELL, "prior_revenue", "actual_revenue", forecast)
+
+
+def _blend(own_weight: float) -> Column:
+    return own_weight * F.col("by_own_season") + (1 - own_weight) * F.col("by_overall_season")
+
+
+def _levels(past: DataFrame, growth_damping: float) -> DataFrame:
+    """Each year's ``level``, the median ratio of its months to their usual revenue, and the ``next_level``."""
+    usual = F.median("total").over(Window.partitionBy("origin", "month_no"))
+    newest_first = Window.partitionBy("origin").orderBy("years_ago")
+    growth = fill_missing(F.col("level") / F.lead("level").over(newest_first), 1.0)
+    return (
+        past.groupBy("origin", "years_ago", "month_no")
+        .agg(F.sum("revenue").cast("double").alias("total"))
+        .withColumn("relative", F.col("total") / usual)
+        .groupBy("origin", "years_ago")
+        .agg(F.median("relative").alias("level"))
+        .withColumn("grown", F.col("level") * F.pow(growth, growth_damping))
+        .withColumn("next_level", F.first("grown").over(newest_first))
     )
-    share = ratio(F.sum("level").over(own), F.lit(all_levels))
-    own_season = ratio("season", F.sum("season").over(own))
-    overall_season = ratio(F.sum("season").over(Window.partitionBy("month_no")), F.lit(all_seasons))
-    forecast = total * share * (OWN_SEASON_WEIGHT * own_season + (1 - OWN_SEASON_WEIGHT) * overall_season)
-    return cells.withColumn("forecast", forecast).drop("level", "season")
 
 
-def _next_total(totals: Mapping[int, float]) -> float:
-    """The coming year's revenue, given that of earlier years by how many years ago they are."""
-    if not totals:
-        return 0.0
-    latest = min(totals)
-    growth = (totals[latest] / totals.get(latest + 1, totals[latest])) ** GROWTH_DAMPING
-    lowest, highest = GROWTH_BOUNDS
-    return totals[latest] * min(max(growth, lowest), highest)
+def _estimates(past: DataFrame, growth_damping: float) -> DataFrame:
+    """For every origin, series and month, a forecast ``by_own_season`` and one ``by_overall_season``."""
+    years = past.groupBy("origin", *SERIES, "years_ago").agg(
+        F.map_from_entries(F.collect_list(F.struct("month_no", "revenue"))).alias("months")
+    )
+    series = Window.partitionBy("origin", *SERIES)
+    typical = (
+        years.join(_levels(past, growth_damping), ["origin", "years_ago"])
+        .withColumn("month_no", F.explode(F.expr("sequence(1L, 12L)")))
+        .withColumn("value", F.expr("coalesce(double(months[month_no]), 0) / level * next_level"))
+        .withColumn("of_year", F.sum("value").over(Window.partitionBy("origin", *SERIES, "years_ago")))
+        .withColumn("of_month", F.sum("value").over(Window.partitionBy("origin", "years_ago", "month_no")))
+        .groupBy("origin", *CELL)
+        .agg(*(F.median(name).alias(name) for name in ("value", "of_year", "of_month")))
+        .withColumn("season", F.sum("of_month").over(Window.partitionBy("origin", "month_no")))
+    )
+    share = fill_missing(ratio("season", F.sum("season").over(series)), 1 / 12)
+    own, overall = F.col("value").alias("by_own_season"), (F.col("of_year") * share).alias("by_overall_season")
+    return typical.select("origin", *CELL, own, overall)
