@@ -1,12 +1,16 @@
-"""Small text files and listings on whatever file system Spark is configured for."""
+"""Small files, listings and renames on whatever file system Spark is configured for."""
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# A rename on a local disk replaces what is there, so the test for a free name must not be overtaken.
+_renaming = threading.Lock()
+
 
 class Folder:
-    """A folder addressed by a Hadoop path. It can be listed, read and added to; nothing is ever replaced."""
+    """A folder addressed by a Hadoop path. Nothing in it is ever overwritten."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
@@ -41,11 +45,30 @@ class Folder:
 
     def create(self, name: str, content: bytes) -> None:
         """Create a file that appears complete or not at all. Raises ``FileExistsError`` if it is taken."""
-        draft, final = self._resolve(f"{name}.{uuid.uuid4().hex}.draft"), self._resolve(name)
-        stream = self._file_system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._file_system.create(self._resolve(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists(name) or not self._file_system.rename(draft, final):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Raises ``FileExistsError`` if the new name is taken."""
+        with _renaming:
+            if self.exists(new_name) or not self._file_system.rename(self._resolve(name), self._resolve(new_name)):
+                raise FileExistsError(f"{self.path}/{new_name}")
+
+
+class ScratchFolder(Folder):
+    """A new folder with a random name under ``parent``, which lasts until it is released or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/tillsight-{uuid.uuid4().hex}")
+        self._own = self._hadoop_path(self.path)
+        self._file_system.mkdirs(self._own)
+        self._file_system.deleteOnExit(self._own)
+
+    def release(self) -> None:
+        self._file_system.delete(self._own, True)
+        self._file_system.cancelDeleteOnExit(self._own)

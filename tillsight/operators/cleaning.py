@@ -1,6 +1,6 @@
 """The order book, and the rules for which of its headers and lines count."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tillsight.config import Rules
 from tillsight.functions.dates import local_time
 from tillsight.functions.labels import label_where
-from tillsight.operators.skew import HotKeys, fits_broadcast, skew_join
-from tillsight.session import measured
+from tillsight.operators.key_filter import KeyFilter
+from tillsight.operators.skew import HotKeys, skew_join
 
 ORDER_COLUMNS = ("order_id", "customer_id", "channel", "total", "order_date")
 CLEAN = "clean"
@@ -27,6 +27,8 @@ class OrderBook:
     employees: DataFrame
     headers: DataFrame
     lines: DataFrame | None = None
+    # The book whose hot header keys also hold for this one, if its headers are the same or a part of them.
+    header_keys_from: "OrderBook | None" = field(default=None, kw_only=True)
 
     @cached_property
     def staff_ids(self) -> DataFrame:
@@ -38,12 +40,18 @@ class OrderBook:
         return exclude_employees(self.customers, self)
 
     @cached_property
+    def _hot_in_headers(self) -> dict[str, HotKeys]:
+        if self.header_keys_from:
+            return self.header_keys_from._hot_in_headers
+        return HotKeys.of_each(self.headers, customer_id=F.lit(True), order_id=F.isnotnull("order_id"))
+
+    @property
     def hot_customers(self) -> HotKeys:
-        return HotKeys(self.headers, "customer_id")
+        return self._hot_in_headers["customer_id"]
 
-    @cached_property
+    @property
     def hot_header_orders(self) -> HotKeys:
-        return HotKeys(self.headers.dropna(subset="order_id"), "order_id")
+        return self._hot_in_headers["order_id"]
 
     @cached_property
     def hot_line_orders(self) -> HotKeys:
@@ -53,14 +61,10 @@ class OrderBook:
 def narrowed_to(book: OrderBook, order_ids: DataFrame) -> OrderBook:
     """A book that still has all rows of the given orders, for work that concerns only those.
 
-    If the ids are few enough to broadcast, all other rows are dropped as they are scanned, so that a small load does
-    not shuffle the whole history. Otherwise the book stays as it is, and the joins that follow do the dropping.
+    Nearly all other rows are dropped as they are scanned, so that a load does not shuffle the whole history.
     """
-    wanted = measured(order_ids.select("order_id").distinct())
-    if not fits_broadcast(wanted):
-        return book
-    headers, lines = (rows.join(F.broadcast(wanted), "order_id", "semi") for rows in (book.headers, book.lines))
-    return replace(book, headers=headers, lines=lines)
+    wanted = KeyFilter(order_ids.dropna(subset="order_id"), "order_id")
+    return replace(book, headers=wanted.candidates(book.headers), lines=wanted.candidates(book.lines))
 
 
 def exclude_employees(rows: DataFrame, book: OrderBook) -> DataFrame:

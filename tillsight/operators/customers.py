@@ -18,8 +18,8 @@ from tillsight.functions.dates import MONTHS, calendar_year, elapsed_days, local
 from tillsight.functions.labels import fill_missing
 from tillsight.functions.metrics import online_share, spend_per_order
 from tillsight.functions.money import money_sum, ratio
-from tillsight.operators.cleaning import OrderBook, only_shoppers, valid_orders
-from tillsight.operators.facts import customer_products, order_facts
+from tillsight.operators.cleaning import OrderBook, only_shoppers
+from tillsight.operators.facts import order_and_product_facts, order_facts
 from tillsight.session import checkpointed
 
 SHOP_CHANNEL, WEB_CHANNEL = "Retail", "Website"
@@ -29,10 +29,15 @@ MONTH_COLUMNS = tuple(f"lines_{month[:3].lower()}" for month in MONTHS)
 ROUNDING_NOISE = 1e-14
 
 
-def customer_totals(book: OrderBook, *aggregates: Column) -> DataFrame:
-    """A row per buying shopper: ``first_order``, ``last_order``, ``frequency``, ``monetary`` and ``aggregates``."""
+def customer_totals(book: OrderBook, *aggregates: Column, with_range: bool = False) -> DataFrame:
+    """A row per buying shopper: ``first_order``, ``last_order``, ``frequency``, ``monetary`` and ``aggregates``.
+
+    ``with_range`` adds ``product_range``, the number of different products bought. Headers meet lines once either way.
+    """
+    if with_range:
+        aggregates += (F.count("product_id").alias("product_range"),)
     totals = (
-        order_facts(book)
+        (order_and_product_facts(book) if with_range else order_facts(book))
         .groupBy("customer_id")
         .agg(
             F.min("order_date").alias("first_order"),
@@ -59,9 +64,14 @@ def month_crosstab() -> list[Column]:
     return [*months, F.sum("line_count").alias("line_count")]
 
 
-def product_ranges(book: OrderBook) -> DataFrame:
-    """The number of different products that each account has bought."""
-    return customer_products(book).groupBy("customer_id").agg(F.count("*").alias("product_range"))
+def _channel_counts() -> list[Column]:
+    names = {"retail_orders": SHOP_CHANNEL, "web_orders": WEB_CHANNEL}
+    return [F.count_if(F.col("channel") == channel).alias(name) for name, channel in names.items()]
+
+
+def _with_channel_band(counts: DataFrame) -> DataFrame:
+    shared = counts.withColumn("online_share", online_share(F.col("web_orders"), F.col("retail_orders")))
+    return shared.withColumn("channel_band", channel_band(F.col("online_share")))
 
 
 def channel_crosstab(headers: DataFrame) -> DataFrame:
@@ -69,26 +79,23 @@ def channel_crosstab(headers: DataFrame) -> DataFrame:
 
     The headers are counted as they are: a cancelled or undated order still shows where someone shops.
     """
-    channel = F.col("channel")
-    return (
-        headers.groupBy("customer_id")
-        .agg(
-            F.count_if(channel == SHOP_CHANNEL).alias("retail_orders"),
-            F.count_if(channel == WEB_CHANNEL).alias("web_orders"),
-        )
-        .withColumn("online_share", online_share(F.col("web_orders"), F.col("retail_orders")))
-        .withColumn("channel_band", channel_band(F.col("online_share")))
-    )
+    return _with_channel_band(headers.groupBy("customer_id").agg(*_channel_counts()))
+
 
+def header_features(headers: DataFrame) -> DataFrame:
+    """The :func:`channel_crosstab` and, from the same pass, ``first_year`` and ``first_year_sales``.
 
-def first_year_sales(headers: DataFrame) -> DataFrame:
-    """Each account's first calendar year and what it was billed in it, orders without lines included."""
-    return (
-        valid_orders(headers)
-        .groupBy("customer_id", calendar_year("order_date").alias("year"))
-        .agg(money_sum("total").alias("sales"))
+    Those are an account's first calendar year and what it was billed in it, valid orders without lines included.
+    """
+    return _with_channel_band(
+        headers.groupBy("customer_id", F.when(F.col("total") > 0, calendar_year("order_date")).alias("year"))
+        .agg(money_sum("total").alias("sales"), *_channel_counts())
         .groupBy("customer_id")
-        .agg(F.min("year").alias("first_year"), F.min_by("sales", "year").alias("first_year_sales"))
+        .agg(
+            F.min("year").alias("first_year"),
+            F.min_by("sales", "year").alias("first_year_sales"),
+            *(F.sum(name).alias(name) for name in ("retail_orders", "web_orders")),
+        )
     )
 
 

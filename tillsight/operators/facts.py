@@ -38,13 +38,29 @@ def order_facts(book: OrderBook) -> DataFrame:
     )
 
 
+def _with_header_copies(headers: DataFrame, lines: DataFrame, book: OrderBook) -> DataFrame:
+    return line_facts(headers.groupBy(*headers.columns).agg(F.count("*").alias("copies")), lines, book)
+
+
 def folded_facts(headers: DataFrame, lines: DataFrame, book: OrderBook) -> DataFrame:
     """A row per line and distinct row of ``headers``, whose copies are folded into ``amount``."""
-    distinct = headers.groupBy(*headers.columns).agg(F.count("*").alias("copies"))
-    facts = line_facts(distinct, lines, book)
+    facts = _with_header_copies(headers, lines, book)
     return facts.withColumn("amount", money_total(F.col("amount") * F.col("copies"))).drop("copies")
 
 
+def order_and_product_facts(book: OrderBook) -> DataFrame:
+    """The sums of :func:`order_facts`, and from the same join a row without sums per account and ``product_id``."""
+    lines = product_lines(book.lines).select("order_id", "product_id", "amount", "discount")
+    facts = _with_header_copies(valid_orders(book.headers).select(*ORDER_KEYS), lines, book)
+    copies = F.col("copies")
+    sums = {name: money_total(F.col(name) * copies) for name in ("amount", "discount")} | {"line_count": copies}
+    return (
+        facts.groupingSets([ORDER_KEYS, ["customer_id", "product_id"]], *ORDER_KEYS, "product_id")
+        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+        .withColumns({name: F.when(F.isnull("product_id"), F.col(name)) for name in sums})
+    )
+
+
 def customer_products(book: OrderBook) -> DataFrame:
     """What each account has spent on each product: ``customer_id``, ``product_id`` and ``amount``."""
     headers = valid_orders(book.headers).select("order_id", "customer_id")

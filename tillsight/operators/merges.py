@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.operators.key_filter import KeyFilter
 from tillsight.operators.skew import HotKeys, skew_join
 
 
@@ -33,12 +34,22 @@ def update_by_key(table: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     return joined.withColumns(updates).drop("_change")
 
 
+def delete_by_key(table: DataFrame, gone: DataFrame, key: str, likely: KeyFilter | None = None) -> DataFrame:
+    """The rows of ``table`` whose key is not in ``gone``. Only the candidates of its filter are shuffled."""
+    likely = likely or KeyFilter(gone, key)
+    suspects = likely.candidates(table)
+    cleared = skew_join(suspects, gone.select(key), key, "anti", left_hot=HotKeys(suspects, key))
+    return likely.others(table).unionByName(cleared)
+
+
 def upsert_by_key(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Let each change replace all rows of its key, or add it if there are none.
 
     ``changes`` has one row per key. Every resulting row gets an ``outcome``: kept, updated or inserted.
+    Only the rows that are likely to have a change are shuffled.
     """
-    kept = skew_join(table, changes.select(key), key, "anti", left_hot=HotKeys(table, key))
-    known = table.select(key).distinct().withColumn("outcome", F.lit("updated"))
+    changed = KeyFilter(changes, key)
+    kept = delete_by_key(table, changes, key, changed)
+    known = changed.candidates(table).select(key).distinct().withColumn("outcome", F.lit("updated"))
     applied = changes.select(*table.columns).join(known, key, "left").fillna({"outcome": "inserted"})
     return kept.withColumn("outcome", F.lit("kept")).unionByName(applied).select(*table.columns, "outcome")

@@ -5,16 +5,19 @@ Most joins here have an aggregate on one side, so the hot keys are found up fron
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence, Set
-from functools import cached_property
+from collections.abc import Callable, Iterable, Mapping, Sequence, Set
+from functools import cache, cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillsight.functions.labels import all_of
 
-# Below this share of the rows a key is never salted, which also bounds the number of hot keys.
-MIN_HOT_SHARE = 0.001
+# A key is hot from a quarter of an average partition. Below this share of the rows, where telling keys apart takes a
+# large sketch, it is hot from two average partitions.
+SMALL_SHARE = 0.001
+# The share below which Spark's sketch would need more counters than it can have.
+FINEST_SHARE = 1.25e-5
 # A hot key is cut into pieces that are this many times smaller than an average shuffle partition.
 SALTS_PER_PARTITION = 16
 
@@ -33,19 +36,34 @@ def frequent_values(rows: DataFrame, value: Column | str, min_share: float) -> D
     Returns ``value``, ``rows_estimate`` and ``table_rows``; nulls are left out of all three. An estimate is
     off by at most a quarter of ``min_share`` of the rows.
     """
+    return _frequent_in_each(rows, [F.col(value) if isinstance(value, str) else value], min_share).drop("place")
+
+
+def _frequent_in_each(rows: DataFrame, values: Sequence[Column], min_share: float) -> DataFrame:
+    """The :func:`frequent_values` of several expressions of one type, by their ``place``, from a single pass."""
     # There is one sketch to merge per task, so their number is tied to the cluster and not to the data.
     tasks = max(_shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
-    top = F.expr(f"approx_top_k(value, {int(2 / min_share)}, {int(12 / min_share)})")
+    size = f"{int(2 / min_share)}, {int(12 / min_share)}"
+    sketches = (
+        F.expr(f"struct({place} AS place, approx_top_k(v{place}, {size}) AS top, count(v{place}) AS table_rows)")
+        for place in range(len(values))
+    )
     return (
-        rows.select((F.col(value) if isinstance(value, str) else value).alias("value"))
-        .dropna()
+        rows.select(*(value.alias(f"v{place}") for place, value in enumerate(values)))
         .coalesce(tasks)
-        .agg(top.alias("top"), F.count("*").alias("table_rows"))
-        .select(F.inline("top").alias("value", "rows_estimate"), "table_rows")
-        .where(F.col("rows_estimate") > F.col("table_rows") * min_share)
+        .agg(F.array(*sketches).alias("sketches"))
+        .select(F.inline("sketches"))
+        .select("place", F.inline("top").alias("value", "rows_estimate"), "table_rows")
+        .where(F.isnotnull("value") & (F.col("rows_estimate") > F.col("table_rows") * min_share))
     )
 
 
+def _hot_hashes(table: DataFrame, hashes: Sequence[Column]) -> list[Row]:
+    partition = 1 / _shuffle_partitions(table)
+    share = min(0.05, max(partition / 4, min(SMALL_SHARE, 2 * partition), FINEST_SHARE))
+    return _frequent_in_each(table, hashes, share).collect()
+
+
 class HotKeys:
     """The values of a key that would overload a shuffle partition, found when they are first needed.
 
@@ -54,14 +72,24 @@ class HotKeys:
     """
 
     def __init__(self, table: DataFrame, *columns: str) -> None:
-        self.table = table
         self.columns = columns
+        self._search: Callable[[], list[Row]] = partial(_hot_hashes, table, [F.xxhash64(*columns)])
+        self._place = 0
+
+    @classmethod
+    def of_each(cls, table: DataFrame, **counted_rows: Column) -> dict[str, "HotKeys"]:
+        """The hot keys of several single columns, each among the rows that meet its condition, from one scan."""
+        hashes = [F.when(condition, F.xxhash64(column)) for column, condition in counted_rows.items()]
+        search, keys = cache(partial(_hot_hashes, table, hashes)), {}
+        for place, column in enumerate(counted_rows):
+            keys[column] = key = cls(table, column)
+            key._search, key._place = search, place
+        return keys
 
     @cached_property
     def found(self) -> list[Row]:
-        """The :func:`frequent_values` of the key's hash; never more than ``1 / MIN_HOT_SHARE``."""
-        share = min(0.05, max(MIN_HOT_SHARE, 0.25 / _shuffle_partitions(self.table)))
-        return frequent_values(self.table, F.xxhash64(*self.columns), share).collect()
+        """The :func:`frequent_values` of the key's hash: at most 20, or four per shuffle partition."""
+        return [key for key in self._search() if key.place == self._place]
 
 
 def skew_join(
@@ -82,6 +110,8 @@ def skew_join(
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "semi", "anti") or (right_hot and how != "inner"):
         raise ValueError(f"Cannot salt this side of a join of type {how}")
+    if any(left.schema[key].dataType != right.schema[key].dataType for key in left_hot.columns):
+        raise TypeError(f"The sides of the join hold {', '.join(left_hot.columns)} in different types")
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return _join(left, right, keys, how, condition)
 
@@ -90,8 +120,6 @@ def skew_join(
     hot = {key.value: key for key in sorted(on_left + on_right, key=lambda key: key.rows_estimate)}
     if not hot:
         return _join(left, right, keys, how, condition)
-    if left.select(keys).dtypes != right.select(keys).dtypes:
-        raise TypeError(f"The sides of the join hold {', '.join(keys)} in different types")
 
     pieces = SALTS_PER_PARTITION * _shuffle_partitions(left)
     salts = {value: math.ceil(pieces * key.rows_estimate / key.table_rows) for value, key in hot.items()}

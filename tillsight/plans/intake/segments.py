@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillsight.config import DEFAULT_RULES, Rules
 from tillsight.functions.labels import label_where
-from tillsight.operators.customers import assemble_features, customer_base, customer_totals, product_ranges
+from tillsight.operators.customers import customer_base, customer_totals
 from tillsight.operators.sales import SEGMENT_COLUMNS
 from tillsight.operators.scoring import with_personas, with_rfm_segments
 from tillsight.session import checkpointed
@@ -23,7 +23,7 @@ def stored_segments_merge(
     book, warehouse = tables.order_book(), open_warehouse(tables, target)
     table, stored = warehouse.checkout("stored_segments")
 
-    customers, _ = customer_base(assemble_features(customer_totals(book), product_ranges(book)))
+    customers, _ = customer_base(customer_totals(book, with_range=True))
     fresh = with_personas(with_rfm_segments(customers), rules).select(*SEGMENT_COLUMNS)
     old = stored.distinct().toDF("customer_id", "old_trait", "old_micro")
     outcomes = [

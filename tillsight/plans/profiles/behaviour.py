@@ -29,7 +29,6 @@ from tillsight.operators.customers import (
     customer_totals,
     discount_total,
     month_crosstab,
-    product_ranges,
 )
 from tillsight.operators.quantiles import exact_quantiles
 from tillsight.operators.scoring import with_buying_bands, with_personas
@@ -40,7 +39,7 @@ from tillsight.sources import Source, open_source
 def behaviour_bands(spark: SparkSession, source: str | Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each buyer's band for spend per order, number of orders, product variety and time since the last order."""
     book = open_source(spark, source).order_book()
-    customers, _ = customer_base(assemble_features(customer_totals(book), product_ranges(book)))
+    customers, _ = customer_base(customer_totals(book, with_range=True))
     return with_buying_bands(customers, rules).select(
         "customer_id",
         "spend_band",
@@ -57,7 +56,7 @@ def band_limit_review(spark: SparkSession, source: str | Source, rules: Rules =
     all bands of its metric to be equally large.
     """
     book = open_source(spark, source).order_book()
-    customers, population = customer_base(assemble_features(customer_totals(book), product_ranges(book)))
+    customers, population = customer_base(customer_totals(book, with_range=True))
     banded = with_buying_bands(customers, rules).withColumn("recency_band", recency_band(F.col("recency"), rules))
     metrics = {
         "spend_per_order": ("spend_band", SPEND_BANDS, rules.spend_limits),
@@ -89,7 +88,7 @@ def band_limit_review(spark: SparkSession, source: str | Source, rules: Rules =
 def trait_segments(spark: SparkSession, source: str | Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each buyer's persona, the four flags that it follows from and its position in reports."""
     book = open_source(spark, source).order_book()
-    customers = assemble_features(customer_totals(book), product_ranges(book))
+    customers = customer_totals(book, with_range=True)
     return with_personas(customers, rules).select(
         "customer_id",
         *(persona.flag for persona in PERSONAS),

@@ -11,12 +11,10 @@ from tillsight.functions.dates import calendar_year, elapsed_days
 from tillsight.functions.money import money_sum, ratio
 from tillsight.operators.cleaning import only_shoppers
 from tillsight.operators.customers import (
-    assemble_features,
     customer_base,
     customer_totals,
     discount_total,
     population_figures,
-    product_ranges,
 )
 from tillsight.operators.facts import order_facts
 from tillsight.operators.scoring import RFM_METRICS, SCORE_COLUMNS, rfm_cuts, with_rfm_segments
@@ -27,7 +25,7 @@ from tillsight.sources import Source, open_source
 def rfm_metrics(spark: SparkSession, source: str | Source) -> DataFrame:
     """Each buyer's days since the last order, orders, revenue, product variety, discount and spend per order."""
     book = open_source(spark, source).order_book()
-    customers, _ = customer_base(assemble_features(customer_totals(book, discount_total()), product_ranges(book)))
+    customers, _ = customer_base(customer_totals(book, discount_total(), with_range=True))
     return customers.select("customer_id", *RFM_METRICS, "product_range", "discount", "spend_per_order")
 
 

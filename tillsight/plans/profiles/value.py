@@ -12,7 +12,7 @@ from tillsight.operators.customers import (
     assemble_features,
     customer_base,
     customer_totals,
-    first_year_sales,
+    header_features,
     standardize,
     with_lifetime_value,
 )
@@ -35,7 +35,7 @@ def lifetime_value(spark: SparkSession, source: str | Source) -> DataFrame:
 def customer_growth(spark: SparkSession, source: str | Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each buyer's yearly growth from the sales of their first calendar year to their lifetime revenue."""
     book = open_source(spark, source).order_book()
-    customers, population = customer_base(assemble_features(customer_totals(book), first_year_sales(book.headers)))
+    customers, population = customer_base(assemble_features(customer_totals(book), header_features(book.headers)))
     return (
         customers.select("customer_id", "monetary", "first_year", "first_year_sales")
         .withColumn("growth_pct", growth_rate("monetary", "first_year_sales", population.span_years))

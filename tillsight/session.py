@@ -7,8 +7,10 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from typing import Any
 
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillsight.files import Folder
+from tillsight.files import Folder, ScratchFolder
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -37,6 +39,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _session_lock = threading.Lock()
 _contexts_with_library = weakref.WeakSet()
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -110,10 +113,21 @@ def measured(rows: DataFrame) -> DataFrame:
 
     Spark estimates a filter or an aggregate to be about as large as its input. For a small digest of a large
     table that rules out a broadcast, and the other side of the join is shuffled for nothing.
+    The files last as long as the enclosing :func:`scratch_scope`, or else the application.
     """
-    path = new_scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    if scope := _scratch_scope.get():
+        scope.callback(folder.release)
+    rows.write.parquet(f"{folder.path}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the files of all tables :func:`measured` within. For steps that store their whole result."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -126,5 +140,5 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
