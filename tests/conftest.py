@@ -91,6 +91,8 @@ def failing_write():
 
 @pytest.fixture(scope="session")
 def sample_shop():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

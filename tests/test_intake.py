@@ -1,15 +1,17 @@
 """What the landing, validation and update jobs store, and that repeating them is safe."""
 
+import csv
 from datetime import datetime
 
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
-from tests.shops import line, write_tables
+from tests.shops import add_file, line, write_tables
 from tillsight.plain_sql import plain_sql
 from tillsight.plans import intake, profiles
 from tillsight.plans.intake.feed import MalformedDateError
 from tillsight.plans.intake.landing import SOURCE_TABLES
+from tillsight.plans.intake.updates import DEFAULT_ROLLUP_LOADS, DEFAULT_TOTALS_LOADS
 from tillsight.sources import Warehouse
 
 
@@ -106,6 +108,33 @@ def test_loads_can_be_applied_in_separate_runs(spark, late_shop, warehouse, job,
     assert_same_rows(job(spark, late_shop, warehouse), run_sql(late_shop, plain_sql(job.__name__)))
 
 
+@pytest.mark.parametrize(
+    ("job", "ends", "table", "amount"),
+    [
+        (intake.incremental_customer_totals, DEFAULT_TOTALS_LOADS, "customer_totals", "monetary"),
+        (intake.late_order_rollup_update, DEFAULT_ROLLUP_LOADS, "monthly_segment_rollup", "revenue"),
+    ],
+)
+def test_an_open_load_takes_later_rows_once_and_can_be_closed(spark, late_shop, warehouse, job, ends, table, amount):
+    job(spark, late_shop, warehouse)
+    add_file(late_shop, "order_details", [line(1, 2, 90, loaded_at="2020-01-05"), line(2, 1, 7)])
+    for _ in range(2):
+        assert_same_rows(job(spark, late_shop, warehouse), run_sql(late_shop, plain_sql(job.__name__)))
+
+    add_file(late_shop, "order_details", [line(3, 1, 1000, loaded_at="2020-03-01")])
+    for later_ends, total in (([datetime(2020, 2, 1)], 120), ([datetime(2020, 2, 1), None], 1132)):
+        job(spark, late_shop, warehouse, load_ends=[*ends[:-1], *later_ends])
+        assert warehouse.read(table).groupBy().sum(amount).first() == (total,)
+
+
+def test_a_plain_reader_finds_each_exported_customer_once_after_two_exports(spark, sample_shop, tmp_path):
+    for _ in range(2):
+        audience = profiles.winback_export(spark, sample_shop, tmp_path).collect()
+    files = (tmp_path / "winback_export").rglob("*.csv")
+    exported = [int(row["customer_id"]) for file in files for row in csv.DictReader(file.read_text().splitlines())]
+    assert audience and sorted(exported) == sorted(row.customer_id for row in audience)
+
+
 def test_late_rows_rewrite_only_their_months_and_only_once(spark, late_shop, warehouse):
     for _ in range(2):
         found = intake.late_order_rollup_update(spark, late_shop, warehouse)

@@ -1,6 +1,7 @@
 """Properties of the plans and tasks that decide whether a job still works on a very large input."""
 
 import re
+from datetime import datetime
 
 import pytest
 
@@ -57,6 +58,48 @@ def test_no_task_receives_a_whole_hot_key(spark, lopsided_shop, set_conf, spark_
     assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < ROWS / 5
 
 
+def total_of(tasks, group, metric):
+    return sum(task["Task Metrics"][group][metric] for task in tasks if "Task Metrics" in task)
+
+
+def full_scans(spark_events, table):
+    """The number of stages that have read rows from the files of ``table``."""
+
+    def row_counters(node):
+        if f"{table}.parquet" in node["metadata"].get("Location", ""):
+            yield from (each["accumulatorId"] for each in node["metrics"] if each["name"] == "number of output rows")
+        for child in node["children"]:
+            yield from row_counters(child)
+
+    plans = spark_events("SQLExecutionStart") + spark_events("SQLAdaptiveExecutionUpdate")
+    counters = {counter for plan in plans for counter in row_counters(plan["sparkPlanInfo"])}
+    stages = (stage["Stage Info"]["Accumulables"] for stage in spark_events("StageCompleted"))
+    return sum(each["ID"] in counters for updated in stages for each in updated)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("name", "scans"), [("customer_profiles", [3, 2]), ("full_refresh", [4, 3])])
+def test_the_order_tables_are_scanned_once_for_hot_keys_and_once_per_use(spark, sample_shop, spark_events, name, scans):
+    JOBS[name](spark, sample_shop)
+    assert [full_scans(spark_events, table) for table in ("order_headers", "order_details")] == scans
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_load_of_one_day_does_not_shuffle_the_history(spark, sample_shop, spark_events, tmp_path):
+    ends, shuffled = [datetime(2019, 12, 1), datetime(2019, 12, 2)], []
+    for loads in (1, 2):
+        JOBS["incremental_customer_totals"](spark, sample_shop, tmp_path, ends[:loads])
+        shuffled.append(total_of(spark_events("TaskEnd"), "Shuffle Write Metrics", "Shuffle Records Written"))
+    assert shuffled[1] - shuffled[0] < shuffled[0] / 10
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_small_feed_does_not_shuffle_the_order_table(spark, tmp_path, spark_events):
+    shop = write_tables(tmp_path, order_headers=[(each, 1) for each in range(5000)], order_feed=[(1, 7), (2, 9999)])
+    assert JOBS["order_feed_upsert"](spark, shop).count() == 5001
+    assert total_of(spark_events("TaskEnd"), "Shuffle Write Metrics", "Shuffle Records Written") < 5000 / 10
+
+
 def test_rollups_read_only_the_rows_and_columns_they_need(spark, sample_shop, capsys):
     JOBS["segment_rollups"](spark, sample_shop).explain("formatted")
     plan = capsys.readouterr().out

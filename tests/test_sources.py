@@ -11,6 +11,8 @@ import pytest
 from pyspark.errors import DateTimeException, SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tests.shops import add_file, arrow_table, worked_example, write_tables
+from tillsight.plans import intake, profiles
 from tillsight.session import shared_folder
 from tillsight.sources import Layout, ParquetSource, StoredAs
 from tillsight.sources.schemas import SchemaError
@@ -28,6 +30,31 @@ def test_every_missing_and_mistyped_column_is_named(spark, tmp_path):
         ParquetSource(spark, str(tmp_path)).read("order_headers")
 
 
+@pytest.mark.parametrize("name", ["0 first [1].parquet", "z-last.parquet"])
+def test_every_file_of_a_table_is_held_to_its_schema(spark, tmp_path, name):
+    shop, order = write_tables(tmp_path, **worked_example()), [(50, 1, None, 5, "2019-01-01")]
+    add_file(shop, "order_headers", order)
+    file = tmp_path / "order_headers.parquet" / name
+
+    pq.write_table(arrow_table("order_headers", order).drop_columns("total"), file)
+    with pytest.raises(SchemaError, match="total is missing"):
+        profiles.customer_profiles(spark, shop)
+    pq.write_table(arrow_table("order_headers", order, text_ids=True), file)
+    with pytest.raises(SchemaError, match="order_headers"):
+        ParquetSource(spark, shop).stream("order_headers")
+    pq.write_table(arrow_table("order_headers", order).append_column("note", [["x"]]), file)
+    assert ParquetSource(spark, shop).read("order_headers").count() == 9
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_ids_of_mixed_types_fail_at_every_size(spark, tmp_path, set_conf, threshold):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", threshold)
+    for name, rows in worked_example().items():
+        add_file(tmp_path, name, rows, text_ids=name == "customer_details")
+    with pytest.raises(SchemaError, match="customer_details.customer_id is string"):
+        intake.order_validation(spark, tmp_path)
+
+
 def test_narrow_types_widen_and_extra_columns_go(spark, tmp_path):
     columns = {
         "note": ["x"],

@@ -1,16 +1,20 @@
 """Streams give the batch result however their rows are cut into files, runs and failed attempts."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql
-from tests.shops import add_file, line, messy_rows, write_tables
+from tests.shops import INPUT_TABLES, add_file, line, messy_rows, write_tables
 from tillsight import streaming
 from tillsight.plain_sql import plain_sql
-from tillsight.sources import ParquetSource, batches
+from tillsight.session import shared_folder
+from tillsight.sources import ParquetSource, Warehouse, batches
 from tillsight.sources.versioned import VersionedTable
+from tillsight.streaming import runner
 
 # Each job, the tables that it reads as streams, and the last table that a batch writes.
 STREAMS = {
@@ -79,11 +83,56 @@ def test_a_header_in_a_later_file_lifts_the_flag_from_its_line(spark, tmp_path):
     assert matches() == [(1, True), (2, False)]
 
 
-def test_piled_up_changes_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "MAX_CHANGE_FOLDERS", 2)
-    counts = batches.KeyedTable(VersionedTable(spark, str(tmp_path)), ["id"])
-    for batch_no in range(4):
-        changes = spark.range(batch_no, batch_no + 2).withColumn("n", F.lit(1))
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path, job):
+    (streamed, _), rows, shop = STREAMS[job], messy_rows(seed=11), tmp_path / "shop"
+    for name in INPUT_TABLES:
+        (shop / f"{name}.parquet").mkdir(parents=True)
+        if name not in streamed:
+            add_file(shop, name, rows[name])
+    assert job(spark, shop, tmp_path / "target").isEmpty()
+
+    for name in streamed:
+        add_file(shop, name, rows[name])
+    assert_same_rows(job(spark, shop, tmp_path / "target"), run_sql(shop, plain_sql(job.__name__)))
+
+
+@pytest.mark.parametrize("job", [streaming.stream_weekly_rollup, streaming.stream_order_line_match])
+def test_many_small_batches_open_few_folders_and_leave_no_scratch(spark, tmp_path, monkeypatch, job):
+    days = ["2015-02-02", "2016-02-02", "2017-02-02", *(f"2019-02-{day:02d}" for day in range(1, 6))]
+    shop = write_tables(
+        tmp_path / "shop",
+        customer_details=[(1,)],
+        stored_segments=[(1, "Core", "Failed")],
+        order_details=[line(number, 1, 5, loaded_at=day) for number, day in enumerate(days)],
+    )
+    for number, day in enumerate(days):
+        add_file(shop, "order_headers", [(number, 1, None, 1, day, day)])
+
+    def noting_read(table, parts=None):
+        opened.append(len(table.paths(parts)))
+        return read(table, parts)
+
+    def scratch_tables():
+        return set(Path(urlparse(shared_folder(spark)).path).glob("tillsight-*/rows"))
+
+    opened, read, scratch_before = [], VersionedTable.read, scratch_tables()
+    monkeypatch.setattr(VersionedTable, "read", noting_read)
+    monkeypatch.setattr(runner, "MAX_FOLDERS", 2)
+    result = job(spark, ParquetSource(spark, shop, files_per_batch=1), tmp_path / "target")
+    assert_same_rows(result, run_sql(shop, plain_sql(job.__name__)))
+    # The first read is of the batch that brings all the lines, and the last is of the whole result.
+    assert max(opened[1:-1]) <= 3 and scratch_tables() == scratch_before
+
+
+def test_batches_write_only_their_keys_until_the_table_is_compacted(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    counts = batches.KeyedTable(warehouse.table("counts"), ["id"])
+    for batch_no in range(17):
+        changes = spark.range(batch_no, batch_no + 2, numPartitions=1).withColumn("n", F.lit(1))
         counts.merge(changes, batch_no, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
-    assert sorted(counts.read().collect()) == [(0, 1), (1, 2), (2, 2), (3, 2), (4, 1)]
-    assert len(counts.table.paths()) == 2
+    assert counts.table.read().count() == 2 * 17
+
+    warehouse.compact("counts")
+    assert sorted(warehouse.read("counts").collect()) == [(0, 1), *((key, 2) for key in range(1, 17)), (17, 1)]
+    assert len(warehouse.table("counts").paths()) == 1

@@ -28,6 +28,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options["source"] = _open_source(spark, options["source"], options.pop("overlay"), settings.get("source", {}))
     if options.get("target", "").startswith("jdbc:"):
         options["target"] = _open_database(spark, options["target"], settings.get("target", {}))
+    if (options.get("profile_store") or "").startswith("jdbc:"):
+        options["profile_store"] = _open_database(spark, options["profile_store"], settings.get("source", {}))
     if "project_id" in options:
         options["scope"] = Scope(**{name: options.pop(name) for name in DEFAULT_SCOPE.chart})
     if "rules" in inspect.signature(job).parameters:
@@ -61,6 +63,10 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         default, flag = parameter.default, _flag(name)
         if name == "target":
             command.add_argument(flag, required=True, help="folder for the stored tables, or for a refresh a JDBC URL")
+        elif name == "profile_store":
+            command.add_argument(flag, help="folder, or JDBC URL with the source's settings, for the profile table")
+        elif name == "segments_table":
+            command.add_argument(flag, help="source table to take the segments from")
         elif name == "scope":
             for part, value in DEFAULT_SCOPE.chart.items():
                 command.add_argument(_flag(part), default=value, help="default: %(default)s")

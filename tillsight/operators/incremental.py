@@ -1,11 +1,13 @@
 """Stored aggregates that are kept current batch by batch, for scheduled loads and for streams alike."""
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.sources.batches import KeyedTable, append_batch
+from tillsight.operators.key_filter import KeyFilter
+from tillsight.sources.batches import BATCH_MARK, KeyedTable, append_batch, bucket_part
 from tillsight.sources.versioned import VersionedTable
 
 
@@ -15,6 +17,7 @@ class RunningTotals:
     ``measures`` maps columns of a batch to aggregates that can be applied to their own results, such as sum or
     max. ``distinct`` maps the name of a count to the never-null column that it counts. A distinct count cannot
     be merged, so ``ledger`` remembers which values each key has had and the count rises only by the new ones.
+    It is filed by ``part``, an expression of the keys, and a batch opens only the parts that it adds to.
     """
 
     def __init__(
@@ -24,18 +27,26 @@ class RunningTotals:
         keys: Sequence[str],
         measures: Mapping[str, Callable[[Column], Column]],
         distinct: Mapping[str, str],
+        part: Column | None = None,
     ) -> None:
         self.totals = KeyedTable(totals, keys)
         self._ledger = ledger
         self._keys = list(keys)
         self._measures = measures
         self._distinct = distinct
+        self._part = bucket_part(*keys) if part is None else part
 
-    def add(self, batch: DataFrame, batch_no: int) -> None:
+    def rewind(self, batch_no: int) -> None:
+        """Let the next batch follow ``batch_no``, in place of any later ones."""
+        for table in (self.totals.table, self._ledger):
+            table.rewind(BATCH_MARK, batch_no)
+
+    def add(self, batch: DataFrame, batch_no: int, marks: Mapping[str, Any] | None = None) -> None:
         """Take in a batch. The totals are computed from its stored ledger entries, so a retry sees the same rows."""
         counted = list(self._distinct.values())
         sets = batch.groupingSets([[*self._keys, column] for column in counted], *self._keys, *counted)
-        entries, earlier = append_batch(self._ledger, sets.agg(*self._merged()), batch_no)
+        added, before = append_batch(self._ledger, sets.agg(*self._merged()), self._part, batch_no)
+        entries, earlier = added.read(), before.read(added.parts) if before.parts & added.parts else None
 
         # The entries of any one counted column cover the whole batch, so the measures come from the first.
         changes = self._mark_repeats(entries, earlier).selectExpr(
@@ -44,7 +55,7 @@ class RunningTotals:
             *(f"if(is_repeat OR {column} IS NULL, 0L, 1L) AS {name}" for name, column in self._distinct.items()),
         )
         totals = [*self._merged(), *(F.sum(name).alias(name) for name in self._distinct)]
-        self.totals.merge(changes, batch_no, lambda rows: rows.groupBy(self._keys).agg(*totals), touched=entries)
+        self.totals.merge(changes, batch_no, lambda rows: rows.groupBy(self._keys).agg(*totals), entries, marks)
 
     def _merged(self) -> list[Column]:
         return [aggregate(F.col(name)).alias(name) for name, aggregate in self._measures.items()]
@@ -53,8 +64,8 @@ class RunningTotals:
         """Add ``is_repeat`` to a batch's ledger entries: whether an earlier batch had the same key and value."""
         if earlier is None:
             return entries.withColumn("is_repeat", F.lit(False))
-        entry = F.struct(*self._keys, *self._distinct.values()).alias("entry")
-        # The semi join filters the ledger as it is scanned when the batch is small enough to broadcast.
-        repeats = earlier.select(entry).join(entries.select(entry), "entry", "semi").distinct()
+        columns = [*self._keys, *self._distinct.values()]
+        entry, suspects = F.struct(*columns).alias("entry"), KeyFilter(entries, *columns).candidates(earlier)
+        repeats = suspects.select(entry).distinct()
         marked = entries.select("*", entry).join(repeats.withColumn("is_repeat", F.lit(True)), "entry", "left")
         return marked.drop("entry").fillna({"is_repeat": False})

@@ -1,5 +1,7 @@
 """Published history: every refresh adds a snapshot to its scope and deactivates the ones before it."""
 
+import hashlib
+import json
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -20,6 +22,11 @@ def is_active() -> Column:
     return F.col("active").eqNullSafe(ACTIVE)
 
 
+def scope_name(scope: Mapping[str, str]) -> str:
+    """A name for a scope that is safe in a path or as a key, whatever its ids contain."""
+    return "scope-" + hashlib.sha256(json.dumps(sorted(scope.items())).encode()).hexdigest()[:32]
+
+
 def as_snapshot(rows: DataFrame, scope: Mapping[str, str], run_time: datetime) -> DataFrame:
     """Tag rows as the live snapshot of ``scope``."""
     tags = {name: F.lit(value) for name, value in scope.items()}

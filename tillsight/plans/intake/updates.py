@@ -1,12 +1,15 @@
 """Keeping stored results current load by load, without starting from nothing each time.
 
 Headers and lines belong to a load by their own ``loaded_at``, so the two may arrive apart. Loads are given by their
-ends, oldest first. Those that the target has already taken in are skipped, so a schedule can pass the same list with
-one more end each time. A final ``None`` is a load of everything else, rows without a load time included.
+ends, oldest first, and a final ``None`` is an open load of everything else, rows without a load time included.
+
+The target notes how many rows each load had. A load is skipped while that still holds, so a schedule can pass the same
+list with one more end each time. A load that has gained rows, as the open one does, or an open one that now has an end,
+is applied again in place of its earlier result. The source tables are taken to be only ever appended to.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import replace
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
 from itertools import pairwise
@@ -27,28 +30,46 @@ from tillsight.operators.cleaning import (
 )
 from tillsight.operators.facts import folded_facts
 from tillsight.operators.incremental import RunningTotals
+from tillsight.operators.key_filter import KeyFilter
 from tillsight.operators.rollups import sales_measures
 from tillsight.operators.sales import SEGMENT_LABELS, sales_orders
-from tillsight.operators.skew import skew_join
-from tillsight.session import measured
+from tillsight.session import measured, scratch_scope
 from tillsight.sources import Source, Warehouse, open_source, open_warehouse
-from tillsight.sources.batches import BATCH_MARK, has_batch
+from tillsight.sources.batches import BATCH_MARK
 from tillsight.sources.versioned import VersionedTable
 
 DEFAULT_TOTALS_LOADS = (datetime(2019, 7, 1), datetime(2019, 10, 1), None)
 DEFAULT_ROLLUP_LOADS = (datetime(2019, 12, 1), None)
 
 
+@dataclass(frozen=True)
+class Load:
+    number: int
+    start: datetime | None
+    end: datetime | None
+    rows: int
+
+    @property
+    def note(self) -> dict:
+        return {"end": self.end and self.end.isoformat(), "rows": self.rows}
+
+    @property
+    def marks(self) -> dict:
+        """What is stored together with the load's result."""
+        return {BATCH_MARK: self.number, f"load {self.number}": self.note}
+
+
 def incremental_customer_totals(
     spark: SparkSession,
     source: str | Source,
     target: str | Warehouse | None = None,
     load_ends: Sequence[datetime | None] = DEFAULT_TOTALS_LOADS,
+    compact: bool = False,
 ) -> DataFrame:
     """Keep stored totals per customer current load by load, and return them as they stood after each.
 
     The totals are the first and last order, distinct orders and products, and revenue. A load writes only the
-    customers that it touches.
+    customers that it touches. With ``compact``, the changes of all loads are afterwards merged into one.
     """
     tables = open_source(spark, source)
     book, warehouse = tables.order_book(), open_warehouse(tables, target)
@@ -60,8 +81,13 @@ def incremental_customer_totals(
         distinct={"frequency": "order_id", "product_range": "product_id"},
     )
     measures = ("order_date AS first_order", "order_date AS last_order", "amount AS monetary")
-    for load_no, start, end in _pending_loads(running.totals.table, load_ends):
-        running.add(_completed_facts(book, start, end).selectExpr("*", *measures), load_no)
+    for load in _pending_loads(running.totals.table, book, load_ends):
+        running.rewind(load.number - 1)
+        with scratch_scope():
+            running.add(_completed_facts(book, load).selectExpr("*", *measures), load.number, load.marks)
+    if compact:
+        warehouse.compact("customer_totals")
+        warehouse.compact("customer_totals_ledger")
 
     columns = ("customer_id", "first_order", "last_order", "frequency", "product_range", "monetary")
     states = (
@@ -86,38 +112,40 @@ def late_order_rollup_update(
     tables = open_source(spark, source)
     book, segments = tables.order_book_and("stored_segments")
     rollup = open_warehouse(tables, target).table("monthly_segment_rollup")
-    month, cell = month_start("order_date"), ["month_start", *SEGMENT_LABELS]
-
-    for load_no, start, end in _pending_loads(rollup, load_ends):
-        loaded, keep = _loaded_before(book, end), set()
-        if start is not None:
-            touched = _touched_months(loaded, _loaded_between(start, end), rules)
-            is_touched = F.array_contains(F.lit(sorted(touched)).cast("array<date>"), month)
-            headers = measured(loaded.headers.where(is_touched))
+    cell = ["month_start", *SEGMENT_LABELS]
+
+    for load in _pending_loads(rollup, book, load_ends):
+        rollup.rewind(BATCH_MARK, load.number - 1)
+        loaded, keep = _loaded_before(book, load.end), set()
+        if load.start is not None:
+            touched = _touched_months(loaded, _loaded_between(load.start, load.end), rules)
+            headers = loaded.headers.where(_in_months(touched))
             loaded, keep = replace(narrowed_to(loaded, headers), headers=headers), rollup.parts - touched
-        cells = sales_orders(loaded, segments, rules).withColumn("month_start", month).groupBy(cell)
-        by_month = cells.agg(*sales_measures()).repartition("month_start")
-        rollup.write(by_month, F.col("month_start"), keep, {BATCH_MARK: load_no})
+        cells = sales_orders(loaded, segments, rules).withColumn("month_start", month_start("order_date")).groupBy(cell)
+        rollup.write(cells.agg(*sales_measures()).repartition("month_start"), F.col("month_start"), keep, load.marks)
 
     before = rollup.as_of(BATCH_MARK, len(load_ends) - 1).read() if len(load_ends) > 1 else rollup.read(parts=())
     return rollup.read().join(before.selectExpr(*cell, "revenue AS previous_revenue"), cell, "left")
 
 
-def _pending_loads(table: VersionedTable, load_ends: Sequence[datetime | None]) -> Iterator[tuple]:
-    """The number, start and end of each load that ``table`` has not taken in yet.
-
-    A load's end is noted beside the table before it starts, because moving it later would lose or repeat rows.
-    """
+def _pending_loads(table: VersionedTable, book: OrderBook, load_ends: Sequence[datetime | None]) -> list[Load]:
+    """The loads from the first one on that ``table`` has not taken in as it is now."""
     if any(start is None or (end is not None and end <= start) for start, end in pairwise(load_ends)):
         raise ValueError("Load ends must rise, and only the last one may be open")
-    for load_no, (start, end) in enumerate(pairwise([None, *load_ends]), start=1):
-        note = f"loads/{load_no}.txt"
-        if not table.folder.exists(note):
-            table.folder.create_text(note, str(end))
-        elif (noted := table.folder.read_text(note)) != str(end):
-            raise ValueError(f"Load {load_no} was begun with the end {noted} and cannot be moved to {end}")
-        if not has_batch(table, load_no):
-            yield load_no, start, end
+    ends = F.lit([end.isoformat() for end in load_ends if end]).cast("array<timestamp_ntz>")
+    ends_passed = F.size(F.filter(ends, lambda end: F.isnull("loaded_at") | (end <= F.col("loaded_at"))))
+    arrivals = book.headers.select("loaded_at").union(book.lines.select("loaded_at"))
+    sizes = dict(arrivals.groupBy(ends_passed).count().collect())
+
+    pending = []
+    for number, (start, end) in enumerate(pairwise([None, *load_ends]), start=1):
+        load = Load(number, start, end, sizes.get(number - 1, 0))
+        noted = table.marks.get(f"load {number}", {})
+        if noted.get("end") not in (None, load.note["end"]):
+            raise ValueError(f"Load {number} was taken in with the end {noted['end']} and cannot be moved to {end}")
+        if pending or noted != load.note:
+            pending.append(load)
+    return pending
 
 
 def _loaded_between(start: datetime | None, end: datetime | None) -> Column:
@@ -132,22 +160,32 @@ def _loaded_before(book: OrderBook, end: datetime | None) -> OrderBook:
     return replace(book, headers=book.headers.where(has_arrived), lines=book.lines.where(has_arrived))
 
 
-def _completed_facts(book: OrderBook, start: datetime | None, end: datetime | None) -> DataFrame:
+def _completed_facts(book: OrderBook, load: Load) -> DataFrame:
     """The facts that a load completes: both their rows have arrived by its end, and at least one came with it."""
-    book, is_new = _loaded_before(book, end), _loaded_between(start, end)
-    if start is not None:
+    book, is_new = _loaded_before(book, load.end), _loaded_between(load.start, load.end)
+    if load.start is not None:
         new_headers, new_lines = (rows.where(is_new).select("order_id") for rows in (book.headers, book.lines))
         book = narrowed_to(book, new_headers.union(new_lines))
+        headers, lines = measured(book.headers), measured(book.lines.drop("status"))
+        customers = KeyFilter(headers, "customer_id").candidates(book.customers)
+        book = replace(book, customers=customers, headers=headers, lines=lines)
     headers = clean_orders(book, "order_id", "order_date", is_new.alias("has_new_header"))
     lines = product_lines(book.lines).select("order_id", "product_id", "amount", is_new.alias("has_new_line"))
     return folded_facts(headers, lines, book).where("has_new_header OR has_new_line")
 
 
+def _in_months(first_days: Collection[str]) -> Column:
+    """Ranges on the bare order date, which unlike a test of its month can be pushed down to the source."""
+    starts = (f"TIMESTAMP_NTZ '{day}'" for day in sorted(first_days))
+    ranges = (f"order_date >= {start} AND order_date < {start} + INTERVAL 1 MONTH" for start in starts)
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def _touched_months(book: OrderBook, is_new: Column, rules: Rules) -> set[str]:
     """The first days of the reported months that have a new header, or an order with a new line."""
     headers = reportable_orders(book.headers, rules).withColumn("month", month_start("order_date"))
     amended = positive_lines(book.lines).where(is_new).select("order_id").distinct()
-    orders = headers.select("order_id", "month")
-    by_line = skew_join(orders, amended, "order_id", "semi", left_hot=book.hot_header_orders)
+    orders = KeyFilter(amended, "order_id").candidates(headers).select("order_id", "month").distinct()
+    by_line = orders.join(amended, "order_id", "semi")
     touched = by_line.select("month").union(headers.where(is_new).select("month"))
     return {row.month.isoformat() for row in touched.distinct().collect()}

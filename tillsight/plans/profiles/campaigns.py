@@ -43,9 +43,7 @@ def winback_export(
     rows = assemble_features(audience, favourites, channel_crosstab(theirs)).selectExpr(
         "customer_id", *RFM_METRICS, "last_order", "product_id AS top_product_id", "channel_band"
     )
-    export = open_warehouse(tables, target).table("winback_export", "csv")
-    export.write(rows, part=F.col("channel_band"))
-    return export.read()
+    return open_warehouse(tables, target).export("winback_export", rows, folder_by="channel_band")
 
 
 def segment_control_sample(

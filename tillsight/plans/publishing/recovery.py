@@ -1,6 +1,5 @@
 """A recovery drill: stop a refresh in the middle of publishing, start it again and watch what readers see."""
 
-from collections.abc import Mapping
 from contextlib import suppress
 from datetime import datetime
 
@@ -15,6 +14,7 @@ from tillsight.operators.snapshots import is_active
 from tillsight.plans.publishing.refresh import Refresh
 from tillsight.session import literal_table
 from tillsight.sources import Source, Warehouse, open_source, open_warehouse
+from tillsight.sources.versioned import VersionedTable
 
 EXTRACTS = ("profile", *GRAINS)
 
@@ -23,14 +23,17 @@ class Stopped(RuntimeError):
     """The drill ended a run on purpose."""
 
 
+class _UncommittedTable(VersionedTable):
+    def commit(self, *_: object) -> None:
+        raise Stopped(self.folder.path)
+
+
 class _StoppingWarehouse(Warehouse):
-    """Stops the run when the files of all but one row of each rollup have been written."""
+    """Publishes as usual, but stops the run between writing the files of the rollups and making them visible."""
 
-    def publish(self, table: str, snapshot: DataFrame, scope: Mapping[str, str], run_time: datetime) -> None:
-        if table == "published_rollups":
-            self.table(table).stage(snapshot.where("sno > 0"))
-            raise Stopped(table)
-        super().publish(table, snapshot, scope, run_time)
+    def table(self, name: str) -> VersionedTable:
+        kind = _UncommittedTable if name == "published_rollups" else VersionedTable
+        return kind(self.spark, f"{self.root}/{name}")
 
 
 def live_extracts(published: Source, scope: Scope) -> DataFrame:

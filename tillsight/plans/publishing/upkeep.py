@@ -4,20 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.config import DEFAULT_RULES, DEFAULT_SCOPE, Rules, Scope
-from tillsight.functions.dates import local_time
 from tillsight.functions.labels import has_values, label_where
 from tillsight.functions.money import money_sum, money_total
 from tillsight.operators.merges import latest_per_key, update_by_key
 from tillsight.operators.rollups import CELL_COLUMNS
-from tillsight.operators.snapshots import (
-    ACTIVE,
-    INACTIVE,
-    SCOPE_KEYS,
-    SNAPSHOT_KEYS,
-    is_active,
-    join_snapshots,
-    snapshot_age,
-)
+from tillsight.operators.snapshots import SCOPE_KEYS, SNAPSHOT_KEYS, is_active, join_snapshots, snapshot_age
 from tillsight.plans.rollups.job import segment_rollups
 from tillsight.session import checkpointed
 from tillsight.sources import Source, Warehouse, open_source, open_warehouse
@@ -81,14 +72,13 @@ def snapshot_rollback(
     No row is removed, so running it again changes nothing; nor does it for a scope with a single snapshot.
     Returns the keys, segments and flag of every row of the history.
     """
-    table, history = open_warehouse(open_source(spark, source), target).checkout("published_profiles")
-    in_scope = has_values(scope.widget)
-    newest_two = history.where(in_scope).select("published_at").distinct().orderBy(F.desc("published_at")).take(2)
+    warehouse = open_warehouse(open_source(spark, source), target)
+    times = warehouse.read("published_profiles").where(has_values(scope.widget)).select("published_at").distinct()
+    newest_two = times.orderBy(F.desc("published_at")).take(2)
     if len(newest_two) == 2:
-        restored = F.when(F.col("published_at") == local_time(newest_two[1].published_at), ACTIVE).otherwise(INACTIVE)
-        history = history.withColumn("active", F.when(in_scope, restored).otherwise(F.col("active")))
-    table.write(history, history_part())
-    return table.read().select(*SNAPSHOT_KEYS, "sno", "customer_id", "trait_segment", "micro_segment", "active")
+        warehouse.restore("published_profiles", scope.widget, newest_two[1].published_at)
+    history = warehouse.read("published_profiles")
+    return history.select(*SNAPSHOT_KEYS, "sno", "customer_id", "trait_segment", "micro_segment", "active")
 
 
 def snapshot_archive(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators.cleaning import ORDER_COLUMNS, OrderBook
 from tillsight.operators.skew import HotKeys, skew_join
 from tillsight.session import concurrently
+from tillsight.sources.schemas import check_id_types
 
 BOOK_TABLES = ("customer_details", "employee_details", "order_headers", "order_details")
 
@@ -32,9 +33,19 @@ class Source(ABC):
         """``table`` as a stream of its present and future rows."""
         raise NotImplementedError(f"{table} cannot be streamed: only tables that arrive as Parquet files can")
 
+    def absent_columns(self, table: str) -> set[str]:
+        """The declared columns that ``table`` does not have here, and that therefore read as null."""
+        return set()
+
+    def pin(self, table: str) -> DataFrame:
+        """``table`` for a job that scans it more than once: cheap to scan again, and the same rows each time."""
+        return self.read(table)
+
     def read_all(self, *tables: str) -> list[DataFrame]:
-        """Open several tables side by side, since each has to list its files and look up its schema."""
-        return concurrently(self.spark, *(partial(self.read, table) for table in tables))
+        """:meth:`pin` several tables side by side. Raises ``SchemaError`` unless their ids can be joined."""
+        opened = concurrently(self.spark, *(partial(self.pin, table) for table in tables))
+        check_id_types(dict(zip(tables, opened, strict=True)))
+        return opened
 
     def order_book(self) -> OrderBook:
         """The four tables from which all customer and sales figures derive."""
@@ -70,7 +81,7 @@ class Target(Source):
 
     @abstractmethod
     def is_published(self, table: str, scope: Mapping[str, str], run_time: datetime) -> bool:
-        """Whether the last snapshot that ``scope`` published to ``table`` is the one of ``run_time``."""
+        """Whether the live snapshot of ``scope`` in ``table`` is the one of ``run_time``."""
 
     @abstractmethod
     def set_status(self, widget: Mapping[str, str], status: str) -> None:

@@ -4,30 +4,46 @@ Batches carry rising numbers. A table records the last number that it took in to
 is delivered again, or that stopped halfway, is applied exactly once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.operators.key_filter import KeyFilter
 from tillsight.session import measured
 from tillsight.sources.versioned import VersionedTable
 
 BATCH_MARK, KEYS_MARK = "batch", "keys"
-# A keyed table is rewritten in one piece when its changes have piled up to this many folders.
-MAX_CHANGE_FOLDERS = 16
 
 
 def has_batch(table: VersionedTable, batch_no: int) -> bool:
-    return table.marks.get(BATCH_MARK, -1) >= batch_no
+    return BATCH_MARK in table.marks and table.marks[BATCH_MARK] >= batch_no
 
 
-def append_batch(table: VersionedTable, rows: DataFrame, batch_no: int) -> tuple[DataFrame, DataFrame | None]:
-    """Append ``rows`` unless that is done already. Returns them as stored, and the rows of earlier batches if any."""
-    part = str(batch_no)
+def quarter_part(moment: Column | str) -> Column:
+    """The part for rows that are filed by a time, so that a batch opens only the times around its own."""
+    return F.concat_ws("-Q", F.year(moment), F.quarter(moment))
+
+
+def bucket_part(*columns: str, buckets: int = 16) -> Column:
+    """The part for rows that are filed by a key without a useful order."""
+    return F.pmod(F.xxhash64(*columns), F.lit(buckets))
+
+
+def parts_of(rows: DataFrame, *parts: Column) -> set[str]:
+    """The names that the part expressions take on ``rows``."""
+    return {name for (name,) in rows.select(F.explode(F.array(*parts))).distinct().collect()}
+
+
+def append_batch(
+    table: VersionedTable, rows: DataFrame, part: Column, batch_no: int
+) -> tuple[VersionedTable, VersionedTable]:
+    """Append ``rows`` unless that is done already. Returns the table cut into this batch and the earlier ones."""
     if not has_batch(table, batch_no):
         table.append(rows, part, {BATCH_MARK: batch_no})
-    earlier = table.parts - {part}
-    return table.read({part}), table.read(earlier) if earlier else None
+    earlier = table.as_of(BATCH_MARK, batch_no - 1)
+    return table.since(earlier), earlier
 
 
 class KeyedTable:
@@ -41,11 +57,9 @@ class KeyedTable:
         """The current rows of all keys, or of the keys that occur in ``only``."""
         rows = self.table.read()
         if only is not None:
+            rows = KeyFilter(only, *self.keys).candidates(rows)
             rows = rows.join(only.select(self.keys).distinct(), self.keys, "semi")
-        if len(self.table.paths()) > 1:
-            latest = F.max("batch_no").over(Window.partitionBy(self.keys))
-            rows = rows.withColumn("is_current", F.col("batch_no") == latest).where("is_current")
-        return rows.drop("batch_no", "is_current")
+        return (self._current(rows) if len(self.table.paths()) > 1 else rows).drop("batch_no")
 
     def as_of(self, batch_no: int) -> DataFrame:
         return KeyedTable(self.table.as_of(BATCH_MARK, batch_no), self.keys).read()
@@ -56,6 +70,7 @@ class KeyedTable:
         batch_no: int,
         combine: Callable[[DataFrame], DataFrame],
         touched: DataFrame | None = None,
+        marks: Mapping[str, Any] | None = None,
     ) -> None:
         """Replace the rows of every key in ``changes`` by ``combine`` of its stored rows and its changes.
 
@@ -63,13 +78,17 @@ class KeyedTable:
         """
         if has_batch(self.table, batch_no):
             return
-        rewrite_all = not 0 < len(self.table.paths()) < MAX_CHANGE_FOLDERS
-        if not rewrite_all and touched is None:
-            changes = touched = measured(changes)
-        if self.table.exists:
-            changes = changes.unionByName(self.read(None if rewrite_all else touched).select(changes.columns))
-        self.table.write(
-            combine(changes).withColumn("batch_no", F.lit(batch_no).cast("long")),
-            keep=() if rewrite_all else self.table.parts,
-            marks={BATCH_MARK: batch_no, KEYS_MARK: self.keys},
-        )
+        if self.table.paths():
+            if touched is None:
+                changes = touched = measured(changes)
+            changes = changes.unionByName(self.read(touched).select(changes.columns))
+        merged = combine(changes).withColumn("batch_no", F.lit(batch_no).cast("long"))
+        self.table.append(merged, marks={**(marks or {}), BATCH_MARK: batch_no, KEYS_MARK: self.keys})
+
+    def compact(self, max_folders: int = 1) -> None:
+        """Drop the superseded rows, if the changes have piled up to more than ``max_folders``."""
+        self.table.compact(max_folders, self._current)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        latest = F.max("batch_no").over(Window.partitionBy(self.keys))
+        return rows.withColumn("is_current", F.col("batch_no") == latest).where("is_current").drop("is_current")

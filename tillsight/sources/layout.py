@@ -30,6 +30,11 @@ class StoredAs:
     def stored_name(self, column: str) -> str | None:
         return None if column in self.absent or column in self.fixed else self.columns.get(column, column)
 
+    def stored_schema(self, declared: StructType) -> StructType:
+        """The columns that the stored table has, in their declared types."""
+        names = ((self.stored_name(each.name), each.dataType) for each in declared)
+        return StructType([StructField(name, data_type) for name, data_type in names if name])
+
     def conform_columns(self, rows: DataFrame, schema: StructType) -> DataFrame:
         """Stored rows under the names of ``schema``, checked against its types."""
         if self.columns or self.absent or self.convert or self.fixed:

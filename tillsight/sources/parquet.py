@@ -1,15 +1,24 @@
 """A read-only folder of Parquet tables, as batches or as streams."""
 
+import re
+from functools import partial
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillsight.files import Folder
 from tillsight.sources.base import Source
+from tillsight.sources.footers import one_file_per_schema
 from tillsight.sources.layout import Layout, StoredAs
+from tillsight.sources.schemas import SCHEMAS, SchemaError
 
 
 class ParquetSource(Source):
     """Tables stored as ``<folder>/<table>.parquet``, each a single file or a folder of files.
 
+    Every file is held to the declared schema, and a folder without files is an empty table.
     ``files_per_batch`` limits how many new files a stream takes in at a time.
     """
 
@@ -22,21 +31,44 @@ class ParquetSource(Source):
         self.files_per_batch = files_per_batch
 
     def read(self, table: str) -> DataFrame:
-        return self.layout.assemble(table, self._scan)
+        return self.layout.assemble(table, partial(self._scan, table))
 
     def has(self, table: str) -> bool:
         folder = Folder(self.spark, self.folder)
         return any(folder.exists(f"{stored.name}.parquet") for stored in self.layout[table])
 
+    def absent_columns(self, table: str) -> set[str]:
+        return set.intersection(*(set(stored.absent) for stored in self.layout[table]))
+
     def stream(self, table: str) -> DataFrame:
         """``table`` as a stream that delivers every file once, those added later included."""
-        return self.layout.assemble(table, self._watch)
+        return self.layout.assemble(table, partial(self._watch, table))
+
+    def _scan(self, table: str, stored: StoredAs) -> DataFrame:
+        path = f"{self.folder}/{stored.name}.parquet"
+        try:
+            rows = self.spark.read.parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return self.spark.read.schema(stored.stored_schema(SCHEMAS[table])).parquet(path)
+        if len(files := rows.inputFiles()) > 1:
+            self._check_files(path, files, stored, stored.conform_columns(rows, SCHEMAS[table]).schema)
+        return rows
 
-    def _scan(self, stored: StoredAs) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{stored.name}.parquet")
+    def _check_files(self, path: str, files: list[str], stored: StoredAs, schema: StructType) -> None:
+        """Spark takes the schema from one file, and would read a column that another lacks as null."""
+        for file in map(unquote, one_file_per_schema(self.spark, files)):
+            rows = self.spark.read.option("basePath", path).parquet(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file))
+            try:
+                found = stored.conform_columns(rows, schema).schema
+            except SchemaError as error:
+                raise SchemaError(f"{error} in {file}") from None
+            if found.simpleString() != schema.simpleString():
+                raise SchemaError(f"Table {stored.name}: {file} holds its ids in other types than the first file")
 
-    def _watch(self, stored: StoredAs) -> DataFrame:
-        reader = self.spark.readStream.schema(self._scan(stored).schema)
+    def _watch(self, table: str, stored: StoredAs) -> DataFrame:
+        reader = self.spark.readStream.schema(self._scan(table, stored).schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A file stream refuses the path of a single file, but takes a pattern that matches just that file.

@@ -1,5 +1,7 @@
 """The declared schema of every table, and the check that holds a source to it."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DataType,
@@ -156,6 +158,17 @@ def _widens_to(found: DataType, declared: DataType) -> bool:
     return declared == TIME and isinstance(found, (DateType, TimestampType))
 
 
+def check_id_types(tables: Mapping[str, DataFrame]) -> None:
+    """Fail unless each kind of id has one type in all of these tables. Employee ids are customer ids."""
+    seen = {}
+    for table, rows in tables.items():
+        for name, found in rows.dtypes:
+            if name in ID_COLUMNS:
+                other, expected = seen.setdefault(name.replace("employee", "customer"), (f"{table}.{name}", found))
+                if found != expected:
+                    raise SchemaError(f"{table}.{name} is {found}, but {other} is {expected}")
+
+
 def checked(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
     """The declared columns of ``rows`` in their declared types.
 

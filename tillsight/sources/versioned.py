@@ -5,14 +5,17 @@ file under ``versions/`` list the folders that now make up the table. Readers go
 they never see a partial write, and a job can safely read the state that it is about to supersede.
 """
 
+import copy
 import json
 import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
-from typing import Any
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any, Self
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsight.files import Folder
@@ -20,10 +23,7 @@ from tillsight.session import literal_table
 
 MAIN_PART = "main"
 
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {"header": "true", "mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"},
-}
+_FOLDER_OF_FILE = r"(data/[0-9a-f]{32}(/part=[^/]+)?)/[^/]+$"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -47,12 +47,12 @@ class VersionedTable:
     Rows can be filed in named parts, such as months, which can then be read and replaced on their own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._format = file_format
         names = (name for name in self.folder.names_in("versions") if name.endswith(".json"))
-        self._current = self._version(max((int(name.removesuffix(".json")) for name in names), default=0))
+        self._newest = max((int(name.removesuffix(".json")) for name in names), default=0)
+        self._current = self._version(self._newest)
 
     @property
     def exists(self) -> bool:
@@ -77,16 +77,22 @@ class VersionedTable:
         schema, paths = StructType.fromJson(self._current.schema), self.paths(parts)
         if not paths:
             return literal_table(self.spark, [], schema)
-        file_format = self._current.file_format
-        return self.spark.read.load(paths, file_format, schema, **FORMAT_OPTIONS[file_format])
-
-    def as_of(self, mark: str, value: int) -> "VersionedTable":
-        """The table as it last stood before the rising ``mark`` passed ``value``."""
-        past = VersionedTable(self.spark, self.folder.path, self._format)
-        while past.marks.get(mark, value) > value:
-            past._current = past._version(past._current.number - 1)
+        return self.spark.read.load(paths, self._current.file_format, schema)
+
+    def rewind(self, mark: str, value: int) -> None:
+        """Go back to where the table last stood before ``mark`` passed ``value``. The next write builds on that."""
+        while self.marks.get(mark, value) > value:
+            self._current = self._version(self._current.number - 1)
+
+    def as_of(self, mark: str, value: int) -> Self:
+        past = copy.copy(self)
+        past.rewind(mark, value)
         return past
 
+    def since(self, earlier: Self) -> Self:
+        """What has been written after an ``earlier`` state of this table."""
+        return self._limited_to(self._current.folders.keys() - earlier._current.folders.keys())
+
     def write(
         self,
         rows: DataFrame,
@@ -98,36 +104,53 @@ class VersionedTable:
 
         ``part`` names the part that the rows go to, or computes it for each row.
         """
-        folders = {folder: name for folder, name in self._current.folders.items() if name in keep}
-        version = Version(
-            self._current.number + 1,
-            self._format,
-            rows.schema.toNullable().jsonValue(),
-            folders | self.stage(rows, part),
-            {**self.marks, **(marks or {})},
-        )
-        try:
-            self.folder.create_text(self._version_file(version.number), json.dumps(asdict(version)))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(self.folder.path) from error
-        self._current = version
+        kept = {folder: name for folder, name in self._current.folders.items() if name in keep}
+        self.commit(kept | self.stage(rows, part), rows.schema, marks)
 
     def append(
         self, rows: DataFrame, part: Column | str = MAIN_PART, marks: Mapping[str, Any] | None = None
     ) -> None:
         self.write(rows, part, self.parts, marks)
 
+    def update(self, where: Column, column: str, value: Column, part: Column | str, marks: Mapping[str, Any]) -> None:
+        """Set ``column`` in some rows. Only the folders that hold such a row are written anew."""
+        holding = self.read().where(where).select(F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1))
+        touched = self._limited_to({unquote(folder) for (folder,) in holding.distinct().collect()})
+        if touched.parts:
+            rows = touched.read().withColumn(column, F.when(where, value).otherwise(F.col(column)))
+            self.commit(self.since(touched)._current.folders | self.stage(rows, part), rows.schema, marks)
+
+    def compact(self, max_folders: int = 1, tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Write each part that has more than ``max_folders`` folders into a single one."""
+        for part, folders in Counter(self._current.folders.values()).items():
+            if folders > max_folders:
+                self.write(tidy(self.read({part})), part, keep=self.parts - {part})
+
     def stage(self, rows: DataFrame, part: Column | str = MAIN_PART) -> dict[str, str]:
         """Write ``rows`` where no reader looks yet; returns the new folders and their parts."""
         folder = f"data/{uuid.uuid4().hex}"
-        path, options = f"{self.folder.path}/{folder}", FORMAT_OPTIONS[self._format]
         if isinstance(part, str):
-            rows.write.options(**options).save(path, self._format)
+            rows.write.parquet(f"{self.folder.path}/{folder}")
             return {folder: part}
-        rows.withColumn("part", part).write.options(**options).save(path, self._format, partitionBy="part")
+        rows.withColumn("part", part).write.parquet(f"{self.folder.path}/{folder}", partitionBy="part")
         names = (name for name in self.folder.names_in(folder) if name.startswith("part="))
         return {f"{folder}/{name}": unquote(name.removeprefix("part=")) for name in names}
 
+    def commit(self, folders: dict[str, str], schema: StructType, marks: Mapping[str, Any] | None) -> None:
+        """Make staged and earlier ``folders`` the next version."""
+        noted = {**self.marks, **(marks or {})}
+        version = Version(self._newest + 1, schema=schema.toNullable().jsonValue(), folders=folders, marks=noted)
+        try:
+            self.folder.create_text(self._version_file(version.number), json.dumps(asdict(version)))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(self.folder.path) from error
+        self._newest, self._current = version.number, version
+
+    def _limited_to(self, folders: Collection[str]) -> Self:
+        view = copy.copy(self)
+        view._current = replace(self._current, folders={name: self._current.folders[name] for name in sorted(folders)})
+        return view
+
     def _version(self, number: int) -> Version:
         return Version(**json.loads(self.folder.read_text(self._version_file(number)))) if number else Version()
 

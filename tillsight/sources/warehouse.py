@@ -1,20 +1,24 @@
 """A folder of versioned tables: the default target of every job that writes."""
 
-import hashlib
-import json
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
+from contextlib import suppress
 from datetime import datetime
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.files import Folder
+from tillsight.functions.dates import local_time
 from tillsight.functions.labels import has_values
-from tillsight.operators.snapshots import INACTIVE, supersede_snapshot
+from tillsight.operators.snapshots import ACTIVE, INACTIVE, scope_name, supersede_snapshot
 from tillsight.sources.base import Source, Target
 from tillsight.sources.batches import KEYS_MARK, KeyedTable
-from tillsight.sources.versioned import MAIN_PART, VersionedTable
+from tillsight.sources.versioned import MAIN_PART, ConcurrentWriteError, VersionedTable
 
 SUPERSEDED_PART = "superseded"
+CSV_OPTIONS = {"header": "true", "mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def history_part(live_part: Column | str = MAIN_PART) -> Column:
@@ -22,6 +26,18 @@ def history_part(live_part: Column | str = MAIN_PART) -> Column:
     return F.when(F.col("active") == INACTIVE, SUPERSEDED_PART).otherwise(live_part)
 
 
+def _until_committed(change: Callable) -> Callable:
+    """Start a change over whenever another run has committed first. Each conflict means that some run got through."""
+
+    @wraps(change)
+    def persistent(*arguments: object, **options: object) -> object:
+        while True:
+            with suppress(ConcurrentWriteError):
+                return change(*arguments, **options)
+
+    return persistent
+
+
 class Warehouse(Target):
     """Versioned tables under ``root``. A table that has no version yet is read from ``fallback``."""
 
@@ -30,12 +46,15 @@ class Warehouse(Target):
         self.root = root.rstrip("/")
         self.fallback = fallback
 
-    def table(self, name: str, file_format: str = "parquet") -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}", file_format)
+    def table(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/{name}")
 
     def read(self, table: str) -> DataFrame:
         return self.checkout(table)[1]
 
+    def pin(self, table: str) -> DataFrame:
+        return self.fallback.pin(table) if self.fallback and not self.table(table).exists else self.read(table)
+
     def has(self, table: str) -> bool:
         return self.table(table).exists or (self.fallback is not None and self.fallback.has(table))
 
@@ -54,34 +73,68 @@ class Warehouse(Target):
         return table, table.read()
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        stored = self.table(table)
-        stored.write(rows)
-        return stored.read()
+        folders = self.table(table).stage(rows)
+
+        @_until_committed
+        def commit() -> DataFrame:
+            stored = self.table(table)
+            stored.commit(folders, rows.schema, marks=None)
+            return stored.read()
 
+        return commit()
+
+    def compact(self, name: str, max_folders: int = 1) -> None:
+        """Merge the folders that batches have added to a table, where a part has more than ``max_folders``."""
+        table = self.table(name)
+        (KeyedTable(table, table.marks[KEYS_MARK]) if KEYS_MARK in table.marks else table).compact(max_folders)
+
+    def export(self, name: str, rows: DataFrame, folder_by: str) -> DataFrame:
+        """Make ``rows`` the only content of a plain folder of CSV files for other tools; returns them as read back.
+
+        The files are written aside and then swapped in. Earlier exports are kept under ``_exports``.
+        """
+        root, draft = Folder(self.spark, self.root), f"_exports/{name}-{uuid.uuid4().hex}"
+        rows.write.options(**CSV_OPTIONS).partitionBy(folder_by).csv(f"{self.root}/{draft}")
+        if root.exists(name):
+            root.rename(name, f"{draft}-previous")
+        root.rename(draft, name)
+        return self.spark.read.options(**CSV_OPTIONS).csv(f"{self.root}/{name}", rows.schema).select(rows.columns)
+
+    @_until_committed
     def publish(self, table: str, snapshot: DataFrame, scope: Mapping[str, str], run_time: datetime) -> None:
         """A scope's snapshot goes into a part of its own, which is then all that its next refresh has to rewrite."""
-        history, own = self.table(table), _scope_name(scope)
+        history, own = self.table(table), scope_name(scope)
         changing = {own if own in history.parts else MAIN_PART}
         if history.exists:
             rows = history.read(changing)
+        elif self.has(table):
+            rows = self.fallback.read(table).drop(*self.fallback.absent_columns(table))
         else:
-            rows = self.read(table) if self.has(table) else snapshot.where("false")
+            rows = snapshot.where("false")
         history.write(
-            supersede_snapshot(rows, snapshot, scope),
+            supersede_snapshot(rows, snapshot.select(rows.columns), scope),
             part=history_part(F.when(has_values(scope), own).otherwise(MAIN_PART)),
             keep=history.parts - changing,
             marks={own: run_time.isoformat()},
         )
 
+    @_until_committed
+    def restore(self, table: str, scope: Mapping[str, str], run_time: datetime) -> None:
+        """Make the snapshot of ``run_time`` the only live one of ``scope``, rewriting just the folders that change."""
+        (history, rows), own, in_scope = self.checkout(table), scope_name(scope), has_values(scope)
+        flag = F.when(F.col("published_at") == local_time(run_time), ACTIVE).otherwise(INACTIVE)
+        part = history_part(F.when(in_scope, own if own in history.parts else MAIN_PART).otherwise(MAIN_PART))
+        marks = {own: run_time.isoformat()}
+        if history.parts:
+            history.update(in_scope & ~flag.eqNullSafe(F.col("active")), "active", flag, part, marks)
+        else:
+            history.write(rows.withColumn("active", F.when(in_scope, flag).otherwise(F.col("active"))), part, (), marks)
+
     def is_published(self, table: str, scope: Mapping[str, str], run_time: datetime) -> bool:
-        return self.table(table).marks.get(_scope_name(scope)) == run_time.isoformat()
+        return self.table(table).marks.get(scope_name(scope)) == run_time.isoformat()
 
+    @_until_committed
     def set_status(self, widget: Mapping[str, str], status: str) -> None:
         if self.has("project_widgets"):
             table, widgets = self.checkout("project_widgets")
             table.write(widgets.withColumn("status", F.when(has_values(widget), status).otherwise(F.col("status"))))
-
-
-def _scope_name(scope: Mapping[str, str]) -> str:
-    """A name for a scope that is safe in a path, whatever its ids contain."""
-    return "scope-" + hashlib.sha256(json.dumps(sorted(scope.items())).encode()).hexdigest()[:32]

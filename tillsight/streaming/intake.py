@@ -4,42 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.cleaning import ORDER_COLUMNS, shopper_rows, valid_orders
+from tillsight.operators.key_filter import KeyFilter
+from tillsight.session import measured
 from tillsight.sources import Source, Warehouse, open_source, open_warehouse
-from tillsight.sources.batches import BATCH_MARK, has_batch
+from tillsight.sources.batches import BATCH_MARK, parts_of, quarter_part
 from tillsight.streaming.runner import catch_up
 
 
 def stream_order_intake(spark: SparkSession, source: str | Source, target: str | Warehouse | None = None) -> DataFrame:
     """Clean arriving order headers and append each to ``clean_orders`` once, however often or late it is sent.
 
-    An order that is sent again with other values is a new row. Returns the whole table.
+    An order that is sent again with other values is a new row. Copies are recognised from the table itself, in the
+    quarters of the batch's order dates, so the stream keeps no state of its own. Returns the whole table.
     """
     tables = open_source(spark, source)
-    warehouse = open_warehouse(tables, target)
-    table = warehouse.table("clean_orders")
-    arriving = valid_orders(tables.stream("order_headers")).select(*ORDER_COLUMNS)
-    clean = shopper_rows(arriving, tables.header_book()).select(*ORDER_COLUMNS)
-
-    def append(batch: DataFrame, batch_no: int) -> None:
-        if has_batch(table, batch_no):
-            # A replayed batch still has to be computed, or Spark would not save its state.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.append(batch, marks={BATCH_MARK: batch_no})
-
-    catch_up(first_sightings(clean).writeStream.outputMode("update").foreachBatch(append), warehouse, "clean_orders")
-    return table.read()
-
+    book, warehouse, part = tables.header_book(), open_warehouse(tables, target), quarter_part("order_date")
+
+    def add_headers(headers: DataFrame, batch_no: int) -> None:
+        table = warehouse.table("clean_orders")
+        rows = shopper_rows(headers, book).select(*ORDER_COLUMNS).distinct()
+        if table.parts:
+            rows = measured(rows)
+            known = KeyFilter(rows, *ORDER_COLUMNS).candidates(table.read(parts_of(rows, part)))
+            whole_row = F.struct(*ORDER_COLUMNS)
+            rows = rows.join(known.select(whole_row.alias("known")), whole_row == F.col("known"), "anti")
+        table.append(rows, part, {BATCH_MARK: batch_no})
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the update of the batch that first has it.
-
-    A streaming ``dropDuplicates`` shuffles every copy of a row to the same task. An aggregate combines them first.
-    """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
-        .where("is_first")
-        .drop("is_first")
-    )
+    arriving = valid_orders(tables.stream("order_headers")).select(*ORDER_COLUMNS)
+    catch_up(arriving, add_headers, warehouse, "clean_orders", opened=["clean_orders"])
+    return warehouse.read("clean_orders")

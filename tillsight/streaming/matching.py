@@ -10,21 +10,20 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import local_time
 from tillsight.operators.cleaning import positive_lines
+from tillsight.operators.key_filter import KeyFilter
 from tillsight.operators.skew import HotKeys, skew_join
 from tillsight.sources import Source, Warehouse, open_source, open_warehouse
-from tillsight.sources.batches import BATCH_MARK, append_batch, has_batch
-from tillsight.sources.versioned import VersionedTable
+from tillsight.sources.batches import BATCH_MARK, append_batch, parts_of, quarter_part
 from tillsight.streaming.runner import catch_up
 
 MATCH_WINDOW = timedelta(days=1)
 # With a block of this many days in the join key, an order id that is used over and over never meets its whole history.
 BLOCK_DAYS = 16
-LINE_COLUMNS = ("line_batch", "order_id", "item_id", "amount", "line_loaded_at")
+LINE_COLUMNS = ("order_id", "item_id", "amount", "line_loaded_at")
 
-# Pairs are final and only ever appended. Unmatched lines are filed by the batch they came in, so that a header in a
-# later batch rewrites no more than the flags around its own time.
+# Pairs are final and only ever appended. Unmatched lines are filed by their load time, so that a batch
+# rewrites no more than the flags around its own times.
 MATCHED_PART = "matched"
 
 
@@ -42,38 +41,33 @@ def stream_order_line_match(
     lines = lines.selectExpr("false AS is_header", "order_id", "item_id", "amount", "loaded_at")
     arriving = headers.unionByName(lines, allowMissingColumns=True).where("loaded_at IS NOT NULL")
 
-    arrivals, matches = warehouse.table("order_arrivals"), warehouse.table("order_line_matches")
-    writer = arriving.writeStream.foreachBatch(partial(_match_batch, arrivals, matches))
-    catch_up(writer, warehouse, "order_line_matches")
-    return matches.read().drop("line_batch")
-
-
-def _match_batch(arrivals: VersionedTable, matches: VersionedTable, batch: DataFrame, batch_no: int) -> None:
-    if has_batch(matches, batch_no):
-        return
-    new, earlier = append_batch(arrivals, batch.withColumn("batch", F.lit(str(batch_no))), batch_no)
-    headers, results, reopened = _headers(new), [], set()
-
-    if earlier is not None:
-        first, last = map(local_time, new.agg(F.min("loaded_at"), F.max("loaded_at")).first())
-        reach = (first - MATCH_WINDOW, last + MATCH_WINDOW)
-        nearby = earlier.where(F.col("loaded_at").between(*reach))
-        flagged = matches.read(matches.parts - {MATCHED_PART}).where(F.col("line_loaded_at").between(*reach))
-        reopened = {row.line_batch for row in flagged.select("line_batch").distinct().collect()}
-        results += [_pairs(_lines(nearby), headers), _unmatched(matches.read(reopened), headers)]
+    catch_up(arriving, partial(_match_batch, warehouse), warehouse, "order_line_matches", opened=["order_arrivals"])
+    return warehouse.read("order_line_matches")
+
+
+def _match_batch(warehouse: Warehouse, batch: DataFrame, batch_no: int) -> None:
+    matches, loaded_at = warehouse.table("order_line_matches"), F.col("loaded_at")
+    added, earlier = append_batch(warehouse.table("order_arrivals"), batch, quarter_part(loaded_at), batch_no)
+    new = added.read()
+    headers, results, reach = _headers(new), [], set()
+
+    if earlier.parts:
+        reach = parts_of(new, quarter_part(loaded_at - MATCH_WINDOW), quarter_part(loaded_at + MATCH_WINDOW))
+        nearby = KeyFilter(new, "order_id").candidates(earlier.read(reach))
+        results += [_pairs(_lines(nearby), headers), _unmatched(matches.read(reach), headers)]
         headers = headers.unionByName(_headers(nearby))
 
     results += [_pairs(_lines(new), headers), _unmatched(_lines(new), headers)]
     matches.write(
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), results),
-        part=F.when(F.col("is_matched"), MATCHED_PART).otherwise(F.col("line_batch")),
-        keep=matches.parts - reopened,
+        part=F.when(F.col("is_matched"), MATCHED_PART).otherwise(quarter_part("line_loaded_at")),
+        keep=matches.parts - reach,
         marks={BATCH_MARK: batch_no},
     )
 
 
 def _lines(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where("NOT is_header").withColumnsRenamed({"batch": "line_batch", "loaded_at": "line_loaded_at"})
+    return arrivals.where("NOT is_header").withColumnRenamed("loaded_at", "line_loaded_at")
 
 
 def _headers(arrivals: DataFrame) -> DataFrame:

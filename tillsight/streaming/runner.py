@@ -1,34 +1,42 @@
 """Running a stream over whatever has arrived since its last run."""
 
-from pyspark.sql.streaming import DataStreamWriter
+from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
+
+from tillsight.session import literal_table, scratch_scope
 from tillsight.sources import Warehouse
+from tillsight.sources.batches import has_batch
 
-# State without a watermark grows with the orders, so it belongs on disk and not in the executors' heap.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# Between batches, a part of a table that the next batch may open is compacted once it has more folders than this.
+MAX_FOLDERS = 16
 
 
-def catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
-    """Process all files that the stream ``name`` has not seen yet, then stop.
+def catch_up(
+    stream: DataFrame,
+    add_batch: Callable[[DataFrame, int], None],
+    warehouse: Warehouse,
+    result: str,
+    opened: Sequence[str],
+) -> None:
+    """Pass all files that the stream has not seen yet to ``add_batch``, then stop.
 
-    Progress is kept beside the tables that the stream writes, so the next run, or a run after a failure, resumes from
-    there. The state defaults apply unless the session has its own, and only to this query.
+    ``result`` is the table that a batch writes last, and ``opened`` are those that it reads. Progress is kept beside
+    them, so the next run, or a run after a failure, resumes from there. Before the first file the result is empty.
     """
-    settings = warehouse.spark.conf
-    unset = [key for key in STATE_DEFAULTS if settings.get(key, None) is None]
-    for key in unset:
-        settings.set(key, STATE_DEFAULTS[key])
-    try:
-        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
-    finally:
-        for key in unset:
-            settings.unset(key)
+
+    def process(batch: DataFrame, batch_no: int) -> None:
+        if not has_batch(warehouse.table(result), batch_no):
+            with scratch_scope():
+                add_batch(batch, batch_no)
+            for name in opened:
+                warehouse.compact(name, MAX_FOLDERS)
+
+    writer = stream.writeStream.foreachBatch(process).trigger(availableNow=True)
+    query = writer.start(checkpointLocation=f"{warehouse.root}/_streams/{result}")
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not warehouse.table(result).exists:
+        process(literal_table(warehouse.spark, [], stream.schema), -1)

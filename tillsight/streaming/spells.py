@@ -27,14 +27,14 @@ def stream_active_spells(
     """
     tables = open_source(spark, source)
     book, warehouse = tables.header_book(), open_warehouse(tables, target)
-    spells = KeyedTable(warehouse.table("active_spells"), ["customer_id"])
 
     def add_headers(headers: DataFrame, batch_no: int) -> None:
+        spells = KeyedTable(warehouse.table("active_spells"), ["customer_id"])
         pieces = only_shoppers(_spell_pieces(valid_orders(headers), rules), book)
         spells.merge(pieces, batch_no, lambda rows: join_spells(rows, rules))
 
-    catch_up(tables.stream("order_headers").writeStream.foreachBatch(add_headers), warehouse, "active_spells")
-    return spells.read()
+    catch_up(tables.stream("order_headers"), add_headers, warehouse, "active_spells", opened=["active_spells"])
+    return warehouse.read("active_spells")
 
 
 def _spell_totals() -> list[Column]:

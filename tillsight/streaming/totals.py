@@ -11,8 +11,10 @@ from tillsight.functions.money import money_sum
 from tillsight.operators.cleaning import narrowed_to, shopper_rows
 from tillsight.operators.facts import order_facts
 from tillsight.operators.incremental import RunningTotals
+from tillsight.operators.key_filter import KeyFilter
 from tillsight.operators.sales import sales_orders
 from tillsight.sources import Source, Warehouse, open_source, open_warehouse
+from tillsight.sources.batches import quarter_part
 from tillsight.streaming.runner import catch_up
 
 
@@ -25,21 +27,22 @@ def stream_customer_rfm(
     """
     tables = open_source(spark, source)
     book, warehouse = tables.header_book(), open_warehouse(tables, target)
-    rfm = RunningTotals(
-        warehouse.table("customer_rfm"),
-        warehouse.table("customer_rfm_ledger"),
-        keys=["customer_id"],
-        measures={"last_order": F.max, "monetary": money_sum},
-        distinct={"frequency": "order_id"},
-    )
+    stored = ("customer_rfm", "customer_rfm_ledger")
 
     def add_lines(lines: DataFrame, batch_no: int) -> None:
-        orders = order_facts(replace(book, lines=lines))
+        rfm = RunningTotals(
+            *map(warehouse.table, stored),
+            keys=["customer_id"],
+            measures={"last_order": F.max, "monetary": money_sum},
+            distinct={"frequency": "order_id"},
+        )
+        headers = KeyFilter(lines, "order_id").candidates(book.headers)
+        orders = order_facts(replace(book, headers=headers, lines=lines, header_keys_from=book))
         orders = orders.selectExpr("customer_id", "order_id", "order_date AS last_order", "amount AS monetary")
         rfm.add(shopper_rows(orders, book), batch_no)
 
-    catch_up(tables.stream("order_details").writeStream.foreachBatch(add_lines), warehouse, "customer_rfm")
-    customers = rfm.totals.read()
+    catch_up(tables.stream("order_details"), add_lines, warehouse, "customer_rfm", opened=stored)
+    customers = warehouse.read("customer_rfm")
     recency = elapsed_days(F.col("last_order"), customers.agg(F.max("last_order")).scalar())
     return customers.select("customer_id", "last_order", recency.alias("recency"), "frequency", "monetary")
 
@@ -56,18 +59,18 @@ def stream_weekly_rollup(
     """
     tables = open_source(spark, source)
     book, segments = tables.order_book_and("stored_segments")
-    warehouse = open_warehouse(tables, target)
-    weeks = RunningTotals(
-        warehouse.table("weekly_rollup"),
-        warehouse.table("weekly_rollup_ledger"),
-        keys=["trait_segment", "week_start"],
-        measures={"revenue": money_sum},
-        distinct={"customers": "customer_id", "transactions": "order_id"},
-    )
+    warehouse, stored = open_warehouse(tables, target), ("weekly_rollup", "weekly_rollup_ledger")
 
     def add_headers(headers: DataFrame, batch_no: int) -> None:
+        weeks = RunningTotals(
+            *map(warehouse.table, stored),
+            keys=["trait_segment", "week_start"],
+            measures={"revenue": money_sum},
+            distinct={"customers": "customer_id", "transactions": "order_id"},
+            part=quarter_part("week_start"),
+        )
         sales = sales_orders(replace(narrowed_to(book, headers), headers=headers), segments, rules)
         weeks.add(sales.withColumns({"week_start": week_start("order_date"), "revenue": F.col("amount")}), batch_no)
 
-    catch_up(tables.stream("order_headers").writeStream.foreachBatch(add_headers), warehouse, "weekly_rollup")
-    return weeks.totals.read().select("trait_segment", "week_start", "customers", "transactions", "revenue")
+    catch_up(tables.stream("order_headers"), add_headers, warehouse, "weekly_rollup", opened=stored)
+    return warehouse.read("weekly_rollup").select("trait_segment", "week_start", "customers", "transactions", "revenue")
