@@ -6,6 +6,7 @@ string into the Burrows-Wheeler transform (BWT) of the collection and updates th
 neighbouring suffixes. It reads the previous step's file once and writes the next; no suffixes are ever compared.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -106,7 +107,7 @@ def _insert(old: BinaryIO, new: BinaryIO, rows: int, step: _Step, symbols: np.nd
 @contextmanager
 def _own_folder(parent: str) -> Iterator[tuple[FileSystem, str]]:
     """A new folder under the address ``parent`` that no other task or attempt uses, removed after use."""
-    files, path = FileSystem.from_uri(parent)
+    files, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", parent))
     folder = f"{path.rstrip('/')}/tillsight-bwt-{uuid.uuid4().hex}"
     files.create_dir(folder)
     try:
