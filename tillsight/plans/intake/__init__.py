@@ -1,5 +1,6 @@
 """Landing, validating and merging incoming orders, and updating what is stored from them."""
 
+from tillsight.plans.intake.expiry import expired_customer_purge
 from tillsight.plans.intake.feed import order_feed_ingest, order_feed_upsert
 from tillsight.plans.intake.landing import customer_orders, order_validation, profile_fact_lines, source_landing
 from tillsight.plans.intake.segments import stored_segments_merge
@@ -7,6 +8,7 @@ from tillsight.plans.intake.updates import incremental_customer_totals, late_ord
 
 __all__ = [
     "customer_orders",
+    "expired_customer_purge",
     "incremental_customer_totals",
     "late_order_rollup_update",
     "order_feed_ingest",

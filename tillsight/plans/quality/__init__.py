@@ -7,8 +7,10 @@ from tillsight.plans.quality.amounts import (
     revenue_reconciliation,
 )
 from tillsight.plans.quality.keys import source_key_audit, state_match_report
+from tillsight.plans.quality.returns import customer_returns
 
 __all__ = [
+    "customer_returns",
     "employee_purchases",
     "header_line_reconciliation",
     "late_order_report",
