@@ -1,7 +1,5 @@
 """The profile job as a whole, and the campaign export."""
 
-from pathlib import Path
-
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
@@ -70,12 +68,11 @@ def test_a_rerun_leaves_no_row_of_the_earlier_run(spark, messy_shop, empty_shop,
 
 def test_export_is_csv_in_a_folder_per_channel_and_is_replaced(spark, sample_shop, tmp_path):
     exported = profiles.winback_export(spark, sample_shop, tmp_path)
-    table = Warehouse(spark, str(tmp_path)).table("winback_export")
-    assert_same_rows(table.read(), exported)
-    assert table.parts == {row.channel_band for row in exported.collect()}
-    for band in table.parts:
-        (folder,) = table.paths({band})
-        header, *rows = next(Path(folder).glob("*.csv")).read_text().splitlines()
+    folders = {folder.name.removeprefix("part="): folder for folder in tmp_path.glob("winback_export/part=*")}
+    assert_same_rows(spark.read.csv(list(map(str, folders.values())), exported.schema, header=True), exported)
+    assert set(folders) == {row.channel_band for row in exported.collect()}
+    for band, folder in folders.items():
+        header, *rows = next(folder.glob("*.csv")).read_text().splitlines()
         assert header == ",".join(exported.columns)
         assert all(row.endswith(band) for row in rows)
     assert profiles.winback_export(spark, sample_shop, tmp_path, Rules(active_days=9000, dormant_days=9001)).isEmpty()

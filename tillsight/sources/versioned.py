@@ -8,6 +8,7 @@ they never see a partial write, and a job can safely read the state that it is a
 import copy
 import json
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
@@ -50,8 +51,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        names = (name for name in self.folder.names_in("versions") if name.endswith(".json"))
-        self._newest = max((int(name.removesuffix(".json")) for name in names), default=0)
+        self._newest = self._count_versions()
         self._current = self._version(self._newest)
 
     @property
@@ -146,6 +146,17 @@ class VersionedTable:
             raise ConcurrentWriteError(self.folder.path) from error
         self._newest, self._current = version.number, version
 
+    def _count_versions(self) -> int:
+        """Versions are numbered without gaps, so a binary search spares listing the many that a stream leaves."""
+
+        def is_missing(number: int) -> bool:
+            return not self.folder.exists(self._version_file(number))
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, lo=bound // 2, key=is_missing)
+
     def _limited_to(self, folders: Collection[str]) -> Self:
         view = copy.copy(self)
         view._current = replace(self._current, folders={name: self._current.folders[name] for name in sorted(folders)})

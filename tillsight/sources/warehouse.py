@@ -91,10 +91,12 @@ class Warehouse(Target):
     def export(self, name: str, rows: DataFrame, folder_by: str) -> DataFrame:
         """Make ``rows`` the only content of a plain folder of CSV files for other tools; returns them as read back.
 
+        There is a subfolder per value of ``folder_by``.
         The files are written aside and then swapped in. Earlier exports are kept under ``_exports``.
         """
         root, draft = Folder(self.spark, self.root), f"_exports/{name}-{uuid.uuid4().hex}"
-        rows.write.options(**CSV_OPTIONS).partitionBy(folder_by).csv(f"{self.root}/{draft}")
+        writer = rows.withColumn("part", F.col(folder_by)).write.partitionBy("part")
+        writer.options(**CSV_OPTIONS).csv(f"{self.root}/{draft}")
         if root.exists(name):
             root.rename(name, f"{draft}-previous")
         root.rename(draft, name)
