@@ -49,15 +49,18 @@ def folded_facts(headers: DataFrame, lines: DataFrame, book: OrderBook) -> DataF
 
 
 def order_and_product_facts(book: OrderBook) -> DataFrame:
-    """The sums of :func:`order_facts`, and from the same join a row without sums per account and ``product_id``."""
+    """The sums of :func:`order_facts`, and from the same join an empty row per account and ``product_id``."""
     lines = product_lines(book.lines).select("order_id", "product_id", "amount", "discount")
     facts = _with_header_copies(valid_orders(book.headers).select(*ORDER_KEYS), lines, book)
-    copies = F.col("copies")
-    sums = {name: money_total(F.col(name) * copies) for name in ("amount", "discount")} | {"line_count": copies}
+    # Each fact appears once for its order, with the money, and once for its product, without.
+    of_order = "order_id, order_date, copies, amount, discount"
+    roles = f"stack(2, {of_order}, NULL, NULL, NULL, NULL, NULL, NULL, product_id) AS ({of_order}, product_id)"
+    sums = (money_total(F.sum(name) * F.col("copies")).alias(name) for name in ("amount", "discount"))
     return (
-        facts.groupingSets([ORDER_KEYS, ["customer_id", "product_id"]], *ORDER_KEYS, "product_id")
-        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-        .withColumns({name: F.when(F.isnull("product_id"), F.col(name)) for name in sums})
+        facts.selectExpr("customer_id", roles)
+        .groupBy(*ORDER_KEYS, "copies", "product_id")
+        .agg(*sums, (F.count("*") * F.col("copies")).alias("line_count"))
+        .drop("copies")
     )
 
 
