@@ -3,13 +3,13 @@
 One suffix array of a whole corpus would be a serial job, so the corpus is cut into overlapping pieces whose keys bring
 equal windows together (:mod:`anchors`). Each task then sorts the suffixes of its own collection (:mod:`bwt`):
 
-1. Count the keys. A piece whose key occurs once cannot share a window, and its text need not travel.
+1. Count the keys. A piece whose key occurs at one place only cannot share a window, and its text need not travel.
+   Nor need a later copy of a whole document.
 2. Cut out the other pieces and keep the earliest of equal ones. Split groups that are still large by longer keys.
 3. Sort the suffixes. Neighbours with a long common prefix start with the same window; the earliest is its original.
 4. Remove every byte under a window that is not an original.
 
 Only originals are sent back to their documents, so a passage that is in every document makes no key hot.
-Hashes decide where bytes are compared, never whether they are equal.
 """
 
 from functools import partial, reduce
@@ -59,8 +59,9 @@ def remove_repeats(
     ordinal, digest = document_key()
     texts = documents.select(ordinal, digest, "text").where(F.octet_length("text") >= min_bytes)
 
-    unique = staged(_per_document(_unique_pieces(texts, min_bytes)))
-    marked = texts.join(unique.hint("shuffle_hash"), ["ordinal", "digest"], "left")
+    unique = _unique_pieces(texts, min_bytes).unionByName(_first_copies(texts), allowMissingColumns=True)
+    unique = staged(_per_document(unique))
+    marked = texts.join(unique.hint("shuffle_hash"), ["ordinal", "digest"])
     shared = map_batches(marked, partial(_cut_shared_pieces, window=min_bytes), _PIECES)
 
     scratch = Folder(spark, shared_folder(spark)).address("")
@@ -89,8 +90,14 @@ def _per_document(runs: DataFrame) -> DataFrame:
     return together.agg(F.collect_list("run").alias("runs"))
 
 
+def _first_copies(texts: DataFrame) -> DataFrame:
+    """The earliest document with each text."""
+    copies = texts.groupBy(F.unhex(F.sha2("text", 256)))
+    return copies.agg(F.min("ordinal").alias("ordinal"), F.min("digest").alias("digest")).select("ordinal", "digest")
+
+
 def _unique_pieces(texts: DataFrame, window: int) -> DataFrame:
-    """The runs of windows whose anchor occurs nowhere else."""
+    """The runs of windows whose anchor occurs nowhere else but at the same place in later copies of the text."""
 
     def list_keys(batches: Batches) -> Batches:
         for batch in batches:
@@ -100,8 +107,9 @@ def _unique_pieces(texts: DataFrame, window: int) -> DataFrame:
                 yield _of_documents(block, pieces.owner, run=pieces.start * _RUN + pieces.windows, key=pieces.key)
 
     place = [F.min(name).alias(name) for name in ("ordinal", "digest", "run")]
-    keys = map_batches(texts, list_keys, f"{_RUNS}, key long").groupBy("key").agg(F.count("*").alias("uses"), *place)
-    return keys.where("uses = 1").drop("key", "uses")
+    is_unique = F.expr("min(digest) = max(digest) AND min(run) = max(run)").alias("is_unique")
+    keys = map_batches(texts, list_keys, f"{_RUNS}, key long").groupBy("key").agg(is_unique, *place)
+    return keys.where("is_unique").drop("key", "is_unique")
 
 
 def _of_documents(rows: pa.RecordBatch, owners: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
