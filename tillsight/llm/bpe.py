@@ -148,7 +148,8 @@ def encode_texts(documents: DataFrame, bpe: ByteBpe) -> DataFrame:
     No special token is added, but one that is written out in a text becomes its id.
     """
     encode = model_function(documents.sparkSession, bpe, ByteBpe.encode, "array<int>", ENCODE_BYTES)
-    return documents.withColumn("ids", encode(valid_text()))
+    # Otherwise Spark copies the call into every Python function that takes the ids, and encodes once for each.
+    return documents.withColumn("ids", encode.asNondeterministic()(valid_text()))
 
 
 def decode_ids(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
