@@ -141,3 +141,26 @@ def test_late_rows_rewrite_only_their_months_and_only_once(spark, late_shop, war
         assert_same_rows(found, run_sql(late_shop, plain_sql("late_order_rollup_update")))
     now = warehouse.table("monthly_segment_rollup")
     assert set(now.paths()) & set(now.as_of("batch", 1).paths()) == set(now.paths({"2019-01-01"}))
+
+
+def test_a_stopped_purge_is_finished_by_the_next_run_and_then_erases_no_more(spark, tmp_path, failing_write):
+    def purge():
+        return {row[0]: row[1:] for row in intake.expired_customer_purge(spark, shop, tmp_path / "target").collect()}
+
+    # Only customer 1 expires: 2 has a later order, 3 a message in the feed, and 4 no date. Order 11 is shared.
+    old, new = "2014-12-31 23:59:59.999999", "2015-01-01"
+    orders = [(10, 1, old), (11, 1, None), (None, 1, old), (11, None, old), (20, 2, old), (21, 2, new), (30, 3, old)]
+    shop = write_tables(
+        tmp_path / "shop",
+        customer_details=[(1,), (2,), (3,), (4,)],
+        order_headers=[(*ids, None, 5, day) for *ids, day in [*orders, (40, 4, None)]],
+        order_details=[line(order_id, 1, 5) for order_id in (10, 10, 11, 21, None)],
+        order_feed=[(1, 30, 3)],
+        stored_segments=[(1, "Core", "Failed")] * 2,
+    )
+    with failing_write("order_details"):
+        purge()
+    untouched = dict.fromkeys(["customer_demographics", "stored_segments", "published_profiles"], (0, 0, 0))
+    untouched["customer_details"] = (3, 0, 3)
+    assert purge() == untouched | {"order_headers": (5, 3, 3), "order_details": (3, 2, 2)}
+    assert purge() == untouched | {"order_headers": (5, 0, 3), "order_details": (3, 0, 2)}
