@@ -28,7 +28,7 @@ from tillsight.session import staged
 # A sequence id is the number of the task, shifted by this many bits, plus a count within the task.
 TASK_SHIFT = 32
 # The leftovers of 2 ** POOL_SHIFT tasks are merged together.
-POOL_SHIFT = 6
+POOL_SHIFT = 3
 TOKENIZE_BYTES = 4 << 20
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
