@@ -25,14 +25,15 @@ def random_units(random, count):
     return turned(random, np.zeros((count, 32)), 0)
 
 
-def test_pairs_at_the_threshold_meet_as_often_as_promised_and_unrelated_ones_rarely():
-    random, family = np.random.default_rng(1), StableHash()
+@pytest.mark.parametrize("vectors", [5000, 5_000_000])
+def test_pairs_at_the_threshold_meet_as_often_as_promised_and_unrelated_ones_rarely(vectors):
+    random, family = np.random.default_rng(1), StableHash.for_size(vectors, threshold=0.93, recall=0.99)
     units = random_units(random, 4000)
 
     def share_meeting(cosine):
         return (family.codes(units) == family.codes(turned(random, units, cosine))).any(axis=1).mean()
 
-    assert share_meeting(0.93) > 0.98 and share_meeting(0) < 0.01
+    assert share_meeting(0.93) > 0.98 and share_meeting(0) < family.tables / vectors / 2
 
 
 @pytest.mark.usefixtures("many_tasks")
@@ -45,7 +46,7 @@ def test_a_tiled_cluster_chains_and_copies_match_brute_force(spark):
         vectors.append(turned(random, vectors[-1], 0.96))
     rows = [(1000 - at, vector.tolist(), int(100 < at < 110)) for at, vector in enumerate(vectors)]
 
-    found = embedding_components(embeddings(spark, rows), StableHash(recall=0.9999), tile_rows=16).collect()
+    found = embedding_components(embeddings(spark, rows), recall=0.9999, tile_rows=16).collect()
     assert {row.vec_id: (row.n_links, row.component_id) for row in found} == cosine_groups(rows)
     assert len(found) == len(rows) and all(row.kept == (row.vec_id == row.component_id) for row in found)
 

@@ -6,8 +6,10 @@ A table's bucket is a combination of cells. Equal vectors are handled once, with
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,20 @@ from tillsight.session import staged
 CHUNK_ROWS = 4096
 # The width of a cell, in multiples of the distance between two unit vectors at the threshold.
 CELL_WIDTH = 4.0
+# How many unrelated vectors a vector may expect to meet in one table.
+CHANCE_MEETINGS = 0.1
+# Projections that are held in memory at a time.
+CELLS_PER_STEP = 1 << 20
+
+
+def _same_cell(distance: float) -> float:
+    """The probability that one projection puts two vectors, ``distance`` cell widths apart, into the same cell."""
+    tail = math.sqrt(2 / math.pi) * distance * (1 - math.exp(-1 / (2 * distance**2)))
+    return math.erf(1 / (distance * math.sqrt(2))) - tail
+
+
+def _cell_width(threshold: float) -> float:
+    return CELL_WIDTH * math.sqrt(2 - 2 * threshold)
 
 
 @dataclass(frozen=True)
@@ -31,26 +47,27 @@ class StableHash:
     Closer pairs meet more surely. More ``projections`` per table mean fewer chance meetings but need more tables.
     """
 
-    threshold: float = 0.93
-    projections: int = 12
-    recall: float = 0.99
+    threshold: float
+    recall: float
+    projections: int
     seed: int = 42
 
-    def __post_init__(self) -> None:
-        if not (0 < self.threshold < 1 and 0 < self.recall < 1 and self.projections > 0):
-            raise ValueError("threshold and recall must lie between 0 and 1, and projections must be positive")
+    @classmethod
+    def for_size(cls, vectors: int, threshold: float, recall: float) -> Self:
+        """Just enough projections that the chance meetings of a vector do not grow with the number of ``vectors``."""
+        unrelated = _same_cell(math.sqrt(2) / _cell_width(threshold))
+        return cls(threshold, recall, math.ceil(math.log(CHANCE_MEETINGS / max(vectors, 1), unrelated)))
 
     @property
     def tables(self) -> int:
-        tail = math.sqrt(2 / math.pi) / CELL_WIDTH * (1 - math.exp(-(CELL_WIDTH**2) / 2))
-        same_cell = math.erf(CELL_WIDTH / math.sqrt(2)) - tail
-        return math.ceil(math.log(1 - self.recall) / math.log(1 - same_cell**self.projections))
+        return math.ceil(math.log(1 - self.recall, 1 - _same_cell(1 / CELL_WIDTH) ** self.projections))
 
     def codes(self, units: np.ndarray) -> np.ndarray:
         """The bucket of every unit vector in every table."""
         directions, shifts, mixers = _projections(self, units.shape[1])
-        cells = np.floor(units @ directions + shifts).astype(np.int64)
-        return cells.reshape(len(units), self.tables, self.projections) @ mixers
+        steps = np.array_split(units, 1 + len(units) * len(shifts) // CELLS_PER_STEP)
+        cells = (np.floor(some @ directions + shifts).astype(np.int64) for some in steps)
+        return np.concatenate([some.reshape(-1, self.tables, self.projections) @ mixers for some in cells])
 
     def code_lists(self, embeddings: pa.Array) -> pa.Array:
         codes = np.empty((len(embeddings), self.tables), np.int64)
@@ -62,8 +79,8 @@ class StableHash:
 @lru_cache(maxsize=8)
 def _projections(family: StableHash, dimension: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     random = np.random.default_rng([family.seed, dimension])
-    count, width = family.tables * family.projections, CELL_WIDTH * math.sqrt(2 - 2 * family.threshold)
-    directions = random.standard_normal((dimension, count)) / width
+    count = family.tables * family.projections
+    directions = random.standard_normal((dimension, count)) / _cell_width(family.threshold)
     return directions, random.random(count), random.integers(2**63, size=family.projections) | 1
 
 
@@ -78,10 +95,13 @@ def _by_dimension(embeddings: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     return groups
 
 
-def embedding_components(embeddings: DataFrame, family: StableHash = StableHash(), tile_rows: int = 512) -> DataFrame:
+def embedding_components(
+    embeddings: DataFrame, threshold: float = 0.93, recall: float = 0.99, tile_rows: int = 512
+) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vec_id``, ``embedding``, ``label``.
 
-    Rows with the same non-null label are linked if they meet in a table and their cosine reaches the threshold.
+    Rows with the same non-null label are linked if they meet in a table and their cosine reaches ``threshold``.
+    A pair with just that cosine meets with the probability ``recall``, at any size of the table.
     ``n_links`` counts a row's direct links, ``component_id`` is the smallest id that links lead to, and ``kept``
     marks the rows with that id. Repeated rows link with each other. A vector that is null, empty or zero, or has a
     null or non-finite component, links with nothing, nor do vectors of different dimensions. A row with a null id
@@ -89,6 +109,8 @@ def embedding_components(embeddings: DataFrame, family: StableHash = StableHash(
 
     A bucket of more than ``tile_rows`` is compared in tiles spread over the cluster. No pair leaves its task.
     """
+    if not (0 < threshold < 1 and 0 < recall < 1):
+        raise ValueError("threshold and recall must lie between 0 and 1")
     embedding = F.col("embedding")
     is_finite = F.forall(embedding, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     can_link = F.col("label").isNotNull() & is_finite & F.exists(embedding, lambda x: x != 0)
@@ -98,6 +120,8 @@ def embedding_components(embeddings: DataFrame, family: StableHash = StableHash(
     copies = rows.where(can_link).groupBy("label", "embedding")
     classes = copies.agg(F.count("*").alias("weight"), F.min("vec_id").alias("first"))
     classes = staged(classes.withColumn("node", F.monotonically_increasing_id()))
+    (largest_label,) = classes.groupBy("label").count().agg(F.max("count")).first()
+    family = StableHash.for_size(largest_label or 0, threshold, recall)
 
     members = _tiles(classes, family, tile_rows).join(classes.select("node", "weight", "embedding"), "node")
     compare = partial(_compare_in_tiles, family=family)
@@ -138,7 +162,7 @@ def _compare_in_tiles(members: pa.RecordBatch, family: StableHash) -> pa.RecordB
     nodes, index = np.unique(members["node"].to_numpy(), return_inverse=True)
     partners = np.zeros(len(nodes), np.int64)
 
-    def links(rows: np.ndarray, units: np.ndarray):
+    def links(rows: np.ndarray, units: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         codes, sides = np.ascontiguousarray(family.codes(units).T), side[rows]
 
         def close(some: slice, others: slice) -> np.ndarray:
