@@ -106,9 +106,10 @@ def test_bpe_round_trip(spark, small):
     )
 
 
-def test_a_round_trip_encodes_each_text_once(spark, small, capsys):
+def test_a_round_trip_encodes_each_text_once_in_one_worker(spark, small, capsys):
     queries.bpe_round_trip(spark, small).explain()
-    assert capsys.readouterr().out.count("encode(") == 1
+    plan = capsys.readouterr().out
+    assert plan.count("round_trip(") == plan.count("EvalPython") == 1
 
 
 def test_packed_pieces(spark, small):

@@ -13,12 +13,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillsight.llm.batching import model_function
 from tillsight.llm.characters import valid_text
+from tillsight.llm.frames import spare_name
 from tillsight.llm.merges import INSIDE, MergeRules
 from tillsight.llm.pretokens import split_words
 from tillsight.llm.ragged import Ragged, changes, ranges
+from tillsight.llm.tokenizing import TOKEN
 
 # A guess at a longer word is almost never right, so it is merged at once.
 LONG_WORD = 256
@@ -103,6 +106,12 @@ class ByteBpe:
         texts = spelled.joined(np.searchsorted(known, lists.offsets))
         return pa.array([text.tobytes().decode(errors="replace") for text in texts], pa.string())
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        lists = Ragged.of_lists(ids)
+        packed = Ragged(lists.values.astype(TOKEN), lists.offsets).to_binary().cast(pa.binary())
+        return pa.StructArray.from_arrays([packed, self.decode(ids)], ["packed_ids", "decoded"])
+
     def propose(self, words: Ragged) -> np.ndarray:
         """The token that starts at each byte, or ``INSIDE``, if each word is cut into the longest tokens possible."""
         proposal, token_lengths = np.full(len(words.values), INSIDE), self._spellings.lengths
@@ -156,3 +165,11 @@ def decode_ids(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
     """Add ``decoded``, the text of ``ids``, special tokens included. Null lists, null ids and unknown ids give none."""
     decode = model_function(encoded.sparkSession, bpe, ByteBpe.decode, "string", DECODE_TOKENS)
     return encoded.withColumn("decoded", decode("ids"))
+
+
+def round_trip_texts(documents: DataFrame, bpe: ByteBpe) -> DataFrame:
+    """Encode and decode as above, in one Python worker. Adds ``packed_ids`` (little-endian 32-bit) and ``decoded``."""
+    returns, work = "packed_ids binary, decoded string", spare_name(documents, "trip")
+    round_trip = model_function(documents.sparkSession, bpe, ByteBpe.round_trip, returns, ENCODE_BYTES)
+    done = documents.withColumn(work, round_trip(valid_text()))
+    return done.withColumns({name: F.col(work)[name] for name in ("packed_ids", "decoded")}).drop(work)

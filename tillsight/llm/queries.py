@@ -4,21 +4,18 @@ The folder holds ``documents`` (``doc_id``, ``text``, ``lang``), ``labels`` (``d
 ``embeddings`` (``vec_id``, ``embedding``, ``label``). Models never learn from the rows that a report marks as held out.
 """
 
-import hashlib
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm.bpe import ByteBpe, decode_ids, encode_texts
+from tillsight.llm.bpe import ByteBpe, round_trip_texts
 from tillsight.llm.embedding_dedup import embedding_components
 from tillsight.llm.language_id import fit_languages, identify_languages
 from tillsight.llm.packing import pack_documents
 from tillsight.llm.quality_classifier import QualityModel, fit_quality, score_quality
 from tillsight.llm.quality_rules import judge_quality
-from tillsight.llm.ragged import Ragged
 from tillsight.llm.sharding import assign_shards
 from tillsight.llm.simhash import simhash_components
 from tillsight.llm.suffix_dedup import remove_repeats
@@ -102,17 +99,11 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The number of tokens of every document, and digests of its ids and of the text that they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(ids: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(own.astype(TOKEN)).hexdigest() for own in Ragged.of_lists(ids)], pa.string())
-
     bpe = ByteBpe.from_file(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
-    encoded = encode_texts(read_table(spark, folder, "documents"), bpe).select("doc_id", "ids")
-    return decode_ids(encoded, bpe).select(
+    return round_trip_texts(read_table(spark, folder, "documents"), bpe).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
+        (F.length("packed_ids") / TOKEN.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
