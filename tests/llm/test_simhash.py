@@ -67,3 +67,14 @@ def test_odd_rows_and_columns(spark):
     assert kept.columns == table.columns
     assert_clutter_kept(found)
     assert simhash_components(documents(spark, [])).isEmpty() and drop_near_duplicates(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_no_task_receives_all_copies_of_a_text_that_fills_half_the_rows(spark, set_conf, most_rows_in_a_task):
+    # Spark's limits for splitting a skewed join, scaled down to the size of this table.
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = spark.range(40_000, numPartitions=8).selectExpr("id AS doc_id", "string(id % 2 * (id % 1000)) AS text")
+    groups = simhash_components(rows).toArrow()["component_id"].to_pylist()
+    assert Counter(groups).most_common(1) == [(0, 20_000)] and len(set(groups)) == 501
+    assert most_rows_in_a_task() < 40_000 / 5
