@@ -79,7 +79,8 @@ def remove_repeats(
     work = spare_name(documents, "originals")
     return (
         attach(documents, {"ordinal": ordinal, "digest": digest}, originals, work)
-        .withColumn(work, keep_originals("text", F.col(work)["runs"]))
+        # Otherwise a filter on the result is pushed below this call, which then runs twice, in two workers.
+        .withColumn(work, keep_originals.asNondeterministic()("text", F.col(work)["runs"]))
         .withColumns({name: F.col(work)[name] for name in ("removed", "remainder")})
         .drop(work)
     )
