@@ -8,15 +8,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillsight.sources.schemas import SCHEMAS
-
 
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(folder) / f"{table}.parquet"
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
+                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
