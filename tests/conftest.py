@@ -35,7 +35,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def spark_events(spark):
     """A function that returns the events of one kind that Spark has logged since the test began."""
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
+    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("[!.]*")
     flush = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
     flush()
     start = log.stat().st_size
