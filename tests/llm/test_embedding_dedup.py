@@ -60,6 +60,29 @@ def test_recall_at_the_threshold_with_production_settings(spark):
     assert len(dropped) >= 290 and all(row.component_id == row.vec_id - 600 < 300 for row in dropped)
 
 
+@pytest.mark.parametrize("most_tables", [1, 7, 20, 1000])
+def test_passes_hold_every_table_once(most_tables):
+    family = StableHash.for_size(5000, threshold=0.93, recall=0.99)
+    passes = family.passes(most_tables)
+    assert [table for tables in passes for table in tables] == list(range(family.tables))
+    assert all(1 <= len(tables) <= most_tables for tables in passes)
+
+    units = random_units(np.random.default_rng(4), 50)
+    assert np.array_equal(np.hstack([family.codes(units, tables) for tables in passes]), family.codes(units))
+
+
+def test_a_pair_that_meets_in_several_passes_counts_once(spark):
+    random = np.random.default_rng(5)
+    units = turned(random, np.repeat(random_units(random, 10), 12, axis=0), 0.966)
+    family = StableHash.for_size(len(units), threshold=0.93, recall=0.7)
+    codes = family.codes(units)
+    linked = (codes[:, None] == codes).any(axis=2) & (units @ units.T >= 0.93)
+
+    rows = embeddings(spark, [(at, unit.tolist(), 0) for at, unit in enumerate(units)], "double")
+    found = embedding_components(rows, recall=0.7, pass_tables=3).orderBy("vec_id").collect()
+    assert len(family.passes(3)) > 1 and [row.n_links for row in found] == (linked.sum(axis=1) - 1).tolist()
+
+
 def test_odd_rows_and_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(at, vector, 1) for at, vector in enumerate(unusable * 2)] + [(20, [1.0, 1.0], None)] * 2

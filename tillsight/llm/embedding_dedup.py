@@ -8,7 +8,7 @@ A table's bucket is a combination of cells. Equal vectors are handled once, with
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
 from typing import Self
 
 import numpy as np
@@ -62,18 +62,19 @@ class StableHash:
     def tables(self) -> int:
         return math.ceil(math.log(1 - self.recall, 1 - _same_cell(1 / CELL_WIDTH) ** self.projections))
 
-    def codes(self, units: np.ndarray) -> np.ndarray:
-        """The bucket of every unit vector in every table."""
-        directions, shifts, mixers = _projections(self, units.shape[1])
-        steps = np.array_split(units, 1 + len(units) * len(shifts) // CELLS_PER_STEP)
-        cells = (np.floor(some @ directions + shifts).astype(np.int64) for some in steps)
-        return np.concatenate([some.reshape(-1, self.tables, self.projections) @ mixers for some in cells])
+    def passes(self, most_tables: int) -> list[range]:
+        """All tables, in the fewest equally long runs of at most ``most_tables``."""
+        count = math.ceil(self.tables / most_tables)
+        return [range(self.tables * at // count, self.tables * (at + 1) // count) for at in range(count)]
 
-    def code_lists(self, embeddings: pa.Array) -> pa.Array:
-        codes = np.empty((len(embeddings), self.tables), np.int64)
-        for rows, units in _by_dimension(embeddings):
-            codes[rows] = self.codes(units)
-        return Ragged(codes.ravel(), offsets_of(np.full(len(codes), self.tables))).to_lists()
+    def codes(self, units: np.ndarray, tables: range | None = None) -> np.ndarray:
+        """The bucket of every unit vector in a run of tables, by default in all."""
+        tables = tables or range(self.tables)
+        directions, shifts, mixers = _projections(self, units.shape[1])
+        own = slice(tables.start * self.projections, tables.stop * self.projections)
+        steps = np.array_split(units, 1 + len(units) * len(shifts[own]) // CELLS_PER_STEP)
+        cells = (np.floor(some @ directions[:, own] + shifts[own]).astype(np.int64) for some in steps)
+        return np.concatenate([some.reshape(-1, len(tables), self.projections) @ mixers for some in cells])
 
 
 @lru_cache(maxsize=8)
@@ -96,7 +97,7 @@ def _by_dimension(embeddings: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def embedding_components(
-    embeddings: DataFrame, threshold: float = 0.93, recall: float = 0.99, tile_rows: int = 512
+    embeddings: DataFrame, threshold: float = 0.93, recall: float = 0.99, tile_rows: int = 512, pass_tables: int = 20
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vec_id``, ``embedding``, ``label``.
 
@@ -108,9 +109,13 @@ def embedding_components(
     links like any other but is never kept. Other columns are not returned.
 
     A bucket of more than ``tile_rows`` is compared in tiles spread over the cluster. No pair leaves its task.
+    The tables are searched ``pass_tables`` at a time, so that the shuffle files on disk do not grow with their number.
+    Neither setting changes the result.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
+    if min(tile_rows, pass_tables) < 1:
+        raise ValueError("tile_rows and pass_tables must be positive")
     embedding = F.col("embedding")
     is_finite = F.forall(embedding, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     can_link = F.col("label").isNotNull() & is_finite & F.exists(embedding, lambda x: x != 0)
@@ -123,9 +128,8 @@ def embedding_components(
     (largest_label,) = classes.groupBy("label").count().agg(F.max("count")).first()
     family = StableHash.for_size(largest_label or 0, threshold, recall)
 
-    members = _tiles(classes, family, tile_rows).join(classes.select("node", "weight", "embedding"), "node")
-    compare = partial(_compare_in_tiles, family=family)
-    found = staged(map_groups(members, "tile", compare, "node long, parent long, partners long", CHUNK_ROWS))
+    searches = (_search(classes, family, tables, tile_rows) for tables in family.passes(pass_tables))
+    found = reduce(DataFrame.union, searches)
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     led = with_leaders(classes.select("node", "first"), found.where("parent < node")).select("node", "leader")
     answers = classes.join(led, "node").join(partners, "node", "left")
@@ -136,14 +140,30 @@ def embedding_components(
     return linked.union(lonely).withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))
 
 
-def _tiles(classes: DataFrame, family: StableHash, tile_rows: int) -> DataFrame:
+def _search(classes: DataFrame, family: StableHash, tables: range, tile_rows: int) -> DataFrame:
+    """``node``, ``parent`` and ``partners`` for the links that first meet in one of ``tables``, stored."""
+    members = _tiles(classes, family, tables, tile_rows).join(classes.select("node", "weight", "embedding"), "node")
+    compare = partial(_compare_in_tiles, family=family)
+    return staged(map_groups(members, "tile", compare, "node long, parent long, partners long", CHUNK_ROWS))
+
+
+def _tiles(classes: DataFrame, family: StableHash, tables: range, tile_rows: int) -> DataFrame:
     """``node``, ``table``, ``tile`` and ``side`` of the vectors that share a bucket with another.
 
     A bucket is dealt into blocks, and a tile is one block (side 0) or two of them (sides 1 and -1).
     """
-    codes = model_function(classes.sparkSession, family, StableHash.code_lists, "array<long>", 1 << 16)("embedding")
-    hashed = classes.select("node", "label", F.posexplode(codes).alias("table", "code"))
-    hashed = staged(hashed.select("node", "table", F.xxhash64("label", "table", "code").alias("bucket")))
+
+    def code_lists(family: StableHash, embeddings: pa.Array) -> pa.Array:
+        codes = np.empty((len(embeddings), len(tables)), np.int64)
+        for rows, units in _by_dimension(embeddings):
+            codes[rows] = family.codes(units, tables)
+        return Ragged(codes.ravel(), offsets_of(np.full(len(codes), len(tables)))).to_lists()
+
+    codes = model_function(classes.sparkSession, family, code_lists, "array<long>", 1 << 16)("embedding")
+    hashed = classes.select("node", "label", F.posexplode(codes).alias("place", "code"))
+    table = F.col("place") + tables.start
+    # The keys are computed twice instead of being stored, as those of all tables outweigh the vectors.
+    hashed = hashed.select("node", table.alias("table"), F.xxhash64("label", table, "code").alias("bucket"))
     sizes = staged(hashed.groupBy("bucket").count().where("count > 1"))
 
     blocks = F.ceil(F.col("count") / tile_rows)
