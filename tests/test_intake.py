@@ -69,6 +69,41 @@ def test_merging_the_feed_again_changes_only_the_outcome(spark, messy_shop, tmp_
     assert_same_rows(second, first.replace("inserted", "updated", "outcome"))
 
 
+def test_a_later_feed_rewrites_only_the_quarters_that_it_corrects(spark, tmp_path, warehouse, failing_write):
+    days = [(1, "2017-02-01"), (2, "2018-05-01"), (2, "2018-11-01"), (3, "2018-11-02"), (None, None)]
+    headers = [(order, 1, None, 10, day) for order, day in days]
+    first = write_tables(tmp_path / "first", order_headers=headers, order_feed=[(1, 1, 1, None, "11", "2017-02-01")])
+    intake.order_feed_upsert(spark, first, warehouse.root)
+    before = warehouse.table("order_headers")
+
+    feed = [(2, 2, 1, None, "20", "2019-01-01"), (3, 4, 1, None, "40", "2017-03-01")]
+    second = write_tables(tmp_path / "second", order_feed=feed)
+    with failing_write("order_headers"):
+        intake.order_feed_upsert(spark, second, warehouse.root)
+    assert warehouse.table("order_headers").paths() == before.paths()
+
+    merged = intake.order_feed_upsert(spark, second, warehouse.root)
+    assert merged.orderBy("order_id").select("order_id", "total", "outcome").collect() == [
+        (None, 10, "kept"),
+        (1, 11, "kept"),
+        (2, 20, "updated"),
+        (3, 10, "kept"),
+        (4, 40, "inserted"),
+    ]
+    assert_same_rows(warehouse.read("order_headers").drop("outcome"), merged.drop("outcome"))
+    replaced = set(before.paths()) - set(warehouse.table("order_headers").paths())
+    assert replaced == set(before.paths({"2018-Q2", "2018-Q4"})) and len(replaced) == 2
+
+
+def test_new_orders_join_a_landed_table_without_rewriting_it(spark, late_shop, warehouse):
+    intake.source_landing(spark, late_shop, warehouse)
+    (landed,) = warehouse.table("order_headers").paths()
+    add_file(late_shop, "order_feed", [(1, 4, 1, None, "40", "2019-04-05")])
+    merged = intake.order_feed_upsert(spark, late_shop, warehouse)
+    assert dict(merged.select("order_id", "outcome").collect()) == {1: "kept", 2: "kept", 3: "kept", 4: "inserted"}
+    assert landed in warehouse.table("order_headers").paths()
+
+
 def test_a_second_segment_merge_finds_nothing_to_change(spark, messy_shop, warehouse):
     first = intake.stored_segments_merge(spark, messy_shop, warehouse.root)
     assert_same_rows(warehouse.read("segment_changes"), first.where("outcome != 'unchanged'"))

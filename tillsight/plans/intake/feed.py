@@ -9,6 +9,7 @@ from tillsight.operators.cleaning import ORDER_COLUMNS
 from tillsight.operators.merges import latest_per_key, upsert_by_key
 from tillsight.session import checkpointed, concurrently
 from tillsight.sources import Source, Warehouse, open_source, open_warehouse
+from tillsight.sources.batches import quarter_part
 
 ACCEPTED = "ok"
 TYPED_COLUMNS = ("feed_id", *ORDER_COLUMNS, "sent_at", "verdict")
@@ -66,12 +67,16 @@ def order_feed_upsert(
 ) -> DataFrame:
     """Merge the feed into the order headers: an order's latest accepted message replaces all its rows.
 
-    Returns the next state of the headers, with an ``outcome`` of kept, updated or inserted on every row.
+    The headers are filed by the quarter of their order date, and only the folders that hold a corrected order are
+    written anew. Returns the next state of the headers, with an ``outcome`` of kept, updated or inserted on every
+    row. In the stored table, ``outcome`` is that of the merge which last wrote the row.
     """
     tables = open_source(spark, source)
     warehouse = open_warehouse(tables, target)
     accepted, _ = _ingest(tables.read("order_feed"), warehouse, strict)
     latest = latest_per_key(accepted, ["order_id"], ["sent_at", "feed_id"]).withColumnRenamed("sent_at", "loaded_at")
     table, headers = warehouse.checkout("order_headers")
-    table.write(upsert_by_key(headers.select(*ORDER_COLUMNS, "loaded_at"), latest, "order_id"))
-    return table.read()
+    touched = table.with_keys(latest.select("order_id"))
+    changing = (touched.read() if table.exists else headers).select(*ORDER_COLUMNS, "loaded_at")
+    written = table.rewrite(touched, upsert_by_key(changing, latest, "order_id"), quarter_part("order_date"))
+    return written.read().union(table.since(written).read().withColumn("outcome", F.lit("kept")))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsight.files import Folder
+from tillsight.operators.key_filter import KeyFilter
 from tillsight.session import literal_table
 
 MAIN_PART = "main"
@@ -114,11 +115,25 @@ class VersionedTable:
 
     def update(self, where: Column, column: str, value: Column, part: Column | str, marks: Mapping[str, Any]) -> None:
         """Set ``column`` in some rows. Only the folders that hold such a row are written anew."""
-        holding = self.read().where(where).select(F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1))
-        touched = self._limited_to({unquote(folder) for (folder,) in holding.distinct().collect()})
+        touched = self._holding(self._located().where(where))
         if touched.parts:
             rows = touched.read().withColumn(column, F.when(where, value).otherwise(F.col(column)))
-            self.commit(self.since(touched)._current.folders | self.stage(rows, part), rows.schema, marks)
+            self.rewrite(touched, rows, part, marks)
+
+    def with_keys(self, keys: DataFrame) -> Self:
+        """The folders that hold a row with one of ``keys``. Only the key columns are read to find them."""
+        if not self.parts:
+            return self._limited_to(())
+        likely = KeyFilter(keys, *keys.columns).candidates(self._located().select(*keys.columns, "_folder"))
+        return self._holding(likely.distinct().join(keys, keys.columns, "semi"))
+
+    def rewrite(
+        self, touched: Self, rows: DataFrame, part: Column | str, marks: Mapping[str, Any] | None = None
+    ) -> Self:
+        """Put ``rows`` in the place of the ``touched`` folders and keep the others. Returns what was written."""
+        written = self.stage(rows, part)
+        self.commit(self.since(touched)._current.folders | written, rows.schema, marks)
+        return self._limited_to(written)
 
     def compact(self, max_folders: int = 1, tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Write each part that has more than ``max_folders`` folders into a single one."""
@@ -157,6 +172,12 @@ class VersionedTable:
             bound *= 2
         return bisect_left(range(1, bound), True, lo=bound // 2, key=is_missing)
 
+    def _located(self) -> DataFrame:
+        return self.read().withColumn("_folder", F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1))
+
+    def _holding(self, located: DataFrame) -> Self:
+        return self._limited_to({unquote(folder) for (folder,) in located.select("_folder").distinct().collect()})
+
     def _limited_to(self, folders: Collection[str]) -> Self:
         view = copy.copy(self)
         view._current = replace(self._current, folders={name: self._current.folders[name] for name in sorted(folders)})
