@@ -79,7 +79,7 @@ def test_a_pair_that_meets_in_several_passes_counts_once(spark):
     linked = (codes[:, None] == codes).any(axis=2) & (units @ units.T >= 0.93)
 
     rows = embeddings(spark, [(at, unit.tolist(), 0) for at, unit in enumerate(units)], "double")
-    found = embedding_components(rows, recall=0.7, pass_tables=3).orderBy("vec_id").collect()
+    found = embedding_components(rows, recall=0.7, pass_tables=3, pass_rows=200).orderBy("vec_id").collect()
     assert len(family.passes(3)) > 1 and [row.n_links for row in found] == (linked.sum(axis=1) - 1).tolist()
 
 

@@ -28,6 +28,10 @@ CELL_WIDTH = 4.0
 CHANCE_MEETINGS = 0.1
 # Projections that are held in memory at a time.
 CELLS_PER_STEP = 1 << 20
+# By default a pass of comparisons shuffles this many times the distinct vectors, or enough of them to be worth a job.
+PASS_FACTOR, MIN_PASS_ROWS = 3, 200_000
+
+_FOUND = "node long, parent long, partners long"
 
 
 def _same_cell(distance: float) -> float:
@@ -97,7 +101,12 @@ def _by_dimension(embeddings: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def embedding_components(
-    embeddings: DataFrame, threshold: float = 0.93, recall: float = 0.99, tile_rows: int = 512, pass_tables: int = 20
+    embeddings: DataFrame,
+    threshold: float = 0.93,
+    recall: float = 0.99,
+    tile_rows: int = 512,
+    pass_tables: int = 20,
+    pass_rows: int | None = None,
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vec_id``, ``embedding``, ``label``.
 
@@ -109,13 +118,13 @@ def embedding_components(
     links like any other but is never kept. Other columns are not returned.
 
     A bucket of more than ``tile_rows`` is compared in tiles spread over the cluster. No pair leaves its task.
-    The tables are searched ``pass_tables`` at a time, so that the shuffle files on disk do not grow with their number.
-    Neither setting changes the result.
+    To bound the shuffle files on disk, buckets are found for ``pass_tables`` tables at a time, and the tiles are
+    compared in passes of about ``pass_rows`` vectors. None of these three settings changes the result.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
-    if min(tile_rows, pass_tables) < 1:
-        raise ValueError("tile_rows and pass_tables must be positive")
+    if min(tile_rows, pass_tables) < 1 or (pass_rows is not None and pass_rows < 1):
+        raise ValueError("tile_rows, pass_tables and pass_rows must be positive")
     embedding = F.col("embedding")
     is_finite = F.forall(embedding, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     can_link = F.col("label").isNotNull() & is_finite & F.exists(embedding, lambda x: x != 0)
@@ -125,11 +134,12 @@ def embedding_components(
     copies = rows.where(can_link).groupBy("label", "embedding")
     classes = copies.agg(F.count("*").alias("weight"), F.min("vec_id").alias("first"))
     classes = staged(classes.withColumn("node", F.monotonically_increasing_id()))
-    (largest_label,) = classes.groupBy("label").count().agg(F.max("count")).first()
+    vectors, largest_label = classes.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
     family = StableHash.for_size(largest_label or 0, threshold, recall)
+    pass_rows = pass_rows or max(PASS_FACTOR * (vectors or 0), MIN_PASS_ROWS)
 
-    searches = (_search(classes, family, tables, tile_rows) for tables in family.passes(pass_tables))
-    found = reduce(DataFrame.union, searches)
+    shared = (_shared_buckets(classes, family, tables) for tables in family.passes(pass_tables))
+    found = _compare(_tiles(reduce(DataFrame.union, shared), tile_rows), classes, family, pass_rows)
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     led = with_leaders(classes.select("node", "first"), found.where("parent < node")).select("node", "leader")
     answers = classes.join(led, "node").join(partners, "node", "left")
@@ -140,18 +150,8 @@ def embedding_components(
     return linked.union(lonely).withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))
 
 
-def _search(classes: DataFrame, family: StableHash, tables: range, tile_rows: int) -> DataFrame:
-    """``node``, ``parent`` and ``partners`` for the links that first meet in one of ``tables``, stored."""
-    members = _tiles(classes, family, tables, tile_rows).join(classes.select("node", "weight", "embedding"), "node")
-    compare = partial(_compare_in_tiles, family=family)
-    return staged(map_groups(members, "tile", compare, "node long, parent long, partners long", CHUNK_ROWS))
-
-
-def _tiles(classes: DataFrame, family: StableHash, tables: range, tile_rows: int) -> DataFrame:
-    """``node``, ``table``, ``tile`` and ``side`` of the vectors that share a bucket with another.
-
-    A bucket is dealt into blocks, and a tile is one block (side 0) or two of them (sides 1 and -1).
-    """
+def _shared_buckets(classes: DataFrame, family: StableHash, tables: range) -> DataFrame:
+    """``bucket``, its ``count``, ``node`` and ``table`` of the vectors that are not alone in a bucket, stored."""
 
     def code_lists(family: StableHash, embeddings: pa.Array) -> pa.Array:
         codes = np.empty((len(embeddings), len(tables)), np.int64)
@@ -165,14 +165,29 @@ def _tiles(classes: DataFrame, family: StableHash, tables: range, tile_rows: int
     # The keys are computed twice instead of being stored, as those of all tables outweigh the vectors.
     hashed = hashed.select("node", table.alias("table"), F.xxhash64("label", table, "code").alias("bucket"))
     sizes = staged(hashed.groupBy("bucket").count().where("count > 1"))
+    return staged(hashed.join(sizes, "bucket"))
 
+
+def _tiles(shared: DataFrame, tile_rows: int) -> DataFrame:
+    """``node``, ``table``, ``tile`` and ``side`` for every tile that a member of a bucket takes part in.
+
+    A bucket is dealt into blocks, and a tile is one block (side 0) or two of them (sides 1 and -1).
+    """
     blocks = F.ceil(F.col("count") / tile_rows)
     own, other = F.pmod(F.xxhash64("node"), blocks), F.col("other")
-    paired = hashed.join(sizes, "bucket").withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    paired = shared.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
     return paired.select("node", "table", tile.alias("tile"), F.signum(own - other).cast("int").alias("side"))
 
 
+def _compare(tiles: DataFrame, classes: DataFrame, family: StableHash, pass_rows: int) -> DataFrame:
+    """The results of :func:`_compare_in_tiles` for all tiles, each pass stored before the next begins."""
+    vectors, compare = classes.select("node", "weight", "embedding"), partial(_compare_in_tiles, family=family)
+    passes = max(1, math.ceil(tiles.count() / pass_rows))
+    members = (tiles.where(F.pmod("tile", F.lit(passes)) == number).join(vectors, "node") for number in range(passes))
+    return reduce(DataFrame.union, (staged(map_groups(some, "tile", compare, _FOUND, CHUNK_ROWS)) for some in members))
+
+
 def _compare_in_tiles(members: pa.RecordBatch, family: StableHash) -> pa.RecordBatch:
     """For each linked node: the weight of its partners in these tiles, and the smallest node that they lead to.
 
