@@ -22,20 +22,34 @@ def phrase_count(text, sample):
     count = start = 0
     while start < len(text):
         stop = start + 1
-        while stop < len(text) and stop % STRETCH and text[start : stop + 1] in sample:
+        while stop < len(text) and text[start : stop + 1] in sample:
             stop += 1
         count, start = count + 1, stop
     return count
 
 
+def assert_parsed_exactly(texts, sample):
+    parser = Parser.of(sample)
+    bits = LanguageModel({"xx": parser}).code_lengths(Ragged.of_bytes(pa.array(texts)))
+    assert bits[:, 0] / parser.bits_per_phrase == pytest.approx([phrase_count(text, sample) for text in texts])
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_automaton_parses_like_a_search_for_the_longest_match(seed):
     draw = random.Random(seed)
     sample = bytes(draw.choices(b"abc"[: seed % 3 + 1], k=draw.choice([1, 40, 700])))
     texts = [bytes(draw.choices(b"abcd", (9, 9, 3, 1), k=size)) for size in (0, 1, 50, STRETCH, 1500)] + [sample]
-    parser = Parser.of(sample)
-    bits = LanguageModel({"xx": parser}).code_lengths(Ragged.of_bytes(pa.array(texts)))
-    assert bits[:, 0] / parser.bits_per_phrase == pytest.approx([phrase_count(text, sample) for text in texts])
+    assert_parsed_exactly(texts, sample)
+
+
+def test_phrases_reach_across_stretches():
+    sample = bytes(random.Random(0).choices(b"abcd", k=4 * STRETCH))
+    assert_parsed_exactly([sample, sample * 3, b"x" + sample, b"", sample[: STRETCH + 1]], sample)
+
+
+def test_periodic_texts_whose_parses_never_fall_into_step():
+    assert_parsed_exactly([b"a" * 20_000, b"ab" * 5000, b"a" * (2 * STRETCH)], b"aaaaaaa ababababab")
+    assert_parsed_exactly([b"", b""], b"a")
 
 
 def test_spelling_keeps_only_lower_case_letters_and_gaps():

@@ -23,8 +23,8 @@ from tillsight.llm.ragged import Ragged, ranges
 from tillsight.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
-# Texts are parsed side by side in stretches of this many bytes, each of which starts a new phrase in every language.
-STRETCH = 512
+# Texts are parsed side by side in stretches of this many bytes, each from a state guessed from the last few before it.
+STRETCH, RUN_UP = 512, 64
 
 
 def suffix_automaton(sample: bytes) -> list[dict[int, int]]:
@@ -55,6 +55,30 @@ def suffix_automaton(sample: bytes) -> list[dict[int, int]]:
     return moves
 
 
+class Stretches:
+    """The stretches of some texts, in order. ``columns[t]`` holds byte ``t`` of those that have one, longest first."""
+
+    def __init__(self, texts: Ragged) -> None:
+        per_text = -(-texts.lengths // STRETCH)
+        places = ranges(np.zeros_like(per_text), per_text)
+        self.owners, self.continues = np.repeat(np.arange(len(texts)), per_text), places > 0
+        starts = texts.starts[self.owners] + STRETCH * places
+        lengths = np.minimum(STRETCH, texts.offsets[self.owners + 1] - starts)
+        self._values, self._starts, self._stops = texts.values, starts, starts + lengths
+
+        self.longest_first = np.argsort(-lengths, kind="stable")
+        reaching = np.searchsorted(-lengths[self.longest_first], -np.arange(lengths.max(initial=0)))
+        ordered, later = starts[self.longest_first], starts[self.continues]
+        self.columns = [texts.values.take(ordered[:count] + step) for step, count in enumerate(reaching)]
+        self.run_ups = [texts.values.take(later + step) for step in range(-RUN_UP, 0)]
+
+    def __len__(self) -> int:
+        return len(self.owners)
+
+    def __getitem__(self, at: int) -> np.ndarray:
+        return self._values[self._starts[at] : self._stops[at]]
+
+
 @dataclass(frozen=True)
 class Parser:
     """A suffix automaton as one flat table, in which a byte that does not extend the phrase starts the next.
@@ -81,15 +105,38 @@ class Parser:
         table[1:width] = table[table[width, 1:]]
         return cls(symbols, (table * width).ravel(), width, float(np.log2(len(sample) + 256)))
 
-    def phrases(self, columns: list[np.ndarray]) -> np.ndarray:
-        """The number of phrases in each stretch. ``columns[t]`` holds byte ``t`` of the stretches, longest first."""
-        states = np.zeros(len(columns[0]), np.int32)
-        counts = np.zeros(len(states), np.int32)
-        for column in columns:
-            states = self.table.take(states[: len(column)] + self.symbols.take(column))
-            counts[: len(column)] += states < self.width**2
+    def phrases(self, stretches: Stretches) -> np.ndarray:
+        """The number of phrases that begin in each stretch, exactly as in one parse of the whole text.
+
+        Parses that start at different places soon fall into step, so a short run-up nearly always finds the state in
+        which a stretch begins. Where the stretch before ends in another state, it is read again from that one.
+        """
+        begins, ends, counts = np.zeros((3, len(stretches)), np.int32)
+        continues, order = stretches.continues, stretches.longest_first
+        begins[continues], _ = self._read_columns(begins[continues], stretches.run_ups)
+        ends[order], counts[order] = self._read_columns(begins[order], stretches.columns)
+        for at in np.flatnonzero(continues & (begins != np.roll(ends, 1))).tolist():
+            while at < len(stretches) and continues[at] and begins[at] != ends[at - 1]:
+                begins[at] = ends[at - 1]
+                ends[at], counts[at] = self._read_one(int(begins[at]), stretches[at])
+                at += 1
         return counts
 
+    def _read_columns(self, states: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        states, counts = states.copy(), np.zeros(len(states), np.int32)
+        for column in columns:
+            moving = states[: len(column)]
+            moving[:] = self.table.take(moving + self.symbols.take(column))
+            counts[: len(column)] += moving < self.width**2
+        return states, counts
+
+    def _read_one(self, state: int, stretch: np.ndarray) -> tuple[int, int]:
+        table, just_begun, count = memoryview(self.table), self.width**2, 0
+        for symbol in self.symbols.take(stretch).tobytes():
+            state = table[state + symbol]
+            count += state < just_begun
+        return state, count
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -97,17 +144,12 @@ class LanguageModel:
 
     def code_lengths(self, texts: Ragged) -> np.ndarray:
         """The normalised phrase count, in bits, of every text (rows) under every language (columns)."""
-        per_text = -(-texts.lengths // STRETCH)
-        owners = np.repeat(np.arange(len(texts)), per_text)
-        starts = texts.starts[owners] + STRETCH * ranges(np.zeros_like(per_text), per_text)
-        lengths = np.minimum(STRETCH, texts.offsets[owners + 1] - starts)
-        order = np.argsort(-lengths, kind="stable")
-        starts, owners = starts[order], owners[order]
-
-        reaching = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=1)))
-        columns = [texts.values.take(starts[:count] + step) for step, count in enumerate(reaching)]
-        bits = (each.bits_per_phrase * each.phrases(columns) for each in self.parsers.values())
-        return np.stack([np.bincount(owners, per_stretch, len(texts)) for per_stretch in bits], axis=1)
+        stretches = Stretches(texts)
+
+        def bits(parser: Parser) -> np.ndarray:
+            return parser.bits_per_phrase * np.bincount(stretches.owners, parser.phrases(stretches), len(texts))
+
+        return np.stack([bits(parser) for parser in self.parsers.values()], axis=1)
 
     def identify(self, texts: pa.Array) -> pa.Array:
         names = np.array([*self.parsers, UNDETERMINED], object)
