@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.brute_force import cosine_groups
 from tests.llm.corpora import cluttered
+from tillsight.llm import embedding_dedup
 from tillsight.llm.embedding_dedup import StableHash, embedding_components
 from tillsight.session import literal_table
 
@@ -83,6 +84,21 @@ def test_a_pair_that_meets_in_several_passes_counts_once(spark):
     assert len(family.passes(3)) > 1 and [row.n_links for row in found] == (linked.sum(axis=1) - 1).tolist()
 
 
+def test_twins_that_meet_in_every_table_are_compared_once(spark, monkeypatch):
+    random, compare, compared = np.random.default_rng(6), embedding_dedup._compare, []
+    units = turned(random, np.repeat(random_units(random, 40), 2, axis=0), 0.99999)
+
+    def recording(tiles, *settings):
+        compared.append(tiles.count())
+        return compare(tiles, *settings)
+
+    monkeypatch.setattr(embedding_dedup, "_compare", recording)
+    rows = [(at, unit.tolist(), at // 2) for at, unit in enumerate(units)]
+    found = embedding_components(embeddings(spark, rows), pass_tables=5).collect()
+    assert {row.vec_id: (row.n_links, row.component_id) for row in found} == cosine_groups(rows)
+    assert compared == [len(rows)]
+
+
 def test_odd_rows_and_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(at, vector, 1) for at, vector in enumerate(unusable * 2)] + [(20, [1.0, 1.0], None)] * 2

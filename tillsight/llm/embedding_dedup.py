@@ -6,9 +6,10 @@ A table's bucket is a combination of cells. Equal vectors are handled once, with
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial, reduce
+from itertools import starmap
 from typing import Self
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from tillsight.llm.batching import map_groups, matches_in_groups, model_function
 from tillsight.llm.components import local_roots, with_leaders
 from tillsight.llm.ragged import Ragged, offsets_of
+from tillsight.operators.key_filter import KeyFilter
 from tillsight.session import staged
 
 CHUNK_ROWS = 4096
@@ -28,6 +30,8 @@ CELL_WIDTH = 4.0
 CHANCE_MEETINGS = 0.1
 # Projections that are held in memory at a time.
 CELLS_PER_STEP = 1 << 20
+# Tables that are searched at a time for an earlier meeting of a pair.
+TABLES_PER_STEP = 32
 # By default a pass of comparisons shuffles this many times the distinct vectors, or enough of them to be worth a job.
 PASS_FACTOR, MIN_PASS_ROWS = 3, 200_000
 
@@ -138,8 +142,7 @@ def embedding_components(
     family = StableHash.for_size(largest_label or 0, threshold, recall)
     pass_rows = pass_rows or max(PASS_FACTOR * (vectors or 0), MIN_PASS_ROWS)
 
-    shared = (_shared_buckets(classes, family, tables) for tables in family.passes(pass_tables))
-    found = _compare(_tiles(reduce(DataFrame.union, shared), tile_rows), classes, family, pass_rows)
+    found = _compare(_tiles(_bucket_members(classes, family, pass_tables), tile_rows), classes, family, pass_rows)
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     led = with_leaders(classes.select("node", "first"), found.where("parent < node")).select("node", "leader")
     answers = classes.join(led, "node").join(partners, "node", "left")
@@ -150,8 +153,23 @@ def embedding_components(
     return linked.union(lonely).withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))
 
 
-def _shared_buckets(classes: DataFrame, family: StableHash, tables: range) -> DataFrame:
-    """``bucket``, its ``count``, ``node`` and ``table`` of the vectors that are not alone in a bucket, stored."""
+def _bucket_members(classes: DataFrame, family: StableHash, pass_tables: int) -> DataFrame:
+    """``bucket``, its ``count``, ``node`` and ``table`` of the vectors in the buckets worth comparing, stored.
+
+    The keys are computed twice instead of being stored, as those of all tables outweigh the vectors.
+    """
+    passes = {tables: _hashed(classes, family, tables) for tables in family.passes(pass_tables)}
+    buckets = _distinct_buckets(passes.values())
+
+    def members(tables: range, hashed: DataFrame) -> DataFrame:
+        wanted = buckets.where(F.col("table").between(tables[0], tables[-1])).drop("table")
+        return staged(KeyFilter(wanted, "bucket").candidates(hashed).join(wanted, "bucket"))
+
+    return reduce(DataFrame.union, starmap(members, passes.items()))
+
+
+def _hashed(classes: DataFrame, family: StableHash, tables: range) -> DataFrame:
+    """``node``, ``table`` and ``bucket`` for every vector in each of a run of tables."""
 
     def code_lists(family: StableHash, embeddings: pa.Array) -> pa.Array:
         codes = np.empty((len(embeddings), len(tables)), np.int64)
@@ -162,10 +180,19 @@ def _shared_buckets(classes: DataFrame, family: StableHash, tables: range) -> Da
     codes = model_function(classes.sparkSession, family, code_lists, "array<long>", 1 << 16)("embedding")
     hashed = classes.select("node", "label", F.posexplode(codes).alias("place", "code"))
     table = F.col("place") + tables.start
-    # The keys are computed twice instead of being stored, as those of all tables outweigh the vectors.
-    hashed = hashed.select("node", table.alias("table"), F.xxhash64("label", table, "code").alias("bucket"))
-    sizes = staged(hashed.groupBy("bucket").count().where("count > 1"))
-    return staged(hashed.join(sizes, "bucket"))
+    return hashed.select("node", table.alias("table"), F.xxhash64("label", table, "code").alias("bucket"))
+
+
+def _distinct_buckets(passes: Iterable[DataFrame]) -> DataFrame:
+    """``bucket``, ``table`` and ``count`` for each set of several vectors that makes up a bucket, stored.
+
+    Near copies make up the same bucket in many tables, and only the first of those can bring a new pair.
+    """
+    first_table = F.min("table").alias("table")
+    content = F.count("*").alias("count"), F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("digest")
+    shared = (staged(hashed.groupBy("bucket").agg(first_table, *content).where("count > 1")) for hashed in passes)
+    alike = reduce(DataFrame.union, shared).groupBy("count", "least", "digest")
+    return staged(alike.agg(F.min_by("bucket", "table").alias("bucket"), first_table).drop("least", "digest"))
 
 
 def _tiles(shared: DataFrame, tile_rows: int) -> DataFrame:
@@ -191,19 +218,22 @@ def _compare(tiles: DataFrame, classes: DataFrame, family: StableHash, pass_rows
 def _compare_in_tiles(members: pa.RecordBatch, family: StableHash) -> pa.RecordBatch:
     """For each linked node: the weight of its partners in these tiles, and the smallest node that they lead to.
 
-    A pair counts only in the first table in which it meets, so the weights of all tiles add up.
+    A pair counts only in the first table in which it meets, so the weights of all tiles add up. Telling that takes
+    the buckets of all tables, which are computed only for the vectors that have a close partner.
     """
     tile, table, side, weight = (members[name].to_numpy() for name in ("tile", "table", "side", "weight"))
     nodes, index = np.unique(members["node"].to_numpy(), return_inverse=True)
     partners = np.zeros(len(nodes), np.int64)
 
     def links(rows: np.ndarray, units: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        codes, sides = np.ascontiguousarray(family.codes(units).T), side[rows]
+        codes, is_hashed, sides = np.empty((len(rows), family.tables), np.int64), np.zeros(len(rows), bool), side[rows]
 
         def close(some: slice, others: slice) -> np.ndarray:
             return (units[some] @ units[others].T >= family.threshold) & (sides[some, None] == -sides[others])
 
         for left, right in matches_in_groups(tile[rows], close):
+            fresh = np.union1d(left[~is_hashed[left]], right[~is_hashed[right]])
+            codes[fresh], is_hashed[fresh] = family.codes(units[fresh]), True
             left, right = (rows[end] for end in _first_meetings(left, right, table[rows[left]], codes))
             np.add.at(partners, index[left], weight[right])
             np.add.at(partners, index[right], weight[left])
@@ -217,10 +247,13 @@ def _compare_in_tiles(members: pa.RecordBatch, family: StableHash) -> pa.RecordB
 def _first_meetings(
     left: np.ndarray, right: np.ndarray, tables: np.ndarray, codes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that share no bucket in a table before their own."""
-    earlier = 0
-    while len(tables) and earlier < tables.max():
-        unmet = (tables <= earlier) | (codes[earlier][left] != codes[earlier][right])
-        left, right, tables = left[unmet], right[unmet], tables[unmet]
-        earlier += 1
+    """The pairs that share no bucket in a table before their own.
+
+    Very close pairs drop out in the first few tables, so the steps start small and grow.
+    """
+    numbers, start = np.arange(codes.shape[1]), 0
+    while len(tables) and start < tables.max():
+        step = slice(start, start + min(start + 1, TABLES_PER_STEP))
+        unmet = ~((codes[left, step] == codes[right, step]) & (numbers[step] < tables[:, None])).any(axis=1)
+        left, right, tables, start = left[unmet], right[unmet], tables[unmet], step.stop
     return left, right
