@@ -110,3 +110,11 @@ def test_odd_rows_and_columns(spark):
     linked = [(30, 3, 30, True), (31, 3, 30, False), (31, 3, 30, False), (None, 3, 30, False)]
     assert Counter(map(tuple, found)) == Counter(alone + linked)
     assert embedding_components(embeddings(spark, [])).collect() == []
+
+
+def test_a_vector_with_a_null_is_not_taken_for_the_one_without(spark):
+    sound = [([1.0, 2.0], 1), ([1.0, 2.0, 0.0], 1), ([1.0, 2.0, -0.0], 1)]
+    holed = [([1.0, 2.0, None], 1), ([None, 1.0, 2.0], 1), ([1.0, 2.0], None)]
+    found = embedding_components(embeddings(spark, [(at, *row) for at, row in enumerate(sound + holed)]))
+    groups = [(row.n_links, row.component_id) for row in found.orderBy("vec_id").collect()]
+    assert groups == [(0, 0), (1, 1), (1, 1), (0, 3), (0, 4), (0, 5)]

@@ -14,7 +14,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.batching import map_groups, matches_in_groups, model_function
@@ -132,7 +132,6 @@ def embedding_components(
     embedding = F.col("embedding")
     is_finite = F.forall(embedding, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     can_link = F.col("label").isNotNull() & is_finite & F.exists(embedding, lambda x: x != 0)
-    can_link = F.coalesce(can_link, F.lit(False))
     rows = embeddings.select("vec_id", "label", "embedding")
 
     copies = rows.where(can_link).groupBy("label", "embedding")
@@ -144,13 +143,23 @@ def embedding_components(
 
     found = _compare(_tiles(_bucket_members(classes, family, pass_tables), tile_rows), classes, family, pass_rows)
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-    led = with_leaders(classes.select("node", "first"), found.where("parent < node")).select("node", "leader")
-    answers = classes.join(led, "node").join(partners, "node", "left")
-
-    linked = rows.where(can_link).join(answers, ["label", "embedding"])
-    linked = linked.selectExpr("vec_id", "coalesce(partners, 0) + weight - 1 AS n_links", "leader AS component_id")
-    lonely = rows.where(~can_link).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
-    return linked.union(lonely).withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))
+    identity = _identity()
+    led = with_leaders(classes.withColumns(identity).drop("label", "embedding"), found.where("parent < node"))
+    answers = led.join(partners, "node", "left").select(*identity, "leader", "weight", "partners")
+
+    # A row that cannot link has the identity of no class.
+    answered = rows.withColumns(identity).select("vec_id", *identity).join(answers, list(identity), "left")
+    return answered.select(
+        "vec_id",
+        F.expr("coalesce(partners, 0) + coalesce(weight - 1, 0)").alias("n_links"),
+        F.coalesce("leader", "vec_id").alias("component_id"),
+    ).withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))
+
+
+def _identity() -> dict[str, Column]:
+    """128 bits that stand for a label and a vector. Spark's hash skips nulls, so their traces are hashed too."""
+    content = F.isnull("label"), F.array_size("embedding"), "label", "embedding"
+    return {half: F.xxhash64(F.lit(half), *content) for half in ("high", "low")}
 
 
 def _bucket_members(classes: DataFrame, family: StableHash, pass_tables: int) -> DataFrame:
