@@ -20,6 +20,7 @@ from tillsight.operators.facts import order_facts
 from tillsight.operators.scoring import RFM_METRICS, SCORE_COLUMNS, rfm_cuts, with_rfm_segments
 from tillsight.session import checkpointed, literal_table
 from tillsight.sources import Source, open_source
+from tillsight.task_size import bounded_tasks
 
 
 def rfm_metrics(spark: SparkSession, source: str | Source) -> DataFrame:
@@ -86,7 +87,9 @@ def year_end_rfm_backfill(spark: SparkSession, source: str | Source) -> DataFram
     customer_years = order_years.groupBy("customer_id", "year").agg(
         F.max("last_order").alias("last_order"), F.count_if("is_new").alias("orders"), F.sum("amount").alias("amount")
     )
-    customer_years = checkpointed(only_shoppers(customer_years, book))
+    # One task holds the join, the window and three aggregates at once.
+    with bounded_tasks(book.headers, book.lines, finer=2):
+        customer_years = checkpointed(only_shoppers(customer_years, book))
 
     # One row per year, with the time that recency runs to.
     anchors = customer_years.groupBy("year").agg(F.max("last_order")).collect()
@@ -103,5 +106,6 @@ def year_end_rfm_backfill(spark: SparkSession, source: str | Source) -> DataFram
             money_sum("amount").alias("monetary"),
         )
     )
-    scored = with_rfm_segments(checkpointed(standings), by=["as_of_year"])
+    with bounded_tasks(book.headers, book.lines):
+        scored = with_rfm_segments(checkpointed(standings), by=["as_of_year"])
     return scored.select("as_of_year", "customer_id", *RFM_METRICS, "rfm_code", "micro_segment")
