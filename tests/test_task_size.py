@@ -27,6 +27,7 @@ def even_shop(tmp_path_factory):
         "year_end_rfm_backfill",
         "customer_profiles",
         "full_refresh",
+        "profile_refresh",
     ],
 )
 def test_no_task_receives_a_whole_table(spark, even_shop, set_conf, spark_events, monkeypatch, name):
