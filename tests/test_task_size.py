@@ -28,6 +28,7 @@ def even_shop(tmp_path_factory):
         "customer_profiles",
         "full_refresh",
         "profile_refresh",
+        "refresh_restart",
     ],
 )
 def test_no_task_receives_a_whole_table(spark, even_shop, set_conf, spark_events, monkeypatch, name):
