@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillsight.operators.key_filter import KeyFilter
 from tillsight.sources.batches import BATCH_MARK, KeyedTable, append_batch, bucket_part
 from tillsight.sources.versioned import VersionedTable
+from tillsight.task_size import bounded_tasks
 
 
 class RunningTotals:
@@ -45,7 +46,8 @@ class RunningTotals:
         """Take in a batch. The totals are computed from its stored ledger entries, so a retry sees the same rows."""
         counted = list(self._distinct.values())
         sets = batch.groupingSets([[*self._keys, column] for column in counted], *self._keys, *counted)
-        added, before = append_batch(self._ledger, sets.agg(*self._merged()), self._part, batch_no)
+        with bounded_tasks(batch):
+            added, before = append_batch(self._ledger, sets.agg(*self._merged()), self._part, batch_no)
         entries, earlier = added.read(), before.read(added.parts) if before.parts & added.parts else None
 
         # The entries of any one counted column cover the whole batch, so the measures come from the first.

@@ -37,6 +37,7 @@ from tillsight.session import measured, scratch_scope
 from tillsight.sources import Source, Warehouse, open_source, open_warehouse
 from tillsight.sources.batches import BATCH_MARK
 from tillsight.sources.versioned import VersionedTable
+from tillsight.task_size import bounded_tasks
 
 DEFAULT_TOTALS_LOADS = (datetime(2019, 7, 1), datetime(2019, 10, 1), None)
 DEFAULT_ROLLUP_LOADS = (datetime(2019, 12, 1), None)
@@ -83,7 +84,7 @@ def incremental_customer_totals(
     measures = ("order_date AS first_order", "order_date AS last_order", "amount AS monetary")
     for load in _pending_loads(running.totals.table, book, load_ends):
         running.rewind(load.number - 1)
-        with scratch_scope():
+        with scratch_scope(), bounded_tasks(book.headers, book.lines):
             running.add(_completed_facts(book, load).selectExpr("*", *measures), load.number, load.marks)
     if compact:
         warehouse.compact("customer_totals")
