@@ -1,10 +1,14 @@
 """Tasks are sized by the input, even on a session that would put a whole shuffle into one."""
 
+from datetime import datetime
+
 import pytest
 
-from tests.shops import add_file, line, write_tables
+from tests.shops import PROJECT, add_file, line, published_profile, write_tables
 from tillsight import task_size
+from tillsight.config import DEFAULT_SCOPE
 from tillsight.jobs import JOBS
+from tillsight.sources import ParquetSource, Warehouse
 
 FILES, ORDERS_PER_FILE = 8, 3000
 ORDERS = FILES * ORDERS_PER_FILE
@@ -51,3 +55,58 @@ def test_the_session_gets_its_settings_back_when_the_last_job_ends(spark, set_co
         assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "1024"
         raise OSError("stopped by the test")
     assert spark.conf.getAll == before
+
+
+@pytest.fixture(scope="module")
+def crowded_shop(tmp_path_factory):
+    """Few orders, and more customers than a task of 256 KB should hold."""
+    time = "2019-01-01"
+    return write_tables(
+        tmp_path_factory.mktemp("crowded"),
+        customer_details=[(each, "NY") for each in range(40_000)],
+        order_headers=[(each, each, "Retail", 5, time, time) for each in range(20)],
+        order_details=[line(each, 1, 5, 0, time) for each in range(20)],
+    )
+
+
+def is_broadcast(spark_events, table):
+    """Whether any plan has broadcast the rows of ``table`` before a join has thinned them out."""
+
+    def found_in(node, sent=False):
+        sent = node["nodeName"] == "BroadcastExchange" or (sent and "Join" not in node["nodeName"])
+        is_table = f"/{table}" in node["metadata"].get("Location", "")
+        return (sent and is_table) or any(found_in(child, sent) for child in node["children"])
+
+    plans = spark_events("SQLExecutionStart") + spark_events("SQLAdaptiveExecutionUpdate")
+    return any(found_in(plan["sparkPlanInfo"]) for plan in plans)
+
+
+@pytest.mark.parametrize("name", ["customer_profiles", "profile_refresh"])
+def test_profile_tasks_do_not_hold_every_customer(spark, crowded_shop, set_conf, spark_events, monkeypatch, name):
+    monkeypatch.setattr(task_size, "TASK_BYTES", 256 << 10)
+    set_conf("spark.sql.maxMetadataStringLength", "1000")
+    before = spark.conf.getAll
+    assert JOBS[name](spark, crowded_shop).count() == 20
+    assert not is_broadcast(spark_events, "customer_details")
+    assert is_broadcast(spark_events, "employee_details")
+    assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize(("limit", "in_bytes"), [("-1", "-1"), ("1k", "1024")])
+def test_a_lower_broadcast_limit_stays(spark, set_conf, limit, in_bytes):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", limit)
+    with task_size.bounded_broadcasts(spark):
+        assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == in_bytes
+        assert spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold") == in_bytes
+
+
+def test_publishing_holds_no_history_in_memory(spark, spark_events, tmp_path):
+    rows = [published_profile(owner, "2019-01-01", 0, 1, flag) for owner in (PROJECT, "other") for flag in "YN"]
+    source = ParquetSource(spark, write_tables(tmp_path / "shop", published_profiles=rows * 50))
+    warehouse = Warehouse(spark, str(tmp_path / "target"), source)
+    snapshot = source.read("published_profiles").where(f"project_id = '{PROJECT}' AND active = 'Y'")
+    warehouse.publish("published_profiles", snapshot, DEFAULT_SCOPE.widget, datetime(2020, 1, 1))
+    assert max(task["Task Metrics"]["Peak Execution Memory"] for task in spark_events("TaskEnd")) == 0
+
+    history = warehouse.table("published_profiles")
+    assert sorted(history.read({part}).count() for part in history.parts) == [50, 50, 150]
