@@ -8,6 +8,7 @@ from tests.shops import PROJECT, add_file, line, published_profile, write_tables
 from tillsight import task_size
 from tillsight.config import DEFAULT_SCOPE
 from tillsight.jobs import JOBS
+from tillsight.plans.publishing.refresh import Refresh
 from tillsight.sources import ParquetSource, Warehouse
 
 FILES, ORDERS_PER_FILE = 8, 3000
@@ -64,6 +65,7 @@ def crowded_shop(tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("crowded"),
         customer_details=[(each, "NY") for each in range(40_000)],
+        stored_segments=[(each, "Core", "Failed") for each in range(40_000)],
         order_headers=[(each, each, "Retail", 5, time, time) for each in range(20)],
         order_details=[line(each, 1, 5, 0, time) for each in range(20)],
     )
@@ -110,3 +112,33 @@ def test_publishing_holds_no_history_in_memory(spark, spark_events, tmp_path):
 
     history = warehouse.table("published_profiles")
     assert sorted(history.read({part}).count() for part in history.parts) == [50, 50, 150]
+
+
+def test_rollup_tasks_do_not_hold_every_customer(spark, crowded_shop, set_conf, spark_events, monkeypatch, tmp_path):
+    monkeypatch.setattr(task_size, "TASK_BYTES", 256 << 10)
+    set_conf("spark.sql.maxMetadataStringLength", "1000")
+    source, warehouse = ParquetSource(spark, crowded_shop), Warehouse(spark, str(tmp_path))
+    Refresh(source, warehouse).publish_rollups(source.read("stored_segments"))
+    assert [row.customers for row in warehouse.read("published_rollups").collect()] == [20] * 4
+    assert not is_broadcast(spark_events, "customer_details")
+    assert not is_broadcast(spark_events, "stored_segments")
+
+
+def test_a_run_that_resumes_at_the_rollups_finds_the_keys_that_fill_its_tasks(spark, set_conf, monkeypatch, tmp_path):
+    monkeypatch.setattr(task_size, "TASK_BYTES", 8 << 10)
+    set_conf("spark.sql.shuffle.partitions", "1")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # One account has 4% of the orders: little for the session's one partition, but much for one of the run's tasks.
+    orders, time = range(5000), "2019-01-01"
+    shop = write_tables(
+        tmp_path / "shop",
+        customer_details=[(0, "NY")],
+        stored_segments=[(0, "Core", "Failed")],
+        order_headers=[(each, each if each % 25 else 0, "Retail", 5, time, time) for each in orders],
+        order_details=[line(each, 1, 5, 0, time) for each in orders],
+    )
+    source, warehouse = ParquetSource(spark, shop), Warehouse(spark, str(tmp_path / "target"))
+    refresh = Refresh(source, warehouse)
+    refresh.publish_rollups(source.read("stored_segments"))
+    assert [row.transactions for row in warehouse.read("published_rollups").collect()] == [200] * 4
+    assert len(refresh._book.hot_customers.found) == 1
