@@ -119,6 +119,23 @@ def test_a_load_writes_only_the_customers_it_touches(spark, late_shop, warehouse
     assert sorted(row.monetary for row in warehouse.read("customer_totals").collect()) == [10, 10, 15]
 
 
+def test_loads_keep_odd_rows_apart_and_are_redone_when_a_closed_one_grows(spark, tmp_path, warehouse):
+    # The rows of order 1 come in all three loads, with copies. Others lack an order id, a customer or a load time.
+    june, august, november = "2019-06-30", "2019-08-01", "2019-11-01"
+    headers = [(1, 1, june), (1, 1, august), (1, 2, november), (2, 2, None), (None, 1, august), (3, None, august)]
+    lines = [(1, 1, june), (1, 2, august), (1, 2, august), (1, 1, None), (2, 1, august), (None, 1, None), (3, 1, june)]
+    shop = write_tables(
+        tmp_path / "shop",
+        customer_details=[(1,), (2,)],
+        order_headers=[(order_id, customer_id, None, 5, "2019-01-01", at) for order_id, customer_id, at in headers],
+        order_details=[line(order_id, product_id, 10, loaded_at=at) for order_id, product_id, at in lines],
+    )
+    for added in ([], [line(2, 3, 7, loaded_at=august)]):
+        add_file(shop, "order_details", added)
+        found = intake.incremental_customer_totals(spark, shop, warehouse)
+        assert_same_rows(found, run_sql(shop, plain_sql("incremental_customer_totals")))
+
+
 def test_loads_count_once_after_a_stop_and_when_applied_again(spark, messy_shop, warehouse, failing_write):
     with failing_write("customer_totals"):
         intake.incremental_customer_totals(spark, messy_shop, warehouse)

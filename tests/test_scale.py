@@ -84,6 +84,13 @@ def test_the_order_tables_are_scanned_once_for_hot_keys_and_once_per_use(spark,
     assert [full_scans(spark_events, table) for table in ("order_headers", "order_details")] == scans
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_loads_of_a_run_share_their_scans(spark, sample_shop, spark_events):
+    JOBS["incremental_customer_totals"](spark, sample_shop)
+    # One scan counts the loads, two serve the first load, and one all the others.
+    assert [full_scans(spark_events, table) for table in ("order_headers", "order_details")] == [4, 4]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_load_of_one_day_does_not_shuffle_the_history(spark, sample_shop, spark_events, tmp_path):
     ends, shuffled = [datetime(2019, 12, 1), datetime(2019, 12, 2)], []

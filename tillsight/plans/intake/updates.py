@@ -8,7 +8,7 @@ list with one more end each time. A load that has gained rows, as the open one d
 is applied again in place of its earlier result. The source tables are taken to be only ever appended to.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
@@ -82,10 +82,10 @@ def incremental_customer_totals(
         distinct={"frequency": "order_id", "product_range": "product_id"},
     )
     measures = ("order_date AS first_order", "order_date AS last_order", "amount AS monetary")
-    for load in _pending_loads(running.totals.table, book, load_ends):
-        running.rewind(load.number - 1)
-        with scratch_scope(), bounded_tasks(book.headers, book.lines):
-            running.add(_completed_facts(book, load).selectExpr("*", *measures), load.number, load.marks)
+    with scratch_scope(), bounded_tasks(book.headers, book.lines):
+        for load, facts in _pending_facts(running.totals.table, book, load_ends):
+            running.rewind(load.number - 1)
+            running.add(facts.selectExpr("*", *measures), load.number, load.marks)
     if compact:
         warehouse.compact("customer_totals")
         warehouse.compact("customer_totals_ledger")
@@ -115,7 +115,7 @@ def late_order_rollup_update(
     rollup = open_warehouse(tables, target).table("monthly_segment_rollup")
     cell = ["month_start", *SEGMENT_LABELS]
 
-    for load in _pending_loads(rollup, book, load_ends):
+    for load in _pending_loads(rollup, _arrivals(book, load_ends), load_ends):
         rollup.rewind(BATCH_MARK, load.number - 1)
         loaded, keep = _loaded_before(book, load.end), set()
         if load.start is not None:
@@ -129,18 +129,24 @@ def late_order_rollup_update(
     return rollup.read().join(before.selectExpr(*cell, "revenue AS previous_revenue"), cell, "left")
 
 
-def _pending_loads(table: VersionedTable, book: OrderBook, load_ends: Sequence[datetime | None]) -> list[Load]:
-    """The loads from the first one on that ``table`` has not taken in as it is now."""
+def _arrivals(book: OrderBook, load_ends: Sequence[datetime | None], by_order: Collection[int] = ()) -> DataFrame:
+    """The ``count`` of headers and lines per ``load_no``, and in the loads ``by_order`` also per ``order_id``."""
     if any(start is None or (end is not None and end <= start) for start, end in pairwise(load_ends)):
         raise ValueError("Load ends must rise, and only the last one may be open")
     ends = F.lit([end.isoformat() for end in load_ends if end]).cast("array<timestamp_ntz>")
     ends_passed = F.size(F.filter(ends, lambda end: F.isnull("loaded_at") | (end <= F.col("loaded_at"))))
-    arrivals = book.headers.select("loaded_at").union(book.lines.select("loaded_at"))
-    sizes = dict(arrivals.groupBy(ends_passed).count().collect())
+    rows = book.headers.select("order_id", "loaded_at").union(book.lines.select("order_id", "loaded_at"))
+    order_id = F.when(F.col("load_no").isin(*by_order), F.col("order_id")).alias("order_id")
+    return rows.withColumn("load_no", ends_passed + 1).groupBy("load_no", order_id).count()
+
+
+def _pending_loads(table: VersionedTable, arrivals: DataFrame, load_ends: Sequence[datetime | None]) -> list[Load]:
+    """The loads from the first one on that ``table`` has not taken in as it is now."""
+    sizes = dict(arrivals.groupBy("load_no").sum("count").collect())
 
     pending = []
     for number, (start, end) in enumerate(pairwise([None, *load_ends]), start=1):
-        load = Load(number, start, end, sizes.get(number - 1, 0))
+        load = Load(number, start, end, sizes.get(number, 0))
         noted = table.marks.get(f"load {number}", {})
         if noted.get("end") not in (None, load.note["end"]):
             raise ValueError(f"Load {number} was taken in with the end {noted['end']} and cannot be moved to {end}")
@@ -149,6 +155,41 @@ def _pending_loads(table: VersionedTable, book: OrderBook, load_ends: Sequence[d
     return pending
 
 
+def _pending_facts(
+    table: VersionedTable, book: OrderBook, load_ends: Sequence[datetime | None]
+) -> Iterator[tuple[Load, DataFrame]]:
+    """Each pending load, with the facts that it completes.
+
+    The pass that counts the loads also lists the orders of the new ones. All loads but the very first then share one
+    extract of those orders, so the source is not scanned more often for many loads than for one.
+    """
+    new = range(table.marks.get(BATCH_MARK, 1) + 1, len(load_ends) + 1)
+    arrivals = measured(_arrivals(book, load_ends, new))
+    loads = _pending_loads(table, arrivals, load_ends)
+    if loads and loads[0].start is None:
+        first, *loads = loads
+        yield first, _completed_facts(_loaded_before(book, first.end), first)
+    if not loads:
+        return
+
+    numbers = [load.number for load in loads]
+    if numbers[0] not in new:
+        # Only the counts have shown that an earlier load has to be applied again.
+        arrivals = measured(_arrivals(_loaded_since(book, loads[0].start), load_ends, numbers))
+    extract = _extract(_loaded_before(book, loads[-1].end), arrivals)
+    for load in loads:
+        order_ids = arrivals.where(F.col("load_no") == load.number) if len(loads) > 1 else None
+        yield load, _completed_facts(extract, load, order_ids)
+
+
+def _extract(book: OrderBook, order_ids: DataFrame) -> OrderBook:
+    """A stored copy of the headers, lines and customers of the given orders, and of a few others."""
+    book = narrowed_to(book, order_ids)
+    headers, lines = measured(book.headers), measured(book.lines.drop("status"))
+    customers = measured(KeyFilter(headers, "customer_id").candidates(book.customers))
+    return replace(book, customers=customers, headers=headers, lines=lines)
+
+
 def _loaded_between(start: datetime | None, end: datetime | None) -> Column:
     """Rows loaded from ``start`` to just before ``end``. Those without a load time come with the open end."""
     loaded_at = F.col("loaded_at")
@@ -161,17 +202,22 @@ def _loaded_before(book: OrderBook, end: datetime | None) -> OrderBook:
     return replace(book, headers=book.headers.where(has_arrived), lines=book.lines.where(has_arrived))
 
 
-def _completed_facts(book: OrderBook, load: Load) -> DataFrame:
-    """The facts that a load completes: both their rows have arrived by its end, and at least one came with it."""
-    book, is_new = _loaded_before(book, load.end), _loaded_between(load.start, load.end)
-    if load.start is not None:
-        new_headers, new_lines = (rows.where(is_new).select("order_id") for rows in (book.headers, book.lines))
-        book = narrowed_to(book, new_headers.union(new_lines))
-        headers, lines = measured(book.headers), measured(book.lines.drop("status"))
-        customers = KeyFilter(headers, "customer_id").candidates(book.customers)
-        book = replace(book, customers=customers, headers=headers, lines=lines)
-    headers = clean_orders(book, "order_id", "order_date", is_new.alias("has_new_header"))
-    lines = product_lines(book.lines).select("order_id", "product_id", "amount", is_new.alias("has_new_line"))
+def _loaded_since(book: OrderBook, start: datetime) -> OrderBook:
+    is_recent = _loaded_between(start, None)
+    return replace(book, headers=book.headers.where(is_recent), lines=book.lines.where(is_recent))
+
+
+def _completed_facts(book: OrderBook, load: Load, order_ids: DataFrame | None = None) -> DataFrame:
+    """The facts that a load completes: both their rows have arrived by its end, and at least one came with it.
+
+    Loads that share a ``book`` also share its hot keys, and each narrows it to its own ``order_ids``.
+    """
+    loaded, is_new = _loaded_before(book, load.end), _loaded_between(load.start, load.end)
+    if order_ids is not None:
+        loaded = narrowed_to(loaded, order_ids)
+    loaded = replace(loaded, header_keys_from=book)
+    headers = clean_orders(loaded, "order_id", "order_date", is_new.alias("has_new_header"))
+    lines = product_lines(loaded.lines).select("order_id", "product_id", "amount", is_new.alias("has_new_line"))
     return folded_facts(headers, lines, book).where("has_new_header OR has_new_line")
 
 
