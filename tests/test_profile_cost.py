@@ -2,11 +2,15 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_same_rows, run_sql
 from tests.shops import line, write_tables
 from tillsight.functions.money import MONEY, money_from_float
 from tillsight.operators.customers import customer_totals, month_crosstab
+from tillsight.plain_sql import plain_sql
+from tillsight.plans.profiles import rfm_metrics
 from tillsight.session import literal_table
 from tillsight.sources import ParquetSource
 
@@ -38,6 +42,47 @@ def test_scattered_orders_are_not_shuffled_with_all_their_sums(spark, as_if_larg
     assert sum(int(each["Value"]) for each in updates if each["ID"] in wide) == customers
 
 
+def test_headers_move_once_and_lines_twice(spark, as_if_large, spark_events, tmp_path):
+    orders, lines, customers = 2000, 6000, 200
+    shop = write_tables(
+        tmp_path,
+        customer_details=[(each, "NY") for each in range(customers)],
+        order_headers=[(each, each % customers, "Retail", 5, "2019-01-01") for each in range(orders)],
+        order_details=[line(each % orders, each, 5, 0) for each in range(lines)],
+    )
+    totals = customer_totals(ParquetSource(spark, shop).order_book(), with_range=True).collect()
+    assert {(row.frequency, row.monetary, row.product_range) for row in totals} == {(10, 150, 30)}
+    written = (task["Task Metrics"]["Shuffle Write Metrics"] for task in spark_events("TaskEnd"))
+    assert sum(each["Shuffle Records Written"] for each in written) < orders + 2 * lines + 3 * customers
+
+
+@pytest.mark.parametrize("hot", ["nothing", "customer", "lines of an order", "headers of an order"])
+def test_totals_are_exact_with_nulls_repeats_and_a_hot_key(spark, as_if_large, tmp_path, hot):
+    january, march = "2019-01-10", "2019-03-10"
+    # Order 1 has a repeated header and line, order 2 two dates, and order 3 two customers.
+    headers = [(each, each % 100, january) for each in range(400)]
+    headers += [(1, 1, january), (2, 2, march), (3, 1, march), (4, None, march), (None, 1, march), (5, 5, None)]
+    lines = [line(each % 400, each % 7, 5, each % 3 or None) for each in range(800)]
+    lines += [line(1, 1, 5, 1), line(None, 1, 5), line(1, None, 5), line(1, 9, None)]
+    if hot == "customer":
+        headers += [(each, 1, march) for each in range(200)]
+    elif hot == "lines of an order":
+        lines += [line(1, each % 20, 3, None if each % 2 else 1) for each in range(400)]
+    elif hot == "headers of an order":
+        headers += [(1, each % 50, march) for each in range(200)]
+    shop = write_tables(
+        tmp_path,
+        customer_details=[(each, "NY") for each in range(100)],
+        order_headers=[(*ids, "Retail", 5, day) for *ids, day in headers],
+        order_details=lines,
+    )
+    assert_same_rows(rfm_metrics(spark, shop), run_sql(shop, plain_sql("rfm_metrics")))
+
+    book = ParquetSource(spark, shop).order_book()
+    with_range = customer_totals(book, *month_crosstab(), with_range=True)
+    assert_same_rows(with_range.drop("product_range"), customer_totals(book, *month_crosstab()))
+
+
 def test_floating_point_money_reads_like_a_cast(spark):
     draw = random.Random(5)
     amounts = [None, float("nan"), float("inf"), -0.0, 0.005, 1.005, 2.675, 0.1 + 0.2, 9999999999999.99, 1e13, 9e15]

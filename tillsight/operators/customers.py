full_refresh: move order lines to their customers in one shuffle

Symptom: A refresh shuffled six times its input, more than half of it on the way to the customer totals.
Evidence: At 0.12 GB, joined lines were shuffled to group them by order and product (121 MB) and again by customer (110 MB). Headers were shuffled to count their copies (27 MB) and again for the join (29 MB).
Fix: Drop both regrouping shuffles. Header copies and orders are counted within the join's partitions, and products within the customer's. Hot customers are still cut into pieces and hot orders still salted; nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1391 -> 1446 s, shuffle 7.10 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.04 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 284 -> 284 MB; at 6 GB of input CPU 5524 -> 4991 s, shuffle 45.20 -> 31.46 GB, spill 0.00 -> 0.00 GB, read 12.23 -> 12.23 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 421 -> 421 MB; with hot keys, at 1 GB of input CPU 1494 -> 1496 s, shuffle 6.42 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.86 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 342 -> 342 MB.

@@ -10,7 +10,7 @@ from datetime import datetime
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.bands import channel_band
@@ -19,7 +19,7 @@ from tillsight.functions.labels import fill_missing
 from tillsight.functions.metrics import online_share, spend_per_order
 from tillsight.functions.money import money_sum, ratio
 from tillsight.operators.cleaning import OrderBook, only_shoppers
-from tillsight.operators.facts import order_and_product_facts, order_facts
+from tillsight.operators.facts import order_and_product_facts, order_facts, times_copies
 from tillsight.operators.skew import in_pieces
 from tillsight.session import checkpointed
 from tillsight.task_size import bounded_tasks
@@ -38,21 +38,30 @@ def customer_totals(book: OrderBook, *aggregates: Column, with_range: bool = Fal
     The ``aggregates`` have to be sums or counts.
     """
     dates = F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order")
-    sums = F.count_distinct("order_id").alias("frequency"), money_sum("amount").alias("monetary"), *aggregates
+    sums = money_sum("amount").alias("monetary"), *aggregates
     if not with_range:
-        return only_shoppers(order_facts(book).groupBy("customer_id").agg(*dates, *sums), book)
+        frequency = F.count_distinct("order_id").alias("frequency")
+        return only_shoppers(order_facts(book).groupBy("customer_id").agg(*dates, frequency, *sums), book)
 
     # A customer's orders and products are too scattered to combine on the map side. Moving them together once, while
     # they are narrow, spares two shuffles in which every row carries all the sums.
-    facts = in_pieces(order_and_product_facts(book), book.hot_customers, "order_id", "product_id")
-    pieces = facts.groupBy("customer_id", "piece").agg(*dates, *sums, F.count("product_id").alias("product_range"))
+    hot = book.hot_customers
+    facts = in_pieces(order_and_product_facts(book), hot, "order_id")
+    previous_product = F.lag("product_id").over(Window.partitionBy("customer_id", "piece").orderBy("product_id"))
+    facts = times_copies(facts.withColumn("is_new_product", ~F.col("product_id").eqNullSafe(previous_product)))
+    # The pieces of a hot customer share no order. They may share products, so those are listed instead of counted.
+    pieces = facts.groupBy("customer_id", "piece", F.when(hot.is_hot, F.col("product_id")).alias("shared_product")).agg(
+        *dates, F.count_if("opens_order").alias("frequency"), *sums, F.count_if("is_new_product").alias("products")
+    )
+    product_range = fill_missing(F.sum(F.when(~hot.is_hot, F.col("products"))), 0)
+    if hot.found:
+        product_range += F.count_distinct("shared_product")
+    added_up = pieces.drop("customer_id", "piece", "shared_product", "products", "first_order", "last_order")
     totals = pieces.groupBy("customer_id").agg(
         F.min("first_order").alias("first_order"),
         F.max("last_order").alias("last_order"),
-        *(
-            fill_missing(F.sum(each.name), 0).cast(each.dataType).alias(each.name)
-            for each in pieces.drop("customer_id", "piece", "first_order", "last_order").schema
-        ),
+        *(fill_missing(F.sum(each.name), 0).cast(each.dataType).alias(each.name) for each in added_up.schema),
+        product_range.alias("product_range"),
     )
     return only_shoppers(totals, book)
 

@@ -5,7 +5,9 @@ Only :func:`line_facts` spells those pairs out. The others reduce one side first
 from far fewer rows and keeps an order id that is repeated on both sides from exploding.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.money import money_total
@@ -38,8 +40,18 @@ def order_facts(book: OrderBook) -> DataFrame:
     )
 
 
-def _with_header_copies(headers: DataFrame, lines: DataFrame, book: OrderBook) -> DataFrame:
-    return line_facts(headers.groupBy(*headers.columns).agg(F.count("*").alias("copies")), lines, book)
+def _with_header_copies(headers: DataFrame, lines: DataFrame, book: OrderBook, by_order: bool = False) -> DataFrame:
+    """A row per line and distinct row of ``headers``, with the number of its ``copies``.
+
+    ``by_order`` counts them in the shuffle and sort that the join needs anyway, which would gather a hot order id.
+    """
+    if not by_order:
+        return line_facts(headers.groupBy(*headers.columns).agg(F.count("*").alias("copies")), lines, book)
+    in_order = Window.partitionBy("order_id").orderBy(*headers.drop("order_id").columns)
+    copies = F.count("*").over(in_order.rangeBetween(Window.currentRow, Window.currentRow))
+    is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+    distinct = headers.withColumns({"copies": copies, "is_first": is_first}).where("is_first").drop("is_first")
+    return line_facts(distinct, lines, book)
 
 
 def folded_facts(headers: DataFrame, lines: DataFrame, book: OrderBook) -> DataFrame:
@@ -49,21 +61,47 @@ def folded_facts(headers: DataFrame, lines: DataFrame, book: OrderBook) -> DataF
 
 
 def order_and_product_facts(book: OrderBook) -> DataFrame:
-    """The sums of :func:`order_facts`, and from the same join an empty row per account and ``product_id``."""
-    lines = product_lines(book.lines).select("order_id", "product_id", "amount", "discount")
-    facts = _with_header_copies(valid_orders(book.headers).select(*ORDER_KEYS), lines, book)
-    # Each fact appears once for its order, with the money, and once for its product, without.
-    of_order = "order_id, order_date, copies, amount, discount"
-    roles = f"stack(2, {of_order}, NULL, NULL, NULL, NULL, NULL, NULL, product_id) AS ({of_order}, product_id)"
-    sums = (money_total(F.sum(name) * F.col("copies")).alias(name) for name in ("amount", "discount"))
-    return (
-        facts.selectExpr("customer_id", roles)
-        .groupBy(*ORDER_KEYS, "copies", "product_id")
-        .agg(*sums, (F.count("*") * F.col("copies")).alias("line_count"))
-        .drop("copies")
+    """Product lines with each distinct valid header of their order, and the number of that header's ``copies``.
+
+    ``opens_order`` marks one row of each order and account. The lines of a hot order are summed per product first, and
+    ``line_count`` says how many a row stands for.
+    """
+    if not (book.hot_line_orders.found or book.hot_header_orders.found):
+        return _marked_facts(book.headers, _counted_lines(book.lines), book)
+
+    # Hot orders are joined apart. After a salted join, all the others would have to be shuffled by order again.
+    is_hot = book.hot_line_orders.is_hot | book.hot_header_orders.is_hot
+    sums = (F.sum(name).alias(name) for name in ("amount", "discount", "line_count"))
+    hot_lines = _counted_lines(book.lines.where(is_hot)).groupBy("order_id", "product_id").agg(*sums)
+    others = replace(book, headers=book.headers.where(~is_hot), lines=book.lines.where(~is_hot))
+    return _marked_facts(others.headers, _counted_lines(others.lines), others).unionByName(
+        _marked_facts(book.headers.where(is_hot), hot_lines, book)
     )
 
 
+def _counted_lines(lines: DataFrame) -> DataFrame:
+    return product_lines(lines).selectExpr("order_id", "product_id", "amount", "discount", "1L AS line_count")
+
+
+def _marked_facts(headers: DataFrame, lines: DataFrame, book: OrderBook) -> DataFrame:
+    headers = valid_orders(headers).select(*ORDER_KEYS)
+    facts = _with_header_copies(headers, lines, book, by_order=not book.hot_header_orders.found)
+    # A retried task has to mark the same product again.
+    place = F.row_number().over(Window.partitionBy("order_id", "customer_id").orderBy("product_id"))
+    return facts.withColumn("opens_order", place == 1)
+
+
+def times_copies(facts: DataFrame) -> DataFrame:
+    """Let the money and lines of :func:`order_and_product_facts` count once for each copy of their header."""
+    copies = F.col("copies")
+    # Most headers come once, and multiplying decimals is slow.
+    money = {
+        name: F.when(copies == 1, F.col(name)).otherwise(money_total(F.col(name) * copies))
+        for name in ("amount", "discount")
+    }
+    return facts.withColumns(money | {"line_count": F.col("line_count") * copies}).drop("copies")
+
+
 def customer_products(book: OrderBook) -> DataFrame:
     """What each account has spent on each product: ``customer_id``, ``product_id`` and ``amount``."""
     headers = valid_orders(book.headers).select("order_id", "customer_id")

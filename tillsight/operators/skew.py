@@ -91,6 +91,11 @@ class HotKeys:
         """The :func:`frequent_values` of the key's hash: at most 20, or four per shuffle partition."""
         return [key for key in self._search() if key.place == self._place]
 
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row has one of the keys that were found."""
+        return F.xxhash64(*self.columns).isin([key.value for key in self.found])
+
 
 def skew_join(
     left: DataFrame,
@@ -134,8 +139,8 @@ def in_pieces(rows: DataFrame, hot: HotKeys, *cut_by: str) -> DataFrame:
 
     Rows of a hot key share a piece if they are equal in ``cut_by``.
     """
-    is_hot = F.xxhash64(*hot.columns).isin([key.value for key in hot.found])
-    piece = F.pmod(F.xxhash64(*cut_by), F.when(is_hot, SALTS_PER_PARTITION * _shuffle_partitions(rows)).otherwise(1))
+    pieces = F.when(hot.is_hot, SALTS_PER_PARTITION * _shuffle_partitions(rows)).otherwise(1)
+    piece = F.pmod(F.xxhash64(*cut_by), pieces)
     return rows.withColumn("piece", piece).repartition(*hot.columns, "piece")
 
 
