refresh_restart: count single-row orders before the rollup shuffle

Symptom: The drill computes the rollups twice and shuffled so much that at 0.12 GB it was stopped for disk (0.76 GB) before it ended.
Evidence: The largest shuffle of the rollups (78 of 202 MB, 1.9M rows) carried every order with its labels only to count it once, though an order with one sales row has nothing to meet there. Finished shuffle files stayed on disk.
Fix: Mark such orders within the joins' existing partitions and count them with their cell on the map side; other orders are still counted by id. Release the shuffle files once customer totals and rollups are stored. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2140 -> 1832 s, shuffle 9.12 -> 6.43 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 284 -> 284 MB; at 6 GB of input CPU 9106 -> 7217 s, shuffle 58.40 -> 40.58 GB, spill 0.00 -> 0.00 GB, read 16.63 -> 16.63 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 421 -> 421 MB; with hot keys, at 1 GB of input CPU 1965 -> 1970 s, shuffle 8.27 -> 6.15 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 3.58 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 342 -> 342 MB.

@@ -4,7 +4,7 @@ Each feature is an aggregate that combines on the map side or in pieces, so the
 All of them end up partitioned by ``customer_id`` and join without a further shuffle.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
@@ -150,13 +150,15 @@ class Population:
         return self.last_year - self.first_year if self.customers else 0
 
 
-def customer_base(totals: DataFrame) -> tuple[DataFrame, Population]:
-    """Materialise customer totals, measure the population, and add ``recency`` and ``spend_per_order``.
+def customer_base(
+    totals: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpointed
+) -> tuple[DataFrame, Population]:
+    """Materialise customer totals with ``store``, measure the population, and add ``recency`` and ``spend_per_order``.
 
     Recency runs to the latest order of anyone, not to today, so a rerun on the same data gives the same result.
     """
     with bounded_tasks(totals):
-        stored = checkpointed(totals)
+        stored = store(totals)
     population = Population(**population_figures(stored).first().asDict())
     recency = elapsed_days(F.col("last_order"), local_time(population.latest_order))
     return stored.withColumns({"recency": recency, "spend_per_order": spend_per_order()}), population

@@ -4,7 +4,7 @@ All past sales of a customer count towards the segments they have now. A custome
 segments, or whose state is listed twice in the regions, has their revenue counted twice.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import Rules
@@ -45,10 +45,26 @@ def attach_segments(orders: DataFrame, shoppers: DataFrame, book: OrderBook) ->
 
 
 def sales_orders(
-    book: OrderBook, segments: DataFrame, rules: Rules, regions: DataFrame | None = None
+    book: OrderBook, segments: DataFrame, rules: Rules, regions: DataFrame | None = None, *, mark_whole: bool = False
 ) -> DataFrame:
-    """Sales summed per header: order, customer, date, ``amount``, both segments and optionally ``region``."""
-    return attach_segments(reportable_order_totals(book, rules), segmented_shoppers(book, segments, regions), book)
+    """Sales summed per header: order, customer, date, ``amount``, both segments and optionally ``region``.
+
+    ``mark_whole`` adds ``is_whole_order``, which holds only if no other row has the same order id.
+    """
+    orders, shoppers = reportable_order_totals(book, rules), segmented_shoppers(book, segments, regions)
+    if not mark_whole:
+        return attach_segments(orders, shoppers, book)
+
+    # Both tables come out of a join on the window's key. A window would gather a hot order id in one task, though.
+    has_one_header = F.lit(False) if book.hot_header_orders.found else _is_only_row("order_id")
+    orders = orders.withColumn("has_one_header", has_one_header)
+    sales = attach_segments(orders, shoppers.withColumn("has_one_label", _is_only_row("customer_id")), book)
+    is_whole = F.col("has_one_header") & F.col("has_one_label")
+    return sales.withColumn("is_whole_order", is_whole).drop("has_one_header", "has_one_label")
+
+
+def _is_only_row(key: str) -> Column:
+    return F.count("*").over(Window.partitionBy(key)) == 1
 
 
 def sales_lines(book: OrderBook, segments: DataFrame, rules: Rules, regions: DataFrame) -> DataFrame:
